@@ -79,74 +79,148 @@ def _rule_condition(text: Column, rule: Rule) -> Column:
     return cond
 
 
-def category_columns(name: Column, rules: list[Rule]) -> tuple[Column, Column, Column]:
-    """(main_category, sub_category, sort_order) of the first matching rule; ``Others`` otherwise."""
-    text = normalise_for_rules(name)
-    main = sub = order = None
-    for rule in rules:
-        c = _rule_condition(text, rule)
-        main = (F.when(c, F.lit(rule.main_category)) if main is None else main.when(c, F.lit(rule.main_category)))
-        sub = (F.when(c, F.lit(rule.sub_category)) if sub is None else sub.when(c, F.lit(rule.sub_category)))
-        order = (F.when(c, F.lit(rule.rule_order)) if order is None else order.when(c, F.lit(rule.rule_order)))
-    if main is None:
-        return F.lit(OTHERS), F.lit(OTHERS), F.lit(None).cast("int")
-    return (
-        main.otherwise(F.lit(OTHERS)),
-        sub.otherwise(F.lit(OTHERS)),
-        order.otherwise(F.lit(None)).cast("int"),
-    )
-
+# Name features are single column expressions. Each intermediate value (the
+# segment array, the size position, the name without its size) is bound once
+# with ``let`` -- a one-element array mapped by a lambda -- and referenced by
+# its lambda variable. The expression therefore stays linear in size: the
+# optimizer can push filters and join keys through it, or inline it into
+# several places, without copying shared sub-expressions into an exponentially
+# large tree.
 
-def main_category(name: Column, rules: list[Rule]) -> Column:
-    return category_columns(name, rules)[0]
+def let(value: Column, fn) -> Column:
+    """Bind ``value`` to a variable and evaluate ``fn(variable)`` (computes ``value`` once)."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
 
 
 def _strip_brackets(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, r"[\(\)\[\]]", ""))
 
 
-def variant_columns(name: Column) -> tuple[Column, Column]:
-    """(size, colour) read from the hyphen-separated segments of a product name."""
+def _blank(c: Column) -> Column:
+    return c.isNull() | (c == "")
+
+
+def variant_struct(name: Column) -> Column:
+    """struct(size, colour) read from the hyphen-separated segments of a product name."""
     segs = F.filter(F.transform(F.split(F.trim(name), "-"), lambda s: F.trim(s)), lambda s: s != "")
-    flags = F.transform(segs, lambda s: s.rlike(SIZE_PATTERN))
-    from_end = F.array_position(F.reverse(flags), F.lit(True))
-    idx = F.when(from_end > 0, F.size(segs) - from_end + 1)
-    seg_size = F.upper(F.regexp_extract(F.element_at(segs, idx.cast("int")), SIZE_PATTERN, 1))
     any_size = F.upper(F.regexp_extract(F.coalesce(name, F.lit("")), SIZE_PATTERN, 1))
-    size = F.when(idx.isNotNull(), seg_size).otherwise(F.when(any_size != "", any_size))
-    size = _strip_brackets(size)
-    colour_raw = F.when(idx > 1, F.element_at(segs, (idx - 1).cast("int")))
-    colour = _strip_brackets(colour_raw)
-    colour = F.when(colour.isNull() | (colour == "") | colour.rlike(SIZE_PATTERN), F.lit(UNKNOWN)).otherwise(colour)
-    size = F.when(size.isNull() | (size == ""), F.lit(UNKNOWN)).otherwise(size)
-    return size, colour
+
+    def with_segments(sg: Column) -> Column:
+        from_end = F.array_position(F.reverse(F.transform(sg, lambda s: s.rlike(SIZE_PATTERN))), F.lit(True))
+
+        def with_index(i: Column) -> Column:
+            seg_size = F.upper(F.regexp_extract(F.element_at(sg, i), SIZE_PATTERN, 1))
+            raw_size = _strip_brackets(F.when(i > 0, seg_size).otherwise(F.when(any_size != "", any_size)))
+            raw_colour = _strip_brackets(F.when(i > 1, F.element_at(sg, i - 1)))
+
+            def finish(sc: Column) -> Column:
+                sz, co = sc["s"], sc["c"]
+                return F.struct(
+                    F.when(_blank(sz), F.lit(UNKNOWN)).otherwise(sz).alias("size"),
+                    F.when(_blank(co) | co.rlike(SIZE_PATTERN), F.lit(UNKNOWN)).otherwise(co).alias("colour"),
+                )
+
+            return let(F.struct(raw_size.alias("s"), raw_colour.alias("c")), finish)
+
+        idx = F.when(from_end > 0, F.size(sg) - from_end + 1).otherwise(F.lit(0)).cast("int")
+        return let(idx, with_index)
+
+    return let(segs, with_segments)
+
+
+def variant_columns(name: Column) -> tuple[Column, Column]:
+    v = variant_struct(name)
+    return v["size"], v["colour"]
 
 
 _TAIL = r"^(.*)-\s*([^-]*?)\s*$"
 
 
-def _drop_tail(m: Column, value: Column) -> tuple[Column, Column]:
-    """Remove a trailing '-' segment equal (ignoring case) to value; returns (new text, removed?)."""
-    has = m.rlike(_TAIL)
-    head = F.regexp_extract(m, _TAIL, 1)
-    last = F.regexp_extract(m, _TAIL, 2)
-    hit = has & (value != F.lit(UNKNOWN)) & (F.lower(last) == F.lower(value))
-    return F.when(hit, F.regexp_replace(head, r"\s+$", "")).otherwise(m), hit
+def _drop_tail(m: Column, value: Column) -> Column:
+    """struct(m, hit): ``m`` without a trailing '-' segment equal (any case) to ``value``."""
+    hit = F.coalesce(
+        m.rlike(_TAIL) & (value != F.lit(UNKNOWN)) & (F.lower(F.regexp_extract(m, _TAIL, 2)) == F.lower(value)), F.lit(False)
+    )
+    return F.struct(
+        F.when(hit, F.regexp_replace(F.regexp_extract(m, _TAIL, 1), r"\s+$", "")).otherwise(m).alias("m"), hit.alias("hit")
+    )
 
 
-def master_name(name: Column, size: Column | None = None, colour: Column | None = None) -> Column:
+def master_name(name: Column) -> Column:
     """Master product name: the variant name without its trailing size and colour segments."""
-    if size is None or colour is None:
-        size, colour = variant_columns(name)
-    m0 = F.trim(name)
-    m1, hit_size = _drop_tail(m0, size)
-    m2, hit_colour = _drop_tail(m1, colour)
-    parts = F.filter(F.transform(F.split(m0, "-"), lambda s: F.trim(s)), lambda s: s != "")
-    n = F.size(parts)
-    fallback = (
-        F.when(n >= 3, F.array_join(F.slice(parts, 1, n - 2), "-"))
-        .when(n == 2, F.element_at(parts, 1))
-        .otherwise(m0)
-    )
-    m = F.when(hit_size | hit_colour, m2).otherwise(fallback)
-    return F.regexp_replace(m, r"^[\s-]+|[\s-]+$", "")
+
+    def with_variant(v: Column) -> Column:
+        def with_trimmed(m0: Column) -> Column:
+            def after_size(r1: Column) -> Column:
+                def after_colour(r2: Column) -> Column:
+                    def fallback(parts: Column) -> Column:
+                        n = F.size(parts)
+                        return (
+                            F.when(n >= 3, F.array_join(F.slice(parts, 1, n - 2), "-"))
+                            .when(n == 2, F.element_at(parts, 1))
+                            .otherwise(m0)
+                        )
+
+                    parts = F.filter(F.transform(F.split(m0, "-"), lambda s: F.trim(s)), lambda s: s != "")
+                    m = F.when(r1["hit"] | r2["hit"], r2["m"]).otherwise(let(parts, fallback))
+                    return F.regexp_replace(m, r"^[\s-]+|[\s-]+$", "")
+
+                return let(_drop_tail(r1["m"], v["colour"]), after_colour)
+
+            return let(_drop_tail(m0, v["size"]), after_size)
+
+        return let(F.trim(name), with_trimmed)
+
+    return let(variant_struct(name), with_variant)
+
+
+def category_struct(name: Column, rules: list[Rule]) -> Column:
+    """struct(main_category, sub_category, sort_order) of the first matching rule; 'Others' otherwise."""
+
+    def pick(text: Column) -> Column:
+        idx = None
+        for i, rule in enumerate(rules, start=1):
+            c = _rule_condition(text, rule)
+            idx = F.when(c, F.lit(i)) if idx is None else idx.when(c, F.lit(i))
+        return F.lit(None).cast("int") if idx is None else idx
+
+    mains = F.array(*[F.lit(r.main_category) for r in rules]) if rules else F.array().cast("array<string>")
+    subs = F.array(*[F.lit(r.sub_category) for r in rules]) if rules else F.array().cast("array<string>")
+    orders = F.array(*[F.lit(r.rule_order) for r in rules]) if rules else F.array().cast("array<int>")
+
+    def build(i: Column) -> Column:
+        return F.struct(
+            F.coalesce(F.element_at(mains, i), F.lit(OTHERS)).alias("main_category"),
+            F.coalesce(F.element_at(subs, i), F.lit(OTHERS)).alias("sub_category"),
+            F.element_at(orders, i).cast("int").alias("sort_order"),
+        )
+
+    return let(let(normalise_for_rules(name), pick), build)
+
+
+def category_columns(name: Column, rules: list[Rule]) -> tuple[Column, Column, Column]:
+    c = category_struct(name, rules)
+    return c["main_category"], c["sub_category"], c["sort_order"]
+
+
+def add_categories(df: DataFrame, name: str, rules: list[Rule], main: str = "main_category",
+                   sub: str | None = "sub_category", order: str | None = None) -> DataFrame:
+    """Add main category (and optionally subcategory and display order) of a name column."""
+    tmp = "__cat"
+    df = df.withColumn(tmp, category_struct(F.col(name), rules))
+    cols = {main: F.col(tmp)["main_category"]}
+    if sub:
+        cols[sub] = F.col(tmp)["sub_category"]
+    if order:
+        cols[order] = F.col(tmp)["sort_order"]
+    return df.withColumns(cols).drop(tmp)
+
+
+def add_variants(df: DataFrame, name: str, size: str = "size", colour: str = "colour") -> DataFrame:
+    tmp = "__var"
+    df = df.withColumn(tmp, variant_struct(F.col(name)))
+    return df.withColumns({size: F.col(tmp)["size"], colour: F.col(tmp)["colour"]}).drop(tmp)
+
+
+def add_master(df: DataFrame, name: str, out: str = "master_name") -> DataFrame:
+    return df.withColumn(out, master_name(F.col(name)))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.catalog import Rule, category_columns, master_name, variant_columns
+from storelens.functions.catalog import Rule, add_categories, add_master, add_variants
 from storelens.functions.parsing import MONEY, week_start, month_start, whole_days_between
 from storelens.operators.common import (
     as_date,
@@ -145,15 +145,15 @@ def sales_timeseries(lines: DataFrame, grain: str = "week", scope: str = "active
 
 def sales_mix(lines: DataFrame, rules: list[Rule]) -> DataFrame:
     """Revenue, units and orders by status, account type, size, colour and main category in one pass."""
-    size, colour = variant_columns(F.col("item_name"))
-    main, _, _ = category_columns(F.col("item_name"), rules)
+    lines = add_categories(add_variants(lines, "item_name"), "item_name", rules, sub=None)
+    size, colour, main = F.col("size"), F.col("colour"), F.col("main_category")
     account = F.when(F.col("customer_id") > 0, "registered").otherwise("guest")
     dims = F.array(
         F.struct(F.lit("status").alias("dimension"), F.col("status").alias("value")),
-        F.struct(F.lit("account_type"), account),
-        F.struct(F.lit("size"), size),
-        F.struct(F.lit("colour"), colour),
-        F.struct(F.lit("main_category"), main),
+        F.struct(F.lit("account_type").alias("dimension"), account.alias("value")),
+        F.struct(F.lit("size").alias("dimension"), size.alias("value")),
+        F.struct(F.lit("colour").alias("dimension"), colour.alias("value")),
+        F.struct(F.lit("main_category").alias("dimension"), main.alias("value")),
     )
     exploded = lines.select("order_id", "qty", "item_revenue", F.inline(dims))
     return exploded.groupBy("dimension", "value").agg(
@@ -188,8 +188,8 @@ def basket_profile(lines: DataFrame, scope: str = "active") -> DataFrame:
 
 def sales_pulse(lines: DataFrame, scope: str = "active") -> DataFrame:
     """Headline pulse of a slice of lines: price, top size, buyers, repeat rate, pending lines, latest order."""
-    sl = scoped(lines, scope)
-    size, _ = variant_columns(F.col("item_name"))
+    sl = add_variants(scoped(lines, scope), "item_name")
+    size = F.col("size")
     head = sl.agg(
         F.sum("item_revenue").cast("double").alias("rev"),
         F.sum("qty").alias("units"),
@@ -347,11 +347,9 @@ def metric_snapshots(lines: DataFrame, rules: list[Rule], as_of, scope: str = "a
         F.array(*[F.when(day.between(F.lit(a), F.lit(b)), F.lit(w)) for w, (a, b) in bounds.items()]),
         lambda x: x.isNotNull(),
     )
-    main, _, _ = category_columns(F.col("item_name"), rules)
     tagged = (
-        scoped(lines, scope)
-        .where(date_range_filter(F.col("order_date"), lo, end))
-        .select("order_id", "item_name", "qty", "item_revenue", "order_total", main.alias("main_category"),
+        add_categories(scoped(lines, scope).where(date_range_filter(F.col("order_date"), lo, end)), "item_name", rules, sub=None)
+        .select("order_id", "item_name", "qty", "item_revenue", "order_total", "main_category",
                 F.explode(labels).alias("window"))
     )
     money = (
@@ -410,8 +408,8 @@ def span_days(lines: DataFrame) -> DataFrame:
 
 def product_velocity(lines: DataFrame, scope: str = "active") -> DataFrame:
     """Units per day over the span of the whole input, per master product, with a velocity tier."""
-    sl = scoped(lines, scope).where(F.col("order_date").isNotNull())
-    per = sl.groupBy(master_name(F.col("item_name")).alias("master_name")).agg(
+    sl = add_master(scoped(lines, scope).where(F.col("order_date").isNotNull()), "item_name")
+    per = sl.groupBy("master_name").agg(
         F.sum("qty").cast("bigint").alias("units"),
         F.min("order_date").alias("lo"),
         F.max("order_date").alias("hi"),
@@ -425,7 +423,7 @@ def product_velocity(lines: DataFrame, scope: str = "active") -> DataFrame:
 
 def product_leaderboard(lines: DataFrame, k: int = 10, ascending: bool = False, scope: str = "active") -> DataFrame:
     """Top (or bottom) k master products by line revenue; share is of the k rows shown."""
-    per = scoped(lines, scope).groupBy(master_name(F.col("item_name")).alias("master_name")).agg(
+    per = add_master(scoped(lines, scope), "item_name").groupBy("master_name").agg(
         money_sum(F.col("item_revenue")).alias("revenue"), F.sum("qty").cast("bigint").alias("units")
     )
     order = F.col("revenue").asc() if ascending else F.col("revenue").desc()
@@ -466,7 +464,8 @@ def rising_products(lines: DataFrame, as_of, n: int = 30, scope: str = "active",
 
 def categorization_audit(lines: DataFrame, rules: list[Rule]) -> DataFrame:
     """Share of lines the taxonomy leaves in Others, and those items by revenue."""
-    main, _, _ = category_columns(F.col("item_name"), rules)
+    lines = add_categories(lines, "item_name", rules, sub=None)
+    main = F.col("main_category")
     per = lines.groupBy("item_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"),
@@ -487,23 +486,23 @@ def categorization_audit(lines: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def facet_values(lines: DataFrame, rules: list[Rule], main_categories: list[str] | None = None) -> DataFrame:
     """Distinct statuses, product labels, sizes and velocity tiers under a category selection."""
-    main, _, _ = category_columns(F.col("item_name"), rules)
-    sel = lines.withColumn("main_category", main)
+    sel = add_categories(lines, "item_name", rules, sub=None)
     if main_categories:
         sel = sel.where(F.col("main_category").isin(*main_categories))
-    size, _ = variant_columns(F.col("item_name"))
-    m = master_name(F.col("item_name"))
+    sel = add_master(add_variants(sel, "item_name"), "item_name")
+    size = F.col("size")
+    m = F.col("master_name")
     label = F.concat(m, F.lit(" ["), F.coalesce(F.col("sku"), F.lit("N/A")), F.lit("]"))
     facets = sel.select(
         F.inline(
             F.array(
                 F.struct(F.lit("status").alias("facet"), F.col("status").alias("value")),
-                F.struct(F.lit("product"), label),
-                F.struct(F.lit("size"), size),
+                F.struct(F.lit("product").alias("facet"), label.alias("value")),
+                F.struct(F.lit("size").alias("facet"), size.alias("value")),
             )
         )
     )
-    masters = sel.select(m.alias("master_name")).distinct()
+    masters = sel.select("master_name").distinct()
     tiers = masters.join(product_velocity(lines), "master_name").select(F.lit("tier").alias("facet"), F.col("tier").alias("value"))
     return facets.unionByName(tiers).where(F.col("value").isNotNull()).distinct()
 
@@ -566,7 +565,7 @@ def approx_product_reach(lines: DataFrame, rsd: float = 0.01, exact_below: int =
     Products whose estimate is near the exact-count threshold are recounted
     exactly; only their lines take part in the second, distinct-count pass.
     """
-    sl = scoped(lines, scope).select(master_name(F.col("item_name")).alias("master_name"), "customer_key")
+    sl = add_master(scoped(lines, scope), "item_name").select("master_name", "customer_key")
     est = sl.groupBy("master_name").agg(
         F.approx_count_distinct("customer_key", rsd).alias("est"), F.count(F.lit(1)).alias("lines")
     )

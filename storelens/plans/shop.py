@@ -1,9 +1,11 @@
-"""Binding of the shop's raw tables in one folder to the canonical inputs of the operators.
+"""Binding of the shop's raw tables in one folder to the inputs the reports share.
 
-``Shop(spark, folder)`` reads each feed lazily (declared schemas where the feed
-is nested) and exposes the derived inputs the reports share: canonical order
-lines, the taxonomy rules, the stock snapshot and the classified returns.
-Nothing is materialised here; each report builds one lazy plan.
+``Shop(spark, folder)`` reads each feed lazily (declared schemas where the
+feed is nested) and exposes the derived inputs: canonical order lines and
+orders, the taxonomy rules, the catalogue and stock, the conformed sheet,
+classified returns and their items, and the customer identity chain. Each
+property is built once per ``Shop`` and reused, so a report that needs the
+same input twice plans it once; nothing is persisted here.
 """
 
 from __future__ import annotations
@@ -11,18 +13,27 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storelens.functions.catalog import Rule, load_rules
+from storelens.functions.catalog import Rule, add_categories, add_master, load_rules
+from storelens.operators import identity as I
+from storelens.operators.common import scoped
+from storelens.operators.sales import order_rollup
+from storelens.sources.customers import ingest_customers
 from storelens.sources.orders import ingest_order_lines, read_order_docs
+from storelens.sources.products import ingest_products, ingest_stock, read_product_docs
+from storelens.sources.returns import classify_returns_split, extract_return_items, partial_amount_expr
+from storelens.sources.sheets import conform_sheet_sales, read_sheet_text
 from storelens.sources.tables import load_table, table_path
 
 AS_OF = "2026-04-30"
 
 
 class Shop:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, as_of: str = AS_OF):
         self.spark = spark
         self.folder = folder
+        self.as_of = as_of
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
@@ -30,15 +41,162 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.folder, name)
 
-    @property
+    # ---- orders -------------------------------------------------------------------------------------
+    @cached_property
     def order_docs(self) -> DataFrame:
         return read_order_docs(self.spark, self.path("order_docs"))
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
-        """Canonical order lines of the latest version of every order."""
+        """Canonical order lines of the latest version of every order (all statuses)."""
         return ingest_order_lines(self.order_docs)
 
+    @cached_property
+    def active_lines(self) -> DataFrame:
+        return scoped(self.lines, "active")
+
     @cached_property
     def rules(self) -> list[Rule]:
         return load_rules(self.table("category_rules"))
+
+    def with_categories(self, df: DataFrame, name: str = "item_name") -> DataFrame:
+        return add_categories(df, name, self.rules)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """One row per order (all statuses) with customer id and shipped date."""
+        return order_rollup(
+            self.lines, extra={"customer_id": F.max("customer_id"), "shipped_date": F.max("shipped_date")}
+        )
+
+    @cached_property
+    def active_orders(self) -> DataFrame:
+        return scoped(self.orders, "active")
+
+    # ---- catalogue ----------------------------------------------------------------------------------
+    @cached_property
+    def product_docs(self) -> DataFrame:
+        return read_product_docs(self.spark, self.path("product_docs"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return ingest_products(self.product_docs)
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        """Stock rows with master product and categories of their names."""
+        st = ingest_stock(self.product_docs)
+        return add_master(self.with_categories(st, "name"), "name")
+
+    @cached_property
+    def item_names(self) -> DataFrame:
+        """Distinct product names from order lines and stock."""
+        a = self.lines.select("item_name")
+        b = ingest_stock(self.product_docs).select(F.col("name").alias("item_name"))
+        return a.unionByName(b).where(F.col("item_name").isNotNull()).distinct()
+
+    # ---- sheets and accounts ------------------------------------------------------------------------
+    @cached_property
+    def sheet(self) -> DataFrame:
+        return conform_sheet_sales(read_sheet_text(self.spark, self.path("sheet_orders")))
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return ingest_customers(self.table("customer_docs"))
+
+    # ---- returns ------------------------------------------------------------------------------------
+    @cached_property
+    def return_sheet(self) -> DataFrame:
+        return read_sheet_text(self.spark, self.path("return_sheet"))
+
+    @cached_property
+    def returns_and_rejects(self) -> tuple[DataFrame, DataFrame]:
+        return classify_returns_split(self.table("return_sheet"))
+
+    @cached_property
+    def returns_full(self) -> DataFrame:
+        """Classified returns with delivery issue text and the stated partial amount."""
+        kept, _ = self.returns_and_rejects
+        return kept.withColumn("partial_amount", partial_amount_expr(F.col("details")))
+
+    @cached_property
+    def returns(self) -> DataFrame:
+        return self.returns_full.select(
+            "order_id_raw", "order_id", "date", "issue_type", "courier", "details", "courier_reason", "customer_reason"
+        )
+
+    @cached_property
+    def return_items(self) -> DataFrame:
+        return extract_return_items(self.returns_full)
+
+    # ---- customers ----------------------------------------------------------------------------------
+    @cached_property
+    def contacts(self) -> DataFrame:
+        """Standardised contacts per shop order, with the order date."""
+        c = I.standardize_contacts(self.orders)
+        return c.join(self.orders.select("order_id", "order_date"), "order_id")
+
+    def identity_records(self, shop_contacts: DataFrame | None = None) -> DataFrame:
+        shop = I.shop_records(shop_contacts if shop_contacts is not None else self.contacts)
+        return shop.unionByName(I.sheet_records(self.sheet)).unionByName(I.account_records(self.accounts))
+
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return I.resolve_identity_ledger(self.identity_records())
+
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        return I.assign_customer_ids(self.contacts, self.ledger)
+
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        """Active orders with identity customer_id and standardised contacts."""
+        c = self.contacts.select("order_id", "phone", "email", "name")
+        ids = self.customer_ids.select("order_id", "customer_id")
+        o = self.active_orders.drop("customer_id", "phone", "email")
+        return o.join(ids, "order_id").join(c, "order_id")
+
+    @cached_property
+    def customer_lines(self) -> DataFrame:
+        """Active lines with identity customer_id."""
+        ids = self.customer_ids.select("order_id", F.col("customer_id").alias("_cid"))
+        return self.active_lines.drop("customer_id").join(ids, "order_id").withColumnRenamed("_cid", "customer_id")
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        from storelens.operators.customers import customer_metrics
+
+        return customer_metrics(self.customer_orders, self.as_of)
+
+    @cached_property
+    def return_rates(self) -> DataFrame:
+        from storelens.operators.customers import customer_return_rates
+
+        return customer_return_rates(self.metrics, self.returns, self.customer_ids)
+
+    @cached_property
+    def rfm(self) -> DataFrame:
+        from storelens.operators.customers import rfm_scores
+
+        return rfm_scores(self.metrics, self.return_rates)
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        from storelens.operators.customers import customer_segments
+
+        return customer_segments(self.metrics, self.rfm)
+
+    @cached_property
+    def favorites(self) -> DataFrame:
+        from storelens.operators.customers import favorite_products
+
+        return favorite_products(self.customer_lines)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Customer metrics with segment, RFM scores and favourite product."""
+        return (
+            self.metrics.join(self.segments, "customer_id")
+            .join(self.rfm, "customer_id")
+            .join(self.favorites.select("customer_id", "favorite_product"), "customer_id", "left")
+        )
