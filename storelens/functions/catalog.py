@@ -178,24 +178,21 @@ def category_struct(name: Column, rules: list[Rule]) -> Column:
     """struct(main_category, sub_category, sort_order) of the first matching rule; 'Others' otherwise."""
 
     def pick(text: Column) -> Column:
+        """1-based position in ``table``: 1 is 'Others', rule k is k + 1 (never null)."""
         idx = None
-        for i, rule in enumerate(rules, start=1):
+        for i, rule in enumerate(rules, start=2):
             c = _rule_condition(text, rule)
             idx = F.when(c, F.lit(i)) if idx is None else idx.when(c, F.lit(i))
-        return F.lit(None).cast("int") if idx is None else idx
+        return F.lit(1) if idx is None else idx.otherwise(F.lit(1))
 
-    mains = F.array(*[F.lit(r.main_category) for r in rules]) if rules else F.array().cast("array<string>")
-    subs = F.array(*[F.lit(r.sub_category) for r in rules]) if rules else F.array().cast("array<string>")
-    orders = F.array(*[F.lit(r.rule_order) for r in rules]) if rules else F.array().cast("array<int>")
-
-    def build(i: Column) -> Column:
-        return F.struct(
-            F.coalesce(F.element_at(mains, i), F.lit(OTHERS)).alias("main_category"),
-            F.coalesce(F.element_at(subs, i), F.lit(OTHERS)).alias("sub_category"),
-            F.element_at(orders, i).cast("int").alias("sort_order"),
-        )
-
-    return let(let(normalise_for_rules(name), pick), build)
+    entry = lambda main, sub, order: F.struct(
+        F.lit(main).alias("main_category"), F.lit(sub).alias("sub_category"), F.lit(order).cast("int").alias("sort_order")
+    )
+    others = entry(OTHERS, OTHERS, None)
+    if not rules:
+        return others
+    table = F.array(others, *[entry(r.main_category, r.sub_category, r.rule_order) for r in rules])
+    return let(F.coalesce(normalise_for_rules(name), F.lit("")), lambda t: F.element_at(table, pick(t)))
 
 
 def category_columns(name: Column, rules: list[Rule]) -> tuple[Column, Column, Column]:

@@ -113,23 +113,22 @@ def forecast_croston(series: DataFrame, alpha: float = 0.15, beta: float = 0.15,
     v = F.col("v")
     first = F.array_position(F.transform(v, lambda x: x > 0), True)
     i = first - 1
-    init = F.struct(
-        F.element_at(v, F.greatest(first, F.lit(1)).cast("int")).cast("double").alias("a"),
-        F.greatest(F.lit(1.0), (i + 1).cast("double")).alias("p"),
-        F.lit(1.0).alias("q"),
+    # State [a, p, q]: smoothed size, smoothed interval, periods since the last demand.
+    init = F.array(
+        F.element_at(v, F.greatest(first, F.lit(1)).cast("int")).cast("double"),
+        F.greatest(F.lit(1.0), (i + 1).cast("double")),
+        F.lit(1.0),
     )
     a_, b_ = F.lit(alpha), F.lit(beta)
 
     def step(s: Column, d: Column) -> Column:
-        pos = d > 0
-        return F.struct(
-            F.when(pos, a_ * d + (1 - a_) * s["a"]).otherwise(s["a"]).alias("a"),
-            F.when(pos, b_ * s["q"] + (1 - b_) * s["p"]).otherwise(s["p"]).alias("p"),
-            F.when(pos, F.lit(1.0)).otherwise(s["q"] + 1).alias("q"),
+        a, p, q = F.element_at(s, 1), F.element_at(s, 2), F.element_at(s, 3)
+        return F.when(d > 0, F.array(a_ * d + (1 - a_) * a, b_ * q + (1 - b_) * p, F.lit(1.0))).otherwise(
+            F.array(a, p, q + 1)
         )
 
     final = F.aggregate(v, init, step)
-    f = final["a"] / final["p"]
+    f = F.element_at(final, 1) / F.element_at(final, 2)
     if variant == "sba":
         f = (1 - beta / 2) * f
     elif variant != "classic":

@@ -128,12 +128,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge points a leaf at a centre that is no one's leaf, and each leaf has one centre."""
-    leaves = edges.select(F.col("a").alias("n"))
-    centre_is_leaf = edges.join(leaves, edges["b"] == leaves["n"], "left_semi").limit(1).count() > 0
-    if centre_is_leaf:
-        return False
-    return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every edge points a leaf at a centre that is no one's leaf, and each leaf has one centre.
+
+    One aggregate job: per node, whether it is a leaf, a centre, and how many centres it points at.
+    """
+    roles = edges.select(F.col("a").alias("n"), F.lit(True).alias("leaf"), F.col("b").alias("c")).unionByName(
+        edges.select(F.col("b").alias("n"), F.lit(False).alias("leaf"), F.lit(None).cast(edges.schema["b"].dataType).alias("c"))
+    )
+    per = roles.groupBy("n").agg(
+        F.bool_or("leaf").alias("is_leaf"), F.bool_or(~F.col("leaf")).alias("is_centre"), F.countDistinct("c").alias("centres")
+    )
+    bad = per.where((F.col("is_leaf") & F.col("is_centre")) | (F.col("centres") > 1))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -179,7 +185,14 @@ def _aggregate_components(records: DataFrame, node_root: DataFrame) -> DataFrame
 
 
 def resolve_identity_ledger(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Identities with their internal ``nodes`` and ``order_ids`` columns (the stored ledger form)."""
+    """Identities with their internal ``nodes`` and ``order_ids`` columns (the stored ledger form).
+
+    The records are checkpointed once to the shared folder: the edge list, the
+    node list and the final aggregation all read them, and a checkpoint both
+    avoids recomputing their ingest lineage and keeps the later plans small.
+    """
+    checkpoint_root(records.sparkSession)
+    records = records.checkpoint()
     edges, nodes = _edges_of(records)
     return _aggregate_components(records, connected_components(edges, nodes, max_rounds))
 

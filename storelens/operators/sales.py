@@ -101,7 +101,7 @@ def executive_kpis(lines: DataFrame, as_of, n: int = 90, scope: str = "active")
         "current",
         "previous",
         (F.col("current") - F.col("previous")).alias("difference"),
-        pct_change(F.col("current") - F.col("previous"), F.col("previous")).alias("pct_change"),
+        pct_change(F.col("current"), F.col("previous")).alias("pct_change"),
     )
 
 
