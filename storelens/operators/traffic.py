@@ -86,3 +86,35 @@ def new_returning_sessions(events: DataFrame, gap_minutes: float = 30.0) -> Data
     return s.groupBy(F.to_date("start").alias("day")).agg(
         F.count_if(is_new).cast("bigint").alias("new_sessions"), F.count_if(~is_new).cast("bigint").alias("returning_sessions")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``events`` table, used to test the jobs above.
+_SESSIONS_SQL = """
+WITH ev AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS is_start
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM marked
+),
+sessions AS (
+  SELECT user_id, session_no, min(ts) AS start, count(*) AS events, bool_or(event_type = 'purchase') AS ordered,
+         coalesce(first(json_extract_string(props, '$.k') ORDER BY ts, event_id), 'unknown') AS channel
+  FROM numbered GROUP BY user_id, session_no
+)
+"""
+
+CHANNEL_CONVERSION_SQL = _SESSIONS_SQL + """
+SELECT channel, count(*) AS sessions, count(*) FILTER (WHERE ordered) AS orders,
+       100.0 * count(*) FILTER (WHERE ordered) / count(*) AS conversion_pct,
+       100.0 * count(*) FILTER (WHERE events = 1) / count(*) AS bounce_pct
+FROM sessions GROUP BY channel
+"""
+
+NEW_RETURNING_SESSIONS_SQL = _SESSIONS_SQL + """
+SELECT CAST(start AS DATE) AS day, count(*) FILTER (WHERE session_no = 1) AS new_sessions,
+       count(*) FILTER (WHERE session_no > 1) AS returning_sessions
+FROM sessions GROUP BY 1
+"""

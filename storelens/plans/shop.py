@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.catalog import Rule, add_categories, add_master, load_rules
 from storelens.operators import identity as I
 from storelens.operators.common import scoped
+from storelens.session import checkpoint_root
 from storelens.operators.sales import order_rollup
 from storelens.sources.customers import ingest_customers
 from storelens.sources.orders import ingest_order_lines, read_order_docs
@@ -28,6 +29,14 @@ from storelens.sources.tables import load_table, table_path
 
 AS_OF = "2026-04-30"
 
+# Derived tables checkpointed in this process, keyed by input signature and name.
+_SHARED: dict[tuple, DataFrame] = {}
+
+
+def clear_shared() -> None:
+    """Forget the reusable derived tables (the checkpoint files stay in the checkpoint folder)."""
+    _SHARED.clear()
+
 
 class Shop:
     def __init__(self, spark: SparkSession, folder: str, as_of: str = AS_OF):
@@ -140,13 +149,34 @@ class Shop:
         shop = I.shop_records(shop_contacts if shop_contacts is not None else self.contacts)
         return shop.unionByName(I.sheet_records(self.sheet)).unionByName(I.account_records(self.accounts))
 
+    def _signature(self) -> tuple:
+        """Identity of the input: session, folder, as-of date and the tables' sizes and modification times."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.folder)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files = tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(root)))
+        return (self.spark.sparkContext.applicationId, self.folder, self.as_of, files)
+
+    def materialise(self, name: str, build) -> DataFrame:
+        """A derived table many reports reuse, checkpointed once per session and input.
+
+        The checkpoint (in the shared checkpoint folder) cuts the lineage, so
+        later plans start from stored files; the registry lets the next report
+        in the same session reuse it while the input tables are unchanged.
+        """
+        key = (self._signature(), name)
+        if key not in _SHARED:
+            checkpoint_root(self.spark)
+            _SHARED[key] = build().checkpoint()
+        return _SHARED[key]
+
     @cached_property
     def ledger(self) -> DataFrame:
-        return I.resolve_identity_ledger(self.identity_records())
+        return self.materialise("ledger", lambda: I.resolve_identity_ledger(self.identity_records()))
 
     @cached_property
     def customer_ids(self) -> DataFrame:
-        return I.assign_customer_ids(self.contacts, self.ledger)
+        return self.materialise("customer_ids", lambda: I.assign_customer_ids(self.contacts, self.ledger))
 
     @cached_property
     def customer_orders(self) -> DataFrame:
@@ -166,7 +196,7 @@ class Shop:
     def metrics(self) -> DataFrame:
         from storelens.operators.customers import customer_metrics
 
-        return customer_metrics(self.customer_orders, self.as_of)
+        return self.materialise("metrics", lambda: customer_metrics(self.customer_orders, self.as_of))
 
     @cached_property
     def return_rates(self) -> DataFrame:
@@ -178,7 +208,7 @@ class Shop:
     def rfm(self) -> DataFrame:
         from storelens.operators.customers import rfm_scores
 
-        return rfm_scores(self.metrics, self.return_rates)
+        return self.materialise("rfm", lambda: rfm_scores(self.metrics, self.return_rates))
 
     @cached_property
     def segments(self) -> DataFrame:

@@ -253,3 +253,39 @@ def extract_return_items(returns: DataFrame, extra: list[str] | None = None) ->
         F.col("_it.qty").alias("qty"),
         F.col("_it.sku").alias("sku"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``return_sheet`` table for ``return_issue_types``.
+RETURN_ISSUE_TYPES_SQL = """
+WITH base AS (
+  SELECT DISTINCT coalesce(trim(delivery_issue), '') AS delivery_issue, coalesce(trim(order_id), '') AS order_id_raw,
+         coalesce(trim(issue_or_product_details), '') AS details, coalesce(trim(courier_reason), '') AS courier_reason
+  FROM return_sheet
+), t AS (
+  SELECT *, lower(delivery_issue) AS di, lower(concat_ws(' ', lower(delivery_issue), details, courier_reason)) AS txt FROM base
+)
+SELECT delivery_issue, order_id_raw, details, courier_reason,
+  CASE
+    WHEN starts_with(di, 'paid return/reverse') THEN 'Paid Return'
+    WHEN starts_with(di, 'paid return') THEN 'Paid Return'
+    WHEN starts_with(di, 'non paid return') THEN 'Non Paid Return'
+    WHEN starts_with(di, 'partial') THEN 'Partial'
+    WHEN starts_with(di, 'exchange') THEN 'Exchange'
+    WHEN starts_with(di, 'reverse') THEN 'Paid Return'
+    WHEN starts_with(di, 'refund') THEN 'Refund'
+    WHEN starts_with(di, 'cancel') THEN 'Cancel'
+    WHEN starts_with(di, 'delivered') THEN 'Delivered'
+    WHEN starts_with(di, 'items lost') THEN 'Items Lost'
+    WHEN starts_with(di, 'delivery issue') THEN 'Delivery Issue'
+    WHEN starts_with(lower(order_id_raw), 'd-') THEN 'Exchange'
+    WHEN txt LIKE '%exchange%' OR txt LIKE '%size change%' OR txt LIKE '%product change%' OR txt LIKE '%replace%'
+      OR txt LIKE '%reverse%' OR txt LIKE '%wrong product sent%' OR txt LIKE '%wrong colour sent%'
+      OR txt LIKE '%wrong color sent%' THEN 'Exchange'
+    WHEN txt LIKE '%partial%' OR txt LIKE '%returned%' OR txt LIKE '%refunded%' OR txt LIKE '%missing items%'
+      OR txt LIKE '%get return%' OR txt LIKE '%get back%' THEN 'Partial'
+    WHEN di LIKE '%return%' THEN CASE WHEN di LIKE '%paid%' THEN 'Paid Return' ELSE 'Non Paid Return' END
+    WHEN di <> '' THEN 'Other'
+    ELSE 'Unknown'
+  END AS issue_type
+FROM t
+"""
