@@ -375,8 +375,10 @@ def with_ema(daily: DataFrame, cols: list[str], span: int, suffix: str = "_ema")
     """
     alpha = 2.0 / (span + 1)
     packed = daily.agg(F.array_sort(F.collect_list(F.struct("day", *cols))).alias("s"))
-    out_cols = [F.col("s.day").alias("day")] + [F.col("s")[c].alias(c) for c in cols]
-    emas = [_ema_fold(F.transform("s", lambda r, c=c: r[c].cast("double")), alpha).alias(f"e_{c}") for c in cols]
+    def field(name: str):
+        return lambda r: r[name].cast("double")
+
+    emas = [_ema_fold(F.transform("s", field(c)), alpha).alias(f"e_{c}") for c in cols]
     zipped = packed.select("s", *emas).select(
         F.explode(F.arrays_zip(F.col("s").alias("s"), *[F.col(f"e_{c}").alias(f"e_{c}") for c in cols])).alias("z")
     )
@@ -404,7 +406,7 @@ def estimate_guest_base(lines: DataFrame, accounts: DataFrame, span: int = 30) -
     ratio_daily = daily.select("day", (F.col("guests") / F.greatest(F.col("registered"), F.lit(1))).alias("ratio"))
     last = with_ema(ratio_daily, ["ratio"], span).orderBy(F.col("day").desc()).limit(1).select("ratio_ema")
     acc = accounts.agg(F.count(F.lit(1)).alias("accounts"))
-    j = with_scalars(with_scalars(acc, totals), last) if True else acc
+    j = with_scalars(with_scalars(acc, totals), last)
     base = F.when((F.col("_reg") > 0) & (F.col("_gst") > 0), F.col("ratio_ema")).otherwise(
         F.col("_gst") / F.greatest(F.col("_reg"), F.lit(1))
     )

@@ -581,3 +581,59 @@ def approx_product_reach(lines: DataFrame, rsd: float = 0.01, exact_below: int =
         F.col("lines").cast("bigint").alias("lines"),
     )
     return out.where(F.col("buyers_est") > 0)
+
+
+# Reference SQL (DuckDB dialect) over the raw ``order_docs`` table for ``executive_kpis`` with N = 90 and
+# as_of = 2026-04-30: latest document per order, totals once per order, active statuses only.
+EXECUTIVE_KPIS_SQL = r"""
+WITH docs AS (
+  SELECT *,
+    try_strptime(regexp_replace(trim(date_modified), '(Z|[+-]\d{2}:?\d{2})$', ''),
+                 ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS modified_at,
+    try_strptime(regexp_replace(trim(date_created), '(Z|[+-]\d{2}:?\d{2})$', ''),
+                 ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS created_at
+  FROM order_docs
+),
+latest AS (
+  SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, date_modified DESC) = 1
+),
+orders AS (
+  SELECT CAST(created_at AS DATE) AS day,
+    CASE WHEN regexp_full_match(trim(total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(total) AS DECIMAL(18,2)) ELSE 0 END AS total,
+    (SELECT coalesce(sum(x.quantity), 0) FROM unnest(line_items) AS t(x)) AS units,
+    CASE WHEN customer_id > 0 THEN 'reg_' || customer_id
+         WHEN coalesce(lower(trim(billing.email)), '') <> '' THEN 'guest_' || lower(trim(billing.email))
+         WHEN coalesce(trim(billing.phone), '') <> '' THEN 'guest_phone_' || trim(billing.phone)
+         ELSE 'guest_anon_' || id END AS customer_key
+  FROM latest
+  WHERE len(line_items) > 0 AND coalesce(lower(trim(status)), '') NOT IN ('cancelled', 'failed', 'trash')
+),
+tagged AS (
+  SELECT *, CASE WHEN day BETWEEN DATE '2026-01-31' AND DATE '2026-04-30' THEN 'c'
+                 WHEN day BETWEEN DATE '2025-11-02' AND DATE '2026-01-30' THEN 'p' END AS period
+  FROM orders
+),
+agg AS (
+  SELECT
+    coalesce(CAST(sum(total) FILTER (WHERE period = 'c') AS DOUBLE), 0) AS rc,
+    coalesce(CAST(sum(total) FILTER (WHERE period = 'p') AS DOUBLE), 0) AS rp,
+    CAST(count(*) FILTER (WHERE period = 'c') AS DOUBLE) AS oc,
+    CAST(count(*) FILTER (WHERE period = 'p') AS DOUBLE) AS op,
+    CAST(count(DISTINCT customer_key) FILTER (WHERE period = 'c') AS DOUBLE) AS cc,
+    CAST(count(DISTINCT customer_key) FILTER (WHERE period = 'p') AS DOUBLE) AS cp,
+    coalesce(CAST(sum(units) FILTER (WHERE period = 'c') AS DOUBLE), 0) AS uc,
+    coalesce(CAST(sum(units) FILTER (WHERE period = 'p') AS DOUBLE), 0) AS up
+  FROM tagged
+),
+metrics AS (
+  SELECT 'revenue' AS metric, rc AS cur, rp AS prev FROM agg
+  UNION ALL SELECT 'orders', oc, op FROM agg
+  UNION ALL SELECT 'customers', cc, cp FROM agg
+  UNION ALL SELECT 'units', uc, up FROM agg
+  UNION ALL SELECT 'aov', CASE WHEN oc > 0 THEN rc / oc ELSE 0 END, CASE WHEN op > 0 THEN rp / op ELSE 0 END FROM agg
+  UNION ALL SELECT 'orders_per_day', oc / 90.0, op / 90.0 FROM agg
+)
+SELECT metric, cur AS current, prev AS previous, cur - prev AS difference,
+       CASE WHEN prev > 0 THEN 100.0 * (cur - prev) / prev END AS pct_change
+FROM metrics
+"""
