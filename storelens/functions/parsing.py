@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
-# ISO date-time text: date, optional time (T or space), optional fraction,
-# optional offset suffix that is dropped, not applied.
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6})\d*)?)?)?\s*(?:Z|[+-]\d{2}:?\d{2})?$"
 # Month-first slash dates with an optional time: 4/7/2026, 04/07/2026 13:05, 04/07/2026 13:05:09.
 _US = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
 # Month-name dates: Apr 07, 2026 (optional time).
@@ -38,18 +35,19 @@ def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column)
     return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
 
 
+# The shape an ISO date-time must have once a trailing offset is removed: date, optional time, optional fraction.
+_ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
+_OFFSET = r"\s*(?:Z|[+-]\d{2}:?\d{2})$"
+
+
 def parse_iso_ntz(c: Column) -> Column:
-    """ISO text to a naive timestamp; a trailing ``Z`` or ``+06:00`` is dropped, not converted."""
-    t = F.trim(c)
-    ok = t.rlike(_ISO)
-    frac = F.regexp_extract(t, _ISO, 7)
-    secs = F.coalesce(_part(t, _ISO, 6, 0).cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)")) + F.when(
-        frac == "", F.lit(0)
-    ).otherwise(F.concat(F.lit("0."), frac).cast("decimal(16,6)"))
-    ts = F.try_make_timestamp_ntz(
-        _part(t, _ISO, 1), _part(t, _ISO, 2), _part(t, _ISO, 3), _part(t, _ISO, 4, 0), _part(t, _ISO, 5, 0), secs
-    )
-    return F.when(ok, ts)
+    """ISO text to a naive timestamp; a trailing ``Z`` or ``+06:00`` is dropped, not converted; else null.
+
+    The shape is checked by one regular expression and the value parsed by
+    Spark's own string-to-timestamp cast (``try_cast``: invalid dates are null).
+    """
+    t = F.regexp_replace(F.trim(c), _OFFSET, "")
+    return F.when(t.rlike(_ISO_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def parse_month_first_ntz(c: Column) -> Column:

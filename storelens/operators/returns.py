@@ -93,18 +93,32 @@ def match_items_to_catalog(items: DataFrame, stock: DataFrame, rules: list[Rule]
         _lt(F.col("sku")).alias("_ssku"),
         _lt(F.col("_sm")).alias("_smaster"),
     )
-    r1 = it.join(st, it["_isku"] == st["_ssku"]).select("_ik", F.lit(1).alias("rule"), F.lit(None).cast("double").alias("score"), "product_id")
-    pre = st.select("product_id", F.explode(_sku_prefixes(F.col("_ssku"))).alias("_p"))
-    r2 = it.join(pre, it["_isku"] == pre["_p"]).select("_ik", F.lit(2).alias("rule"), F.lit(None).cast("double").alias("score"), "product_id")
-    r3 = it.join(st, (it["_imaster"] == st["_smaster"]) & (F.col("_imaster") != "")).select(
-        "_ik", F.lit(3).alias("rule"), F.lit(None).cast("double").alias("score"), "product_id"
+    # Rules 1-3 as one equi-join on (rule, key): an item offers its SKU (rules 1 and 2) and master name
+    # (rule 3); a catalogue row offers its SKU, every SKU prefix ending before a hyphen, and its master name.
+    def keyed(df: DataFrame, keys: Column, ident: list[str]) -> DataFrame:
+        return df.select(*ident, F.explode(keys).alias("_k")).where(F.col("_k.key").isNotNull() & (F.col("_k.key") != "")).select(
+            *ident, F.col("_k.rule").alias("rule"), F.col("_k.key").alias("key")
+        )
+
+    kv = lambda r, k: F.struct(F.lit(r).alias("rule"), k.alias("key"))
+    item_keys = keyed(it, F.array(kv(1, F.col("_isku")), kv(2, F.col("_isku")), kv(3, F.col("_imaster"))), ["_ik"])
+    stock_keys = keyed(
+        st,
+        F.concat(
+            F.array(kv(1, F.col("_ssku")), kv(3, F.col("_smaster"))),
+            F.transform(_sku_prefixes(F.col("_ssku")), lambda p: kv(2, p)),
+        ),
+        ["product_id"],
+    )
+    r123 = item_keys.join(stock_keys, ["rule", "key"]).select(
+        "_ik", "rule", F.lit(None).cast("double").alias("score"), "product_id"
     )
     lw = it.select("_ik", _words(F.col("item_name")).alias("_words")).where(F.size("_words") > 0)
     rw = st.select("product_id", _words(F.col("_sname")).alias("_words")).where(F.size("_words") > 0)
     r4 = overlap_candidates(lw, rw, "_ik", "product_id", OVERLAP_THRESHOLD).select(
         "_ik", F.lit(4).alias("rule"), "score", "product_id"
     )
-    cands = r1.unionByName(r2).unionByName(r3).unionByName(r4)
+    cands = r123.unionByName(r4)
     best = cands.groupBy("_ik").agg(
         F.min(F.struct("rule", (-F.coalesce(F.col("score"), F.lit(0.0))).alias("neg"), "product_id")).alias("b")
     )

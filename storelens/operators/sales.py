@@ -637,3 +637,38 @@ SELECT metric, cur AS current, prev AS previous, cur - prev AS difference,
        CASE WHEN prev > 0 THEN 100.0 * (cur - prev) / prev END AS pct_change
 FROM metrics
 """
+
+
+def filter_sales(lines: DataFrame, categories: list[str] | None = None, statuses: list[str] | None = None,
+                 scope: str = "all", category_col: str = "main_category") -> DataFrame:
+    """Category prefix match, case-insensitive status list and status scope; empty or 'All' disables a filter."""
+    out = scoped(lines, scope)
+    cats = [c for c in (categories or []) if c and c != "All"]
+    if cats:
+        cond = F.lit(False)
+        for c in cats:
+            cond = cond | F.coalesce(F.col(category_col).startswith(c), F.lit(False))
+        out = out.where(cond)
+    sts = [s.strip().lower() for s in (statuses or []) if s and s != "All"]
+    if sts:
+        out = out.where(norm_status(F.col("status")).isin(*sts))
+    return out
+
+
+def filter_variants(df: DataFrame, categories: list[str] | None = None, products: list[str] | None = None,
+                    sizes: list[str] | None = None, tiers: list[str] | None = None) -> DataFrame:
+    """AND of category prefix, product label ``master [sku]``, size and velocity tier (columns already present)."""
+    out = df
+    if categories:
+        cond = F.lit(False)
+        for c in categories:
+            cond = cond | F.coalesce(F.col("main_category").startswith(c), F.lit(False))
+        out = out.where(cond)
+    if products:
+        label = F.concat(F.col("master_name"), F.lit(" ["), F.coalesce(F.col("sku"), F.lit("N/A")), F.lit("]"))
+        out = out.where(label.isin(*products))
+    if sizes:
+        out = out.where(F.col("size").isin(*sizes))
+    if tiers:
+        out = out.where(F.col("tier").isin(*tiers))
+    return out

@@ -45,8 +45,7 @@ def ingest_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the latest order documents to lines and store them partitioned by year; return the stored lines."""
     shop = _shop(spark, folder)
     target = fresh_dir(spark, "sales")
-    ST.write_sales(shop.lines, target)
-    ST.write_sales(shop.lines, target)  # a rerun replaces the same partitions with the same rows
+    ST.write_sales(shop.lines, target)  # dynamic partition overwrite: a rerun replaces the same years with the same rows
     return ST.read_sales(spark, target).select(*shop.lines.columns)
 
 
@@ -71,7 +70,14 @@ def ingest_customers_job(spark, folder):
 
 
 def conform_sheet_sales_job(spark, folder):
-    return _shop(spark, folder).sheet
+    """Conformed sheet lines; the header report (unmatched sheet columns, missing canonical ones) is stored beside."""
+    shop = _shop(spark, folder)
+    raw = SH.read_sheet_text(spark, shop.path("sheet_orders"))
+    rep = SH.resolve_headers(raw.columns)
+    spark.createDataFrame(
+        [(sorted(rep.unmapped), sorted(rep.missing))], "unmapped array<string>, missing array<string>"
+    ).write.mode("overwrite").json(fresh_dir(spark, "sheet_conform_report"))
+    return shop.sheet
 
 
 def dedupe_sales_job(spark, folder):

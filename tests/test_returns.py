@@ -128,3 +128,28 @@ def test_reorders_after_return(spark):
     got = {r["order_id_raw"]: r for r in R.reorders_after_return(returns, orders).collect()}
     assert got["o1"]["next_order_id"] == "o3" and got["o1"]["days_to_reorder"] == 3 and got["o1"]["recovered"]
     assert got["zz"]["customer_key"] is None and not got["zz"]["recovered"]
+
+
+def test_match_items_rules_in_order(spark):
+    from storelens.functions.catalog import Rule
+
+    d = dt.datetime(2026, 1, 1)
+    stock = spark.createDataFrame(
+        [(1, "Linen Polo - Mint - S", "10000-18-1"), (2, "Linen Polo", "10000-18"),
+         (3, "Striped Trousers - Mint - 32", "20000-1-1"), (4, "Heavy Cotton Panjabi Deluxe", None)],
+        "product_id bigint, name string, sku string",
+    )
+    items = spark.createDataFrame(
+        [("r", d, 1, "whatever", 1, "10000-18"), ("r", d, 2, "whatever", 1, "10000"),
+         ("r", d, 3, "Striped Trousers - Olive - 30", 1, None), ("r", d, 4, "heavy cotton panjabi deluxe XL", 1, None),
+         ("r", d, 5, "random thing", 1, None)],
+        ITEM_SCHEMA,
+    )
+    rules = [Rule(1, "Polo", "Polo Shirt", (("polo",),), ()), Rule(2, "Pants", "Trousers", (("trousers",),), ())]
+    got = {r["item_no"]: (r["product_id"], r["rule"], r["score"], r["main_category"])
+           for r in R.match_items_to_catalog(items, stock, rules).collect()}
+    assert got[1] == (2, 1, None, "Polo")
+    assert got[2] == (1, 2, None, "Polo")
+    assert got[3] == (3, 3, None, "Pants")
+    assert got[4][:2] == (4, 4) and abs(got[4][2] - 0.8) < 1e-9 and got[4][3] == "Others"
+    assert got[5] == (None, 0, None, "Others")

@@ -113,3 +113,15 @@ def test_operational_slots_zero_filled(spark):
     ])
     got = {r["slot"]: r["orders"] for r in S.operational_slots(df, "2026-04-30 12:00:00").collect()}
     assert got == {"today": 1, "yesterday": 1, "backlog": 0}
+
+
+def test_filter_sales_prefix_status_and_scope(spark):
+    day = dt.datetime(2026, 4, 1)
+    df = lines(spark, [
+        dict(order_id="1", line_no=1, order_date=day, status="Completed ", item_name="A", qty=1, item_revenue=1, order_total=1),
+        dict(order_id="2", line_no=1, order_date=day, status="cancelled", item_name="B", qty=1, item_revenue=1, order_total=1),
+        dict(order_id="3", line_no=1, order_date=day, status="pending", item_name="C", qty=1, item_revenue=1, order_total=1),
+    ]).withColumn("main_category", F.when(F.col("order_id") == "3", "Polo").otherwise("Polo Shirt"))
+    assert S.filter_sales(df, ["Polo"], ["completed"]).count() == 1
+    assert S.filter_sales(df, ["All"], [], scope="active").count() == 2
+    assert S.filter_sales(df, [], [], scope="strict").count() == 1
