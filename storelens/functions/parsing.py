@@ -25,16 +25,6 @@ def blank_to_null(c: Column) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
-def _part(text: Column, pattern: str, idx: int, default: int | None = None) -> Column:
-    v = F.regexp_extract(text, pattern, idx)
-    out = F.when(v == "", F.lit(default)).otherwise(v.cast("int"))
-    return out
-
-
-def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(16,6)"))
-
-
 # The shape an ISO date-time must have once a trailing offset is removed: date, optional time, optional fraction.
 _ISO_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[T ]\d{1,2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)?$"
 _OFFSET = r"\s*(?:Z|[+-]\d{2}:?\d{2})$"
@@ -51,19 +41,21 @@ def parse_iso_ntz(c: Column) -> Column:
 
 
 def parse_month_first_ntz(c: Column) -> Column:
-    """Sheet dates: ISO, ``M/d/yyyy`` with optional ``H:mm[:ss]``, or ``MMM d, yyyy``; else null."""
+    """Sheet dates: ISO, ``M/d/yyyy`` with optional ``H:mm[:ss]``, or ``MMM d, yyyy``; else null.
+
+    Month-first and month-name text is rewritten to ISO order with regular
+    expressions and then parsed by the same native cast as ISO text.
+    """
     t = F.trim(c)
-    us = F.when(
-        t.rlike(_US),
-        _make_ts(_part(t, _US, 3), _part(t, _US, 1), _part(t, _US, 2), _part(t, _US, 4, 0), _part(t, _US, 5, 0), _part(t, _US, 6, 0)),
-    )
-    mon_name = F.lower(F.regexp_extract(t, _MON, 1))
-    mon_no = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), mon_name).cast("int")
-    mon = F.when(
-        t.rlike(_MON) & (mon_no > 0),
-        _make_ts(_part(t, _MON, 3), mon_no, _part(t, _MON, 2), _part(t, _MON, 4, 0), _part(t, _MON, 5, 0), _part(t, _MON, 6, 0)),
-    )
-    return F.coalesce(parse_iso_ntz(t), us, mon)
+    us = F.when(t.rlike(_US), F.regexp_replace(t, r"^(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2"))
+    mon_no = F.array_position(F.array(*[F.lit(m) for m in _MONTHS]), F.lower(F.regexp_extract(t, _MON, 1)))
+
+    def g(i: int) -> Column:
+        return F.regexp_extract(t, _MON, i)
+
+    clock = F.when(g(4) != "", F.concat(F.lit(" "), g(4), F.lit(":"), g(5), F.when(g(6) != "", F.concat(F.lit(":"), g(6))).otherwise(F.lit("")))).otherwise(F.lit(""))
+    mon = F.when(t.rlike(_MON) & (mon_no > 0), F.concat(g(3), F.lit("-"), mon_no.cast("string"), F.lit("-"), g(2), clock))
+    return F.coalesce(parse_iso_ntz(t), parse_iso_ntz(us), parse_iso_ntz(mon))
 
 
 def money_or_zero(c: Column) -> Column:
