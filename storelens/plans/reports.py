@@ -623,16 +623,17 @@ def stock_health(spark, folder):
     return INV.stock_health(_shop(spark, folder).stock)
 
 
+def _restock(shop: Shop) -> DataFrame:
+    dated = shop.active_lines.where(F.col("order_date").isNotNull())
+    return INV.restock_plan(shop.stock, shop.active_lines, S.span_days(dated))
+
+
 def restock_plan(spark, folder):
-    shop = _shop(spark, folder)
-    lines = shop.active_lines.where(F.col("order_date").isNotNull())
-    return INV.restock_plan(shop.stock, lines, S.span_days(lines)).drop("price")
+    return _restock(_shop(spark, folder)).drop("price")
 
 
 def dead_stock(spark, folder):
-    shop = _shop(spark, folder)
-    lines = shop.active_lines.where(F.col("order_date").isNotNull())
-    return INV.dead_stock(INV.restock_plan(shop.stock, lines, S.span_days(lines)))
+    return INV.dead_stock(_restock(_shop(spark, folder)))
 
 
 def business_alerts(spark, folder):
