@@ -583,14 +583,14 @@ def approx_product_reach(lines: DataFrame, rsd: float = 0.01, exact_below: int =
     return out.where(F.col("buyers_est") > 0)
 
 
-# Reference SQL (DuckDB dialect) over the raw ``order_docs`` table for ``executive_kpis`` with N = 90 and
-# as_of = 2026-04-30: latest document per order, totals once per order, active statuses only.
-EXECUTIVE_KPIS_SQL = r"""
+# Reference SQL (DuckDB dialect) over the raw ``order_docs`` table, used to test the reports above.
+# ORDERS_CTE rebuilds order_rollup's input: the latest document per order, one row per order with lines.
+ORDERS_CTE = r"""
 WITH docs AS (
   SELECT *,
-    try_strptime(regexp_replace(trim(date_modified), '(Z|[+-]\d{2}:?\d{2})$', ''),
+    try_strptime(regexp_replace(trim(date_modified), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
                  ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS modified_at,
-    try_strptime(regexp_replace(trim(date_created), '(Z|[+-]\d{2}:?\d{2})$', ''),
+    try_strptime(regexp_replace(trim(date_created), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
                  ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS created_at
   FROM order_docs
 ),
@@ -598,7 +598,8 @@ latest AS (
   SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, date_modified DESC) = 1
 ),
 orders AS (
-  SELECT CAST(created_at AS DATE) AS day,
+  SELECT id, created_at AS order_date, modified_at AS shipped_date, CAST(created_at AS DATE) AS day,
+    coalesce(lower(trim(status)), '') AS status,
     CASE WHEN regexp_full_match(trim(total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(total) AS DECIMAL(18,2)) ELSE 0 END AS total,
     (SELECT coalesce(sum(x.quantity), 0) FROM unnest(line_items) AS t(x)) AS units,
     CASE WHEN customer_id > 0 THEN 'reg_' || customer_id
@@ -606,12 +607,16 @@ orders AS (
          WHEN coalesce(trim(billing.phone), '') <> '' THEN 'guest_phone_' || trim(billing.phone)
          ELSE 'guest_anon_' || id END AS customer_key
   FROM latest
-  WHERE len(line_items) > 0 AND coalesce(lower(trim(status)), '') NOT IN ('cancelled', 'failed', 'trash')
-),
-tagged AS (
+  WHERE len(line_items) > 0
+)
+"""
+
+# executive_kpis with N = 90 and as_of = 2026-04-30, active statuses.
+EXECUTIVE_KPIS_SQL = ORDERS_CTE + r"""
+, tagged AS (
   SELECT *, CASE WHEN day BETWEEN DATE '2026-01-31' AND DATE '2026-04-30' THEN 'c'
                  WHEN day BETWEEN DATE '2025-11-02' AND DATE '2026-01-30' THEN 'p' END AS period
-  FROM orders
+  FROM orders WHERE status NOT IN ('cancelled', 'failed', 'trash')
 ),
 agg AS (
   SELECT
@@ -638,6 +643,38 @@ SELECT metric, cur AS current, prev AS previous, cur - prev AS difference,
 FROM metrics
 """
 
+# refund_rate: all statuses, orders with a date, per Monday week and overall (week null).
+REFUND_RATE_SQL = ORDERS_CTE + r"""
+SELECT CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'refunded') AS refunded,
+       100.0 * count(*) FILTER (WHERE status = 'refunded') / count(*) AS refund_rate_pct
+FROM orders WHERE order_date IS NOT NULL
+GROUP BY ROLLUP (CAST(date_trunc('week', day) AS DATE))
+"""
+
+# shipping_latency: whole days from order to the modification (shipment) time of shipped orders.
+SHIPPING_LATENCY_SQL = ORDERS_CTE + r"""
+, shipped AS (
+  SELECT CAST(floor(epoch(shipped_date - order_date) / 86400) AS BIGINT) AS days FROM orders
+  WHERE status IN ('completed', 'shipped') AND order_date IS NOT NULL AND shipped_date IS NOT NULL
+)
+SELECT days, count(*) AS orders, 100.0 * count(*) / (SELECT count(*) FROM shipped) AS share_pct, days <= 3 AS on_target
+FROM shipped GROUP BY days
+"""
+
+# basket_profile: active orders.
+BASKET_PROFILE_SQL = ORDERS_CTE + r"""
+, a AS (
+  SELECT count(*) AS n, avg(CAST(total AS DOUBLE)) AS mbv, avg(CAST(units AS DOUBLE)) AS mu,
+         count(*) FILTER (WHERE units = 1) AS n1, count(*) FILTER (WHERE units >= 3) AS n3
+  FROM orders WHERE status NOT IN ('cancelled', 'failed', 'trash')
+)
+SELECT n AS orders, coalesce(mbv, 0.0), coalesce(mu, 0.0),
+       CASE WHEN n > 0 THEN n1 / n ELSE 0.0 END, CASE WHEN n > 0 THEN n3 / n ELSE 0.0 END,
+       CASE WHEN n > 0 THEN 1.0 - n1 / n - n3 / n ELSE 0.0 END
+FROM a
+"""
+
 
 def filter_sales(lines: DataFrame, categories: list[str] | None = None, statuses: list[str] | None = None,
                  scope: str = "all", category_col: str = "main_category") -> DataFrame:

@@ -19,9 +19,8 @@ from storelens.functions.catalog import Rule, add_categories, add_master, load_r
 from storelens.operators import identity as I
 from storelens.operators.common import scoped
 from storelens.session import checkpoint_root
-from storelens.operators.sales import order_rollup
 from storelens.sources.customers import ingest_customers
-from storelens.sources.orders import ingest_order_lines, read_order_docs
+from storelens.sources.orders import ingest_order_lines, latest_order_docs, order_rows_from_docs, read_order_docs
 from storelens.sources.products import ingest_products, ingest_stock, read_product_docs
 from storelens.sources.returns import classify_returns_split, extract_return_items, partial_amount_expr
 from storelens.sources.sheets import conform_sheet_sales, read_sheet_text
@@ -73,10 +72,8 @@ class Shop:
 
     @cached_property
     def orders(self) -> DataFrame:
-        """One row per order (all statuses) with customer id and shipped date."""
-        return order_rollup(
-            self.lines, extra={"customer_id": F.max("customer_id"), "shipped_date": F.max("shipped_date")}
-        )
+        """One row per order (all statuses) with customer id and shipped date, straight from the latest documents."""
+        return order_rows_from_docs(latest_order_docs(self.order_docs))
 
     @cached_property
     def active_orders(self) -> DataFrame:

@@ -163,6 +163,37 @@ def order_lines_from_docs(docs: DataFrame) -> DataFrame:
     )
 
 
+def order_rows_from_docs(docs: DataFrame) -> DataFrame:
+    """One row per order with lines, as ``order_rollup`` of the order's lines gives it, without exploding them.
+
+    Every header field of a line is copied from its document, so the roll-up's
+    "first non-empty value" of a header field is the document's (non-empty)
+    value, the greatest order total is the document total and units are the
+    sum of the line quantities. ``docs`` must already hold one version per order.
+    """
+    b = F.col("billing")
+    order_id = F.col("id").cast("string")
+    qty = F.transform("line_items", lambda x: x["quantity"])
+    units = F.aggregate(qty, F.lit(0).cast("bigint"), lambda acc, q: acc + F.coalesce(q, F.lit(0).cast("bigint")))
+    status = F.lower(F.trim("status"))
+    return docs.where(F.size("line_items") > 0).select(
+        order_id.alias("order_id"),
+        parse_iso_ntz(F.col("date_created")).alias("order_date"),
+        money_or_zero(F.col("total")).alias("order_total"),
+        units.alias("units"),
+        F.size("line_items").cast("bigint").alias("line_count"),
+        F.when(status != "", status).alias("status"),
+        customer_key_expr(F.col("customer_id"), b["email"], b["phone"], order_id).alias("customer_key"),
+        _joined_names(b["first_name"], b["last_name"]).alias("customer_name"),
+        blank_to_null(b["phone"]).alias("phone"),
+        blank_to_null(b["email"]).alias("email"),
+        blank_to_null(b["city"]).alias("city"),
+        blank_to_null(b["state"]).alias("state"),
+        F.col("customer_id"),
+        parse_iso_ntz(F.col("date_modified")).alias("shipped_date"),
+    )
+
+
 def ingest_order_lines(docs: DataFrame) -> DataFrame:
     """Latest version of every order, one row per line item, canonical columns."""
     return order_lines_from_docs(latest_order_docs(docs))

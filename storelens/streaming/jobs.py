@@ -63,37 +63,63 @@ def _batch_lines(batch: DataFrame) -> DataFrame:
     )
 
 
+def _year_key(c):
+    return F.coalesce(c.cast("string"), F.lit(VT.NULL_YEAR))
+
+
 def upsert_lines(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Merge a batch of documents into the versioned line store; returns the ids of the orders it changed."""
-    new = _batch_lines(batch)
-    current = VT.latest(spark, store)
+    """Merge a batch of documents into the year-versioned line store; returns the ids of the orders it changed.
+
+    An order changes when the batch holds a newer version than the store; its
+    old lines are replaced in whatever year they were, and only the years that
+    gain or lose lines get a new version.
+    """
+    new = _batch_lines(batch).cache()
+    current = VT.read_years(spark, store, before=batch_id)
+    heads = new.groupBy("order_id").agg(F.max("_modified_at").alias("_new"))
     if current is None:
-        changed = new.select("order_id").distinct()
-        merged = new
+        changed = heads.select("order_id")
+        old_touched = None
     else:
-        heads = new.groupBy("order_id").agg(F.max("_modified_at").alias("_new"))
         old = current.groupBy("order_id").agg(F.max("_modified_at").alias("_old"))
-        newer = heads.join(old, "order_id", "left").where(
-            F.col("_old").isNull() | (F.col("_new") > F.col("_old")) | (F.col("_new").isNotNull() & F.col("_old").isNull())
+        changed = heads.join(old, "order_id", "left").where(
+            F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
         ).select("order_id")
-        changed = newer
-        merged = current.join(newer, "order_id", "left_anti").unionByName(new.join(newer, "order_id", "left_semi"))
-    VT.publish(spark, merged, store, batch_id, partition_by="year")
+        old_touched = current.join(changed, "order_id", "left_semi")
+    changed = changed.cache()
+    incoming = new.join(changed, "order_id", "left_semi")
+    years = {r[0] for r in incoming.select(_year_key(F.col("year"))).distinct().collect()}
+    if old_touched is not None:
+        years |= {r[0] for r in old_touched.select(_year_key(F.col("year"))).distinct().collect()}
+    rows = {}
+    for y in sorted(years):
+        in_year = _year_key(F.col("year")) == F.lit(y)
+        fresh = incoming.where(in_year)
+        if current is not None:
+            kept = current.where(in_year).join(changed, "order_id", "left_anti")
+            fresh = kept.unionByName(fresh.select(*kept.columns))
+        rows[y] = fresh
+    VT.publish_years(spark, rows, store, batch_id)
+    new.unpersist()
     return changed
 
 
+def stored_lines(spark: SparkSession, store: str) -> DataFrame:
+    return VT.read_years(spark, store)
+
+
 def stream_sales_upsert(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Keep the stored lines current as order documents land; returns the final stored lines."""
     store = os.path.join(work, "lines")
     ckpt = os.path.join(work, "_checkpoint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_lines(spark, batch, batch_id, store)
+        upsert_lines(spark, batch, batch_id, store).unpersist()
 
     for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
         q = order_doc_stream(spark, folder).writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
         run_available(q)
-    return VT.latest(spark, store).select(*LINE_COLUMNS)
+    return stored_lines(spark, store).select(*LINE_COLUMNS)
 
 
 # ---- returns -----------------------------------------------------------------------------------------
@@ -153,9 +179,9 @@ def stream_cycle_kpis(spark: SparkSession, folder: str, work: str) -> DataFrame:
     def sink(batch: DataFrame, batch_id: int) -> None:
         if VT.is_committed(spark, result, batch_id):
             return
-        before = VT.latest(spark, store)
-        changed = upsert_lines(spark, batch, batch_id, store).cache()
-        after = VT.latest(spark, store)
+        before = VT.read_years(spark, store, before=batch_id)
+        changed = upsert_lines(spark, batch, batch_id, store)
+        after = VT.read_years(spark, store, before=batch_id + 1)
         touched = _cycle_rows(after.join(changed, "order_id", "left_semi")).select("cycle_end")
         if before is not None:
             touched = touched.unionByName(_cycle_rows(before.join(changed, "order_id", "left_semi")).select("cycle_end"))
@@ -207,9 +233,9 @@ def stream_velocity_alerts(spark: SparkSession, folder: str, work: str) -> DataF
     def sink(batch: DataFrame, batch_id: int) -> None:
         if VT.is_committed(spark, result, batch_id):
             return
-        before = VT.latest(spark, store)
-        changed = upsert_lines(spark, batch, batch_id, store).cache()
-        after = VT.latest(spark, store)
+        before = VT.read_years(spark, store, before=batch_id)
+        changed = upsert_lines(spark, batch, batch_id, store)
+        after = VT.read_years(spark, store, before=batch_id + 1)
 
         def starts(lines: DataFrame) -> DataFrame:
             d = F.to_date("order_date")

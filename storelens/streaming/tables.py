@@ -63,3 +63,81 @@ def publish(spark: SparkSession, df: DataFrame, path: str, batch_id: int, partit
         w = w.partitionBy(partition_by)
     w.parquet(target)
     _mark(spark, os.path.join(target, "_COMMITTED"))
+
+
+# ---- year-partitioned versions ------------------------------------------------------------------------
+#
+# Layout: <path>/year=<y>/v=<batch_id>/ holds one version of one year's rows, and <path>/_commits/<batch_id>
+# marks a batch whose versions are all written. A reader takes, for every year, the highest version whose
+# batch is committed, so a batch that touched several years becomes visible all at once, and a batch
+# rewrites only the years it touched.
+
+NULL_YEAR = "__null__"
+
+
+def _commit_path(path: str, batch_id: int) -> str:
+    return os.path.join(path, "_commits", str(batch_id))
+
+
+def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return exists(spark, _commit_path(path, batch_id))
+
+
+def _committed_batches(spark: SparkSession, path: str) -> set[int]:
+    root = os.path.join(path, "_commits")
+    if not exists(spark, root):
+        return set()
+    fs, jvm = _fs(spark, root)
+    return {int(st.getPath().getName()) for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root))}
+
+
+def year_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str]:
+    """For every year folder, the folder of its latest committed version (of a batch id < ``before``, if given)."""
+    if not exists(spark, path):
+        return {}
+    done = {b for b in _committed_batches(spark, path) if before is None or b < before}
+    fs, jvm = _fs(spark, path)
+    out = {}
+    for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
+        name = st.getPath().getName()
+        if not name.startswith("year="):
+            continue
+        versions = [
+            int(v.getPath().getName()[2:])
+            for v in fs.listStatus(st.getPath())
+            if v.getPath().getName().startswith("v=") and int(v.getPath().getName()[2:]) in done
+        ]
+        if versions:
+            out[name[5:]] = os.path.join(path, name, f"v={max(versions)}")
+    return out
+
+
+def read_years(spark: SparkSession, path: str, years: list[str] | None = None, before: int | None = None) -> DataFrame | None:
+    """The latest committed rows of the given years (all years when None), with their ``year`` column.
+
+    ``before`` limits the view to batches with a smaller id, so a replayed batch sees the state it first saw.
+    """
+    from pyspark.sql import functions as F
+
+    chosen = year_versions(spark, path, before)
+    if years is not None:
+        chosen = {y: p for y, p in chosen.items() if y in years}
+    if not chosen:
+        return None
+    frames = []
+    for y, p in sorted(chosen.items()):
+        df = spark.read.parquet(p)
+        frames.append(df.withColumn("year", F.lit(None if y == NULL_YEAR else int(y)).cast("int")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def publish_years(spark: SparkSession, rows_by_year: dict[str, DataFrame], path: str, batch_id: int) -> None:
+    """Write a new version of each touched year for this batch, then commit the batch (no-op if committed)."""
+    if batch_committed(spark, path, batch_id):
+        return
+    for y, df in rows_by_year.items():
+        df.drop("year").write.mode("overwrite").parquet(os.path.join(path, f"year={y}", f"v={batch_id}"))
+    _mark(spark, _commit_path(path, batch_id))

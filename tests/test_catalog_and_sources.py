@@ -75,3 +75,15 @@ def test_shop_inputs_on_odd_rows(spark, odd_dir):
     assert kept.groupBy("order_id_raw", "date").count().where("count > 1").count() == 0
     assert kept.count() + rejected.count() <= raw
     assert shop.stock.where(F.col("stock_quantity").isNull()).count() == 0
+
+
+def test_order_rows_from_docs_equal_line_rollup(spark, sf_small, odd_dir):
+    from storelens.operators.sales import order_rollup
+    from storelens.sources.orders import latest_order_docs, order_rows_from_docs
+
+    for folder in (sf_small, odd_dir):
+        docs = read_order_docs(spark, os.path.join(folder, "order_docs.parquet"))
+        lines = ingest_order_lines(docs)
+        want = order_rollup(lines, extra={"customer_id": F.max("customer_id"), "shipped_date": F.max("shipped_date")})
+        got = order_rows_from_docs(latest_order_docs(docs)).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
