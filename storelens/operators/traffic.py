@@ -1,9 +1,10 @@
 """Web traffic operators measured from the event stream: sessions, channels, funnel, new vs returning.
 
-Sessions are gaps-and-islands over each user's events: a ``lag`` per user
-marks where a gap of at least the session timeout starts a new session and a
-running sum numbers them. Each user's events go to one task, which holds only
-that user's activity.
+Sessions are gaps-and-islands over each user's events: a ``lag`` marks where
+a gap of at least the session timeout starts a new session and a running sum
+numbers them. Ordering happens per (user, time bucket), and buckets are
+stitched through a small per-(user, bucket) summary, so one very active user
+is spread over many tasks; per-session results then group by (user, session).
 """
 
 from __future__ import annotations
@@ -14,16 +15,43 @@ from pyspark.sql import functions as F
 FUNNEL_STAGES = ["view", "click", "purchase"]
 
 
-def sessionize(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Events with ``session_id`` (user, number) after dropping rows without time or user and exact repeats."""
+def sessionize(events: DataFrame, gap_minutes: float = 30.0, bucket_minutes: int = 60) -> DataFrame:
+    """Events with their user's ``session_no`` (1, 2, ...) after dropping rows without time or user and exact repeats.
+
+    A new session starts at a user's first event and after any gap of at least
+    ``gap_minutes``. To keep a very active user from landing in one task, events
+    are ordered within (user, time bucket) partitions only. A one-row-per
+    (user, bucket) summary then stitches the buckets: the first event of a
+    bucket starts a session if the user's previous event (the last one of an
+    earlier bucket) is at least a gap before it, and each bucket's session
+    numbers are offset by the starts in the user's earlier buckets. The
+    summary's per-user window holds one row per active bucket, not per event.
+    """
+    gap = int(gap_minutes * 60 * 1_000_000)
+    bucket_us = int(bucket_minutes) * 60 * 1_000_000
     ev = events.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()).dropDuplicates()
-    w = Window.partitionBy("user_id").orderBy("ts", "event_id")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts").cast("timestamp_ntz"))
+    ev = ev.withColumn("_bucket", F.floor(micros / F.lit(bucket_us)).cast("bigint"))
+    w = Window.partitionBy("user_id", "_bucket").orderBy("ts", "event_id")
     prev = F.lag("ts").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("ts"))
-    start = F.when(prev.isNull() | (gap >= F.lit(int(gap_minutes * 60 * 1_000_000))), 1).otherwise(0)
-    ev = ev.withColumn("_start", start)
-    ev = ev.withColumn("session_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return ev.drop("_start")
+    local_start = prev.isNotNull() & (F.timestamp_diff("MICROSECOND", prev, F.col("ts")) >= F.lit(gap))
+    ev = ev.withColumn("_first_in_bucket", prev.isNull()).withColumn("_local_start", local_start.cast("int"))
+    ev = ev.withColumn("_local_no", F.sum("_local_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = ev.groupBy("user_id", "_bucket").agg(
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"), F.sum("_local_start").alias("_inner_starts")
+    )
+    u = Window.partitionBy("user_id").orderBy("_bucket")
+    prev_last = F.lag("_last_ts").over(u)
+    opens = (prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first_ts")) >= F.lit(gap))).cast("int")
+    summary = summary.withColumn("_opens", opens).withColumn("_starts", F.col("_opens") + F.col("_inner_starts"))
+    summary = summary.withColumn(
+        "_offset", F.coalesce(F.sum("_starts").over(u.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("user_id", "_bucket", "_opens", "_offset")
+    out = ev.join(summary, ["user_id", "_bucket"])
+    session_no = F.col("_offset") + F.col("_opens") + F.col("_local_no")
+    return out.withColumn("session_no", session_no.cast("bigint")).drop(
+        "_bucket", "_first_in_bucket", "_local_start", "_local_no", "_opens", "_offset"
+    )
 
 
 def sessions(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:

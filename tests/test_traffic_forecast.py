@@ -58,3 +58,13 @@ def test_series_features_zero_fill(spark):
     assert len([k for k in rows if k[0] == "A"]) == 10
     assert rows[("A", dt.date(2024, 1, 2))]["value"] == 0.0 and rows[("A", dt.date(2024, 1, 2))]["lag_1"] == 2.0
     assert rows[("A", dt.date(2024, 1, 8))]["mean_7"] == 3.0 / 7
+
+
+def test_session_numbers_do_not_depend_on_bucket_size(spark, sf_small):
+    import os
+
+    ev = spark.read.parquet(os.path.join(sf_small, "events.parquet"))
+    key = ["event_id", "user_id", "session_no"]
+    fine = sorted(map(tuple, T.sessionize(ev, 30, bucket_minutes=7).select(*key).collect()))
+    coarse = sorted(map(tuple, T.sessionize(ev, 30, bucket_minutes=60 * 24 * 365).select(*key).collect()))
+    assert fine == coarse
