@@ -109,9 +109,9 @@ def variant_struct(name: Column) -> Column:
         from_end = F.array_position(F.reverse(F.transform(sg, lambda s: s.rlike(SIZE_PATTERN))), F.lit(True))
 
         def with_index(i: Column) -> Column:
-            seg_size = F.upper(F.regexp_extract(F.element_at(sg, i), SIZE_PATTERN, 1))
+            seg_size = F.upper(F.regexp_extract(F.try_element_at(sg, i), SIZE_PATTERN, 1))
             raw_size = _strip_brackets(F.when(i > 0, seg_size).otherwise(F.when(any_size != "", any_size)))
-            raw_colour = _strip_brackets(F.when(i > 1, F.element_at(sg, i - 1)))
+            raw_colour = _strip_brackets(F.when(i > 1, F.try_element_at(sg, i - 1)))
 
             def finish(sc: Column) -> Column:
                 sz, co = sc["s"], sc["c"]
@@ -157,7 +157,7 @@ def master_name(name: Column) -> Column:
                         n = F.size(parts)
                         return (
                             F.when(n >= 3, F.array_join(F.slice(parts, 1, n - 2), "-"))
-                            .when(n == 2, F.element_at(parts, 1))
+                            .when(n == 2, F.try_element_at(parts, F.lit(1)))
                             .otherwise(m0)
                         )
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.arrays import at
 from storelens.functions.contacts import phone_crm
 from storelens.functions.parsing import MONEY, whole_days_between
 from storelens.operators.common import as_date, money_sum, period_windows, with_scalars
@@ -349,7 +350,7 @@ def _ema_fold(values: Column, alpha: float) -> Column:
         init,
         lambda acc, x: F.concat(
             acc,
-            F.array(F.when(F.size(acc) == 0, x.cast("double")).otherwise(a * x + (1 - a) * F.element_at(acc, -1))),
+            F.array(F.when(F.size(acc) == 0, x.cast("double")).otherwise(a * x + (1 - a) * at(acc, -1))),
         ),
     )
 

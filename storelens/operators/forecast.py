@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.arrays import at
 from storelens.functions.catalog import add_master
 from storelens.operators.common import with_scalars
 
@@ -115,20 +116,20 @@ def forecast_croston(series: DataFrame, alpha: float = 0.15, beta: float = 0.15,
     i = first - 1
     # State [a, p, q]: smoothed size, smoothed interval, periods since the last demand.
     init = F.array(
-        F.element_at(v, F.greatest(first, F.lit(1)).cast("int")).cast("double"),
+        at(v, F.greatest(first, F.lit(1)).cast("int")).cast("double"),
         F.greatest(F.lit(1.0), (i + 1).cast("double")),
         F.lit(1.0),
     )
     a_, b_ = F.lit(alpha), F.lit(beta)
 
     def step(s: Column, d: Column) -> Column:
-        a, p, q = F.element_at(s, 1), F.element_at(s, 2), F.element_at(s, 3)
+        a, p, q = at(s, 1), at(s, 2), at(s, 3)
         return F.when(d > 0, F.array(a_ * d + (1 - a_) * a, b_ * q + (1 - b_) * p, F.lit(1.0))).otherwise(
             F.array(a, p, q + 1)
         )
 
     final = F.aggregate(v, init, step)
-    f = F.element_at(final, 1) / F.element_at(final, 2)
+    f = at(final, 1) / at(final, 2)
     if variant == "sba":
         f = (1 - beta / 2) * f
     elif variant != "classic":

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.arrays import at
 from storelens.operators.common import money_sum, with_scalars
 
 
@@ -29,7 +30,7 @@ def resolve_regions(places: DataFrame, districts: DataFrame) -> DataFrame:
     collapsed = F.trim(F.regexp_replace(F.col("state"), r"\s+", " "))
     district = F.when(F.col("district_code").isNotNull(), F.col("_dname")).otherwise(F.when(collapsed != "", collapsed))
     city = F.trim(F.col("city"))
-    area = F.element_at(F.filter(F.coalesce("areas", F.array().cast("array<string>")), lambda a: F.lower(city).contains(F.lower(a))), 1)
+    area = at(F.filter(F.coalesce("areas", F.array().cast("array<string>")), lambda a: F.lower(city).contains(F.lower(a))), 1)
     capital = F.coalesce(area, F.when(city != "", city), F.concat(F.col("district"), F.lit(" City")))
     other = F.when((city == "") | (F.lower(city) == F.lower(F.coalesce(F.col("district"), F.lit("")))), F.col("district")).otherwise(
         F.concat_ws(", ", city, F.col("district"))
@@ -49,16 +50,16 @@ def standardize_addresses(addresses: DataFrame, districts: DataFrame) -> DataFra
     z = F.col("zones")
     idx = F.transform(F.sequence(F.lit(1), F.greatest(F.size(z), F.lit(1))), lambda i: i)
     hits = F.filter(
-        F.transform(idx, lambda i: F.struct((-F.length(F.element_at(z, i))).alias("neg"), i.alias("i"), F.element_at(z, i).alias("zone"))),
+        F.transform(idx, lambda i: F.struct((-F.length(at(z, i))).alias("neg"), i.alias("i"), at(z, i).alias("zone"))),
         lambda s: s["zone"].isNotNull() & F.lower(F.col("address_1")).contains(F.lower(s["zone"])),
     )
-    zone = F.element_at(F.array_sort(hits), 1)["zone"]
+    zone = at(F.array_sort(hits), 1)["zone"]
     j = j.withColumn("zone", zone)
     parts = F.filter(F.transform(F.split(F.col("address_1"), "[,;]"), lambda s: F.trim(s)), lambda s: s != "")
     # keep the first of parts equal ignoring case
     lowered = F.transform(parts, lambda s: F.lower(s))
     firsts = F.filter(
-        F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1))), lambda i: F.struct(i.alias("i"), F.element_at(parts, i).alias("p"))),
+        F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1))), lambda i: F.struct(i.alias("i"), at(parts, i).alias("p"))),
         lambda s: s["p"].isNotNull() & (F.array_position(lowered, F.lower(s["p"])) == s["i"]),
     )
     city = F.trim(F.col("city"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.arrays import at
 from storelens.functions.contacts import clean_email, clean_name, phone_crm, phone_digits, short_md5, usable_phone
 from storelens.session import checkpoint_root
 
@@ -174,7 +175,7 @@ def _aggregate_components(records: DataFrame, node_root: DataFrame) -> DataFrame
         F.transform(F.filter("nodes", lambda n: n.startswith("p:")), lambda n: F.substring(n, 3, 1 << 20)).alias("phones"),
         F.transform(F.filter("nodes", lambda n: n.startswith("e:")), lambda n: F.substring(n, 3, 1 << 20)).alias("emails"),
         "names",
-        F.element_at("names", 1).alias("primary_name"),
+        at("names", 1).alias("primary_name"),
         "first_order",
         "last_order",
         F.size("order_ids").cast("bigint").alias("orders"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.arrays import at
 from storelens.functions.catalog import Rule, add_categories, add_master, add_variants
 from storelens.functions.parsing import MONEY
 from storelens.operators.common import money_sum, period_label, scoped, with_scalars
@@ -227,7 +228,7 @@ def _consume(items: Column, lines: Column, by_sku: bool) -> Column:
             cand = F.when(F.size(sku_hits) > 0, sku_hits).otherwise(by_name)
         else:
             cand = F.array_sort(by_name, lambda a, b: (a["line_no"] - b["line_no"]).cast("int"))
-        pick = F.element_at(cand, 1)
+        pick = at(cand, 1)
         hit = F.size(cand) > 0
         return F.struct(
             F.when(hit, F.concat(acc["used"], F.array(pick["line_no"]))).otherwise(acc["used"]).alias("used"),

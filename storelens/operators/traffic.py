@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.arrays import at
+
 FUNNEL_STAGES = ["view", "click", "purchase"]
 
 
@@ -92,7 +94,7 @@ def conversion_funnel(events: DataFrame, gap_minutes: float = 240.0, stages: lis
         "evs",
         F.lit(0),
         lambda acc, e: F.when(
-            (acc < len(stages)) & (e["event_type"] == F.element_at(F.array(*[F.lit(s) for s in stages]), acc + 1)), acc + 1
+            (acc < len(stages)) & (e["event_type"] == at(F.array(*[F.lit(s) for s in stages]), acc + 1)), acc + 1
         ).otherwise(acc),
     )
     per = per.select(reached.alias("reached"))

@@ -13,6 +13,8 @@ import html
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from storelens.functions.arrays import at
 from pyspark.sql import types as T
 
 from storelens.functions.parsing import number_or_zero
@@ -102,7 +104,7 @@ def ingest_stock(docs: DataFrame) -> DataFrame:
         F.col("parent_id"),
         clean_html_text(F.col("name")).alias("name"),
         F.col("sku"),
-        F.element_at(F.transform("categories", lambda c: c["name"]), 1).alias("category"),
+        at(F.transform("categories", lambda c: c["name"]), 1).alias("category"),
         F.col("stock_quantity"),
         F.col("stock_status"),
         number_or_zero(F.col("price")).alias("price"),
@@ -117,7 +119,7 @@ def ingest_stock(docs: DataFrame) -> DataFrame:
         F.col("parent_id"),
         F.concat_ws(" - ", F.col("_pname"), F.transform("attributes", lambda a: a["option"])).alias("name"),
         F.col("sku"),
-        F.coalesce(F.element_at(F.transform("categories", lambda c: c["name"]), 1), F.col("_pcat")).alias("category"),
+        F.coalesce(at(F.transform("categories", lambda c: c["name"]), 1), F.col("_pcat")).alias("category"),
         F.col("stock_quantity"),
         F.col("stock_status"),
         number_or_zero(F.col("price")).alias("price"),

@@ -217,7 +217,7 @@ def extract_partial_amounts(returns: DataFrame) -> DataFrame:
 
 def _strip_amounts(details: Column) -> Column:
     d = F.coalesce(details, F.lit(""))
-    d = F.regexp_replace(d, r"(?i)^\s*\d+\s*(?:tk|=)\s*(?:-\s*)?(?:[^:;]*:)?\s*", "")
+    d = F.regexp_replace(d, r"(?i)^\s*\d+\s*(?:tk\s*=?|=)\s*(?:-\s*)?(?:[^:;]*:)?\s*", "")
     d = F.regexp_replace(d, r"(?i)\(\s*\d+\s*tk?\s*\)", "")
     return F.regexp_replace(d, r"(?i)[=>]+\s*\d+\s*tk", "")
 

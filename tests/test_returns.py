@@ -153,3 +153,12 @@ def test_match_items_rules_in_order(spark):
     assert got[3] == (3, 3, None, "Pants")
     assert got[4][:2] == (4, 4) and abs(got[4][2] - 0.8) < 1e-9 and got[4][3] == "Others"
     assert got[5] == (None, 0, None, "Others")
+
+
+def test_amount_prefix_with_tk_and_equals(spark):
+    df = spark.createDataFrame(
+        [("1", dt.datetime(2026, 1, 1), "876tk= ok; Slim Fit T-Shirt XL"), ("2", dt.datetime(2026, 1, 1), "589=Classic Boxer (Olive) 10013-10-3")],
+        "order_id_raw string, date timestamp_ntz, details string",
+    )
+    got = sorted((r["order_id_raw"], r["item_name"], r["sku"]) for r in RS.extract_return_items(df).collect())
+    assert got == [("1", "Slim Fit T-Shirt XL", None), ("2", "Classic Boxer (Olive)", "10013-10-3")]
