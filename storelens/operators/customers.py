@@ -97,8 +97,19 @@ def customer_return_rates(metrics: DataFrame, returns: DataFrame, customer_ids:
     )
 
 
+def rank_bucket_bounds(df: DataFrame, specs: list[tuple[str, bool]], buckets: int = RANK_BUCKETS) -> dict[str, list[float]]:
+    """Approximate quantile cut points of several ranking keys in one aggregate job (a few dozen numbers each)."""
+    probs = [i / buckets for i in range(1, buckets)]
+    aggs = []
+    for value, higher_is_better in specs:
+        s = F.col(value).cast("double") if higher_is_better else -F.col(value).cast("double")
+        aggs.append(F.percentile_approx(s, probs, 10000).alias(value))
+    row = df.agg(*aggs).first()
+    return {v: sorted(set(float(b) for b in (row[v] or []) if b is not None)) for v, _ in specs}
+
+
 def tie_rank_score(df: DataFrame, key: str, value: str, higher_is_better: bool, name: str,
-                   buckets: int = RANK_BUCKETS) -> DataFrame:
+                   buckets: int = RANK_BUCKETS, bounds: list[float] | None = None) -> DataFrame:
     """Score 1–5 from average-tie ranks over distinct values, cut into five equal-width bins.
 
     For each distinct value, ``r = 2 × (rows with a worse value) + (rows with it) + 1``;
@@ -109,9 +120,8 @@ def tie_rank_score(df: DataFrame, key: str, value: str, higher_is_better: bool,
     """
     s = F.col(value).cast("double") if higher_is_better else -F.col(value).cast("double")
     vals = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")).withColumn("_s", s)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = vals.agg(F.percentile_approx("_s", probs, 10000).alias("b")).first()["b"] or []
-    bounds = sorted(set(float(b) for b in bounds if b is not None))
+    if bounds is None:
+        bounds = rank_bucket_bounds(df, [(value, higher_is_better)], buckets)[value]
     if bounds:
         bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("_s")))
     else:
@@ -142,10 +152,12 @@ def rfm_scores(metrics: DataFrame, return_rates: DataFrame) -> DataFrame:
     base = metrics.select("customer_id", "recency_days", "orders", "revenue").join(
         return_rates.select("customer_id", "return_rate"), "customer_id", "left"
     ).withColumn("return_rate", F.coalesce("return_rate", F.lit(0.0)))
-    r = tie_rank_score(base, "customer_id", "recency_days", False, "r_score")
-    f = tie_rank_score(base, "customer_id", "orders", True, "f_score")
-    m = tie_rank_score(base, "customer_id", "revenue", True, "m_score")
-    ret = tie_rank_score(base, "customer_id", "return_rate", False, "ret_score")
+    specs = [("recency_days", False), ("orders", True), ("revenue", True), ("return_rate", False)]
+    cuts = rank_bucket_bounds(base, specs)
+    r = tie_rank_score(base, "customer_id", "recency_days", False, "r_score", bounds=cuts["recency_days"])
+    f = tie_rank_score(base, "customer_id", "orders", True, "f_score", bounds=cuts["orders"])
+    m = tie_rank_score(base, "customer_id", "revenue", True, "m_score", bounds=cuts["revenue"])
+    ret = tie_rank_score(base, "customer_id", "return_rate", False, "ret_score", bounds=cuts["return_rate"])
     j = base.select("customer_id").join(r, "customer_id").join(f, "customer_id").join(m, "customer_id").join(ret, "customer_id")
     return j.select(
         "customer_id", "r_score", "f_score", "m_score", "ret_score",
