@@ -108,43 +108,54 @@ def rank_bucket_bounds(df: DataFrame, specs: list[tuple[str, bool]], buckets: in
     return {v: sorted(set(float(b) for b in (row[v] or []) if b is not None)) for v, _ in specs}
 
 
-def tie_rank_score(df: DataFrame, key: str, value: str, higher_is_better: bool, name: str,
-                   buckets: int = RANK_BUCKETS, bounds: list[float] | None = None) -> DataFrame:
-    """Score 1–5 from average-tie ranks over distinct values, cut into five equal-width bins.
+def tie_rank_scores(df: DataFrame, key: str, specs: list[tuple[str, bool, str]],
+                    buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Scores 1–5 from average-tie ranks over distinct values, cut into five equal-width bins, for several keys.
 
-    For each distinct value, ``r = 2 × (rows with a worse value) + (rows with it) + 1``;
+    ``specs`` holds (value column, higher is better, score name). For each key and
+    distinct value, ``r = 2 × (rows with a worse value) + (rows with it) + 1``;
     score = max(1, ceil(5 (r − min r) / (max r − min r))), or 3 when all tie.
-    The running count is exact but never global: distinct values are cut into
-    range buckets by approximate quantiles, bucket totals (a few dozen rows)
-    give each bucket's offset, and the running sum is a window per bucket.
+    The keys are stacked into one long table so all of them share each shuffle.
+    The running count is exact but never global: each key's distinct values are
+    cut into range buckets by approximate quantiles, bucket totals (a few dozen
+    rows per key) give each bucket's offset, and the running sum is a window per
+    (key, bucket). Returns one row per ``key`` value with one column per score.
     """
-    s = F.col(value).cast("double") if higher_is_better else -F.col(value).cast("double")
-    vals = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt")).withColumn("_s", s)
-    if bounds is None:
-        bounds = rank_bucket_bounds(df, [(value, higher_is_better)], buckets)[value]
-    if bounds:
-        bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("_s")))
-    else:
-        bucket = F.lit(0)
+    cuts = rank_bucket_bounds(df, [(v, hib) for v, hib, _ in specs], buckets)
+    entries = [
+        F.struct(F.lit(name).alias("m"), (F.col(v).cast("double") if hib else -F.col(v).cast("double")).alias("s"))
+        for v, hib, name in specs
+    ]
+    long = df.select(key, F.explode(F.array(*entries)).alias("_x")).select(key, F.col("_x.m").alias("m"), F.col("_x.s").alias("s"))
+    vals = long.groupBy("m", "s").agg(F.count(F.lit(1)).alias("_cnt"))
+    bucket = F.lit(0)
+    for v, _, name in specs:
+        b = cuts[v]
+        if b:
+            bucket = F.when(F.col("m") == name, F.size(F.filter(F.array(*[F.lit(x) for x in b]), lambda x: x < F.col("s")))).otherwise(bucket)
     vals = vals.withColumn("_bucket", bucket)
-    totals = vals.groupBy("_bucket").agg(F.sum("_cnt").alias("_bt"))
+    totals = vals.groupBy("m", "_bucket").agg(F.sum("_cnt").alias("_bt"))
     offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_off"),
+        "m", "_bucket",
+        F.coalesce(F.sum("_bt").over(Window.partitionBy("m").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
     before = F.coalesce(
-        F.sum("_cnt").over(Window.partitionBy("_bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
+        F.sum("_cnt").over(Window.partitionBy("m", "_bucket").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    ranked = vals.join(F.broadcast(offsets), "_bucket").withColumn("_r", 2 * (before + F.col("_off")) + F.col("_cnt") + 1)
-    span = ranked.agg(F.min("_r").alias("_rmin"), F.max("_r").alias("_rmax"))
+    ranked = vals.join(F.broadcast(offsets), ["m", "_bucket"]).withColumn("_r", 2 * (before + F.col("_off")) + F.col("_cnt") + 1)
+    span = ranked.groupBy("m").agg(F.min("_r").alias("_rmin"), F.max("_r").alias("_rmax"))
     score = F.when(F.col("_rmax") == F.col("_rmin"), F.lit(3)).otherwise(
         F.greatest(F.lit(1), F.ceil(5 * (F.col("_r") - F.col("_rmin")) / (F.col("_rmax") - F.col("_rmin"))))
     )
-    scored = with_scalars(ranked, span).select(value, score.cast("int").alias(name))
-    return df.select(key, value).join(scored, value).select(key, name)
+    scored = ranked.join(F.broadcast(span), "m").select("m", "s", score.cast("int").alias("_score"))
+    joined = long.join(scored, ["m", "s"])
+    return joined.groupBy(key).agg(*[F.max(F.when(F.col("m") == name, F.col("_score"))).alias(name) for _, _, name in specs])
+
+
+def tie_rank_score(df: DataFrame, key: str, value: str, higher_is_better: bool, name: str,
+                   buckets: int = RANK_BUCKETS) -> DataFrame:
+    """One score column; see ``tie_rank_scores``."""
+    return tie_rank_scores(df, key, [(value, higher_is_better, name)], buckets)
 
 
 def rfm_scores(metrics: DataFrame, return_rates: DataFrame) -> DataFrame:
@@ -152,13 +163,12 @@ def rfm_scores(metrics: DataFrame, return_rates: DataFrame) -> DataFrame:
     base = metrics.select("customer_id", "recency_days", "orders", "revenue").join(
         return_rates.select("customer_id", "return_rate"), "customer_id", "left"
     ).withColumn("return_rate", F.coalesce("return_rate", F.lit(0.0)))
-    specs = [("recency_days", False), ("orders", True), ("revenue", True), ("return_rate", False)]
-    cuts = rank_bucket_bounds(base, specs)
-    r = tie_rank_score(base, "customer_id", "recency_days", False, "r_score", bounds=cuts["recency_days"])
-    f = tie_rank_score(base, "customer_id", "orders", True, "f_score", bounds=cuts["orders"])
-    m = tie_rank_score(base, "customer_id", "revenue", True, "m_score", bounds=cuts["revenue"])
-    ret = tie_rank_score(base, "customer_id", "return_rate", False, "ret_score", bounds=cuts["return_rate"])
-    j = base.select("customer_id").join(r, "customer_id").join(f, "customer_id").join(m, "customer_id").join(ret, "customer_id")
+    j = tie_rank_scores(
+        base,
+        "customer_id",
+        [("recency_days", False, "r_score"), ("orders", True, "f_score"), ("revenue", True, "m_score"),
+         ("return_rate", False, "ret_score")],
+    )
     return j.select(
         "customer_id", "r_score", "f_score", "m_score", "ret_score",
         F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")).alias(

@@ -158,6 +158,10 @@ def sales_overview_job(spark, folder, n: int = 90, as_of: str = AS_OF):
     target = fresh_dir(spark, "sales")
     for _ in range(2):  # the refresh is an upsert; running it again changes nothing
         ST.merge_sales_into_store(spark, target, shop.lines)
+    shop.lines.agg(
+        F.count(F.lit(1)).alias("lines_read"), F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
+        F.current_timestamp().cast("timestamp_ntz").alias("refreshed_at"),
+    ).write.mode("overwrite").json(fresh_dir(spark, "sales_refresh_status"))
     cs, ce, ps, pe = period_windows(as_of, n)
     stored = ST.read_sales(spark, target).where(ST.year_filter(ps, ce))
     return S.executive_kpis(stored, as_of, n)
@@ -440,8 +444,10 @@ def build_customer_mapping(spark, folder):
     shop = _shop(spark, folder)
     target = fresh_dir(spark, "identities")
     shop.ledger.write.mode("overwrite").parquet(target)
+    stored = spark.read.parquet(target)
+    stored.agg(F.count(F.lit(1)).alias("identities")).write.mode("overwrite").json(fresh_dir(spark, "identity_report"))
     cols = ["identity_id", "phones", "emails", "primary_name", "first_order", "last_order", "orders", "sources"]
-    return spark.read.parquet(target).select(*cols)
+    return stored.select(*cols)
 
 
 def assign_customer_ids(spark, folder):

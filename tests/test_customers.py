@@ -154,3 +154,15 @@ def test_association_rules_match_brute_force(spark):
             if f / n >= 0.05 and (f / n / sa) / sb >= 1.0:
                 want[(a, b)] = f
     assert got == want
+
+
+def test_stacked_scores_match_single_key_scores(spark):
+    rng = random.Random(5)
+    rows = [(str(i), float(rng.choice([1, 2, 2, 3, 9])), float(rng.randrange(50)), float(rng.random())) for i in range(300)]
+    df = spark.createDataFrame(rows, "customer_id string, a double, b double, c double")
+    specs = [("a", True, "sa"), ("b", False, "sb"), ("c", True, "sc")]
+    got = {r["customer_id"]: (r["sa"], r["sb"], r["sc"]) for r in C.tie_rank_scores(df, "customer_id", specs, buckets=4).collect()}
+    cols = {"a": [r[1] for r in rows], "b": [r[2] for r in rows], "c": [r[3] for r in rows]}
+    want = {v: _brute_scores(cols[v], hib) for v, hib, _ in specs}
+    for i, (cid, a, b, c) in enumerate(rows):
+        assert got[cid] == (want["a"][a], want["b"][b], want["c"][c])
