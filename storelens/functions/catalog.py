@@ -185,9 +185,11 @@ def category_struct(name: Column, rules: list[Rule]) -> Column:
             idx = F.when(c, F.lit(i)) if idx is None else idx.when(c, F.lit(i))
         return F.lit(1) if idx is None else idx.otherwise(F.lit(1))
 
-    entry = lambda main, sub, order: F.struct(
-        F.lit(main).alias("main_category"), F.lit(sub).alias("sub_category"), F.lit(order).cast("int").alias("sort_order")
-    )
+    def entry(main, sub, order) -> Column:
+        return F.struct(
+            F.lit(main).alias("main_category"), F.lit(sub).alias("sub_category"), F.lit(order).cast("int").alias("sort_order")
+        )
+
     others = entry(OTHERS, OTHERS, None)
     if not rules:
         return others

@@ -45,7 +45,9 @@ def sales_anomalies(orders: DataFrame, window: int = 7, z: float = 1.5) -> DataF
 def business_alerts(orders: DataFrame, lines: DataFrame, returns: DataFrame, as_of) -> DataFrame:
     """Alert rows (kind, subject, value): stale open orders, hot SKUs, courier return spikes, refund bursts."""
     now = as_datetime(as_of)
-    ts = lambda v: F.lit(v).cast("timestamp_ntz")
+    def ts(v) -> Column:
+        return F.lit(v).cast("timestamp_ntz")
+
     st = norm_status(F.col("status"))
     stale = orders.where(st.isin("pending", "on-hold") & (F.col("order_date") < ts(now - dt.timedelta(days=5)))).select(
         F.lit("stale_order").alias("kind"), F.col("order_id").alias("subject"), F.col("order_total").cast("double").alias("value")

@@ -144,7 +144,9 @@ def _feature_row(values: list[float], day: pd.Timestamp) -> list[float]:
     """Features of the next day given all earlier values, as series_features defines them."""
     n = len(values)
     dow = day.dayofweek
-    lag = lambda k: values[n - k] if n >= k else 0.0
+    def lag(k: int) -> float:
+        return values[n - k] if n >= k else 0.0
+
     if n >= 7:
         prev = np.asarray(values[n - 7:], dtype=float)
         mean7, std7 = float(prev.mean()), float(prev.std(ddof=1))

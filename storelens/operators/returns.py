@@ -101,7 +101,9 @@ def match_items_to_catalog(items: DataFrame, stock: DataFrame, rules: list[Rule]
             *ident, F.col("_k.rule").alias("rule"), F.col("_k.key").alias("key")
         )
 
-    kv = lambda r, k: F.struct(F.lit(r).alias("rule"), k.alias("key"))
+    def kv(rule: int, key: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), key.alias("key"))
+
     item_keys = keyed(it, F.array(kv(1, F.col("_isku")), kv(2, F.col("_isku")), kv(3, F.col("_imaster"))), ["_ik"])
     stock_keys = keyed(
         st,
@@ -298,7 +300,9 @@ def reorders_after_return(returns: DataFrame, orders: DataFrame) -> DataFrame:
     per calendar day however many orders a customer (or a shared guest key) has.
     """
     o = orders.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
-    day_no = lambda c: F.datediff(F.to_date(c), F.lit("1970-01-01"))
+    def day_no(c) -> Column:
+        return F.datediff(F.to_date(c), F.lit("1970-01-01"))
+
     od = o.groupBy("customer_key", day_no("order_date").alias("d")).agg(
         F.min(F.struct("order_date", "order_id")).alias("first")
     )

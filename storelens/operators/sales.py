@@ -583,7 +583,7 @@ def approx_product_reach(lines: DataFrame, rsd: float = 0.01, exact_below: int =
     return out.where(F.col("buyers_est") > 0)
 
 
-# Reference SQL (DuckDB dialect) over the raw ``order_docs`` table, used to test the reports above.
+# Expected-result SQL (DuckDB dialect) over the raw ``order_docs`` table, used to test the reports above.
 # ORDERS_CTE rebuilds order_rollup's input: the latest document per order, one row per order with lines.
 ORDERS_CTE = r"""
 WITH docs AS (

@@ -118,7 +118,7 @@ def new_returning_sessions(events: DataFrame, gap_minutes: float = 30.0) -> Data
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw ``events`` table, used to test the jobs above.
+# Expected-result SQL (DuckDB dialect) over the raw ``events`` table, used to test the jobs above.
 _SESSIONS_SQL = """
 WITH ev AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL),
 marked AS (

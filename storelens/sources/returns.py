@@ -255,7 +255,7 @@ def extract_return_items(returns: DataFrame, extra: list[str] | None = None) ->
     )
 
 
-# Reference SQL (DuckDB dialect) over the raw ``return_sheet`` table for ``return_issue_types``.
+# Expected-result SQL (DuckDB dialect) over the raw ``return_sheet`` table for ``return_issue_types``.
 RETURN_ISSUE_TYPES_SQL = """
 WITH base AS (
   SELECT DISTINCT coalesce(trim(delivery_issue), '') AS delivery_issue, coalesce(trim(order_id), '') AS order_id_raw,

@@ -67,7 +67,9 @@ def test_update_equals_full_rebuild(spark):
     once = I.update_identity_ledger(ledger, new_df)
     twice = I.update_identity_ledger(once, new_df)
     full = I.resolve_identity_ledger(old_df.unionByName(new_df))
-    norm = lambda df: sorted((r["identity_id"], tuple(r["nodes"]), r["orders"]) for r in df.collect())
+    def norm(df):
+        return sorted((r["identity_id"], tuple(r["nodes"]), r["orders"]) for r in df.collect())
+
     assert norm(once) == norm(full) == norm(twice)
 
 
@@ -121,6 +123,7 @@ def test_segments_first_rule_wins(spark):
 
 
 def test_link_conversations_and_summary(spark):
+    # Made-up customers, phone numbers and support threads.
     customers = spark.createDataFrame(
         [("c1", "Rahim Uddin", ["8801712345678"], "VIP", 3, Decimal(100), "Polo"),
          ("c2", "Karim", ["01811111111"], "Regular", 1, Decimal(5), None)],

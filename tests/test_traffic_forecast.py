@@ -10,7 +10,9 @@ EV = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, valu
 
 def test_sessions_and_funnel(spark):
     t0 = dt.datetime(2024, 1, 1, 10)
-    m = lambda k: t0 + dt.timedelta(minutes=k)
+    def m(k):
+        return t0 + dt.timedelta(minutes=k)
+
     rows = [
         (1, m(0), 1, "view", 0.0, '{"k": 5}'), (2, m(5), 1, "click", 0.0, '{"k": 9}'), (3, m(6), 1, "purchase", 1.0, None),
         (4, m(100), 1, "view", 0.0, '{"k": 7}'),
