@@ -643,6 +643,16 @@ SELECT metric, cur AS current, prev AS previous, cur - prev AS difference,
 FROM metrics
 """
 
+# order_rollup: one row per order with lines; header fields are the document's non-empty values.
+ORDER_ROLLUP_SQL = ORDERS_CTE + r"""
+SELECT CAST(o.id AS VARCHAR) AS order_id, o.order_date, o.total AS order_total, CAST(o.units AS BIGINT) AS units,
+       CAST(len(l.line_items) AS BIGINT) AS line_count, nullif(o.status, '') AS status, o.customer_key,
+       nullif(concat_ws(' ', nullif(trim(l.billing.first_name), ''), nullif(trim(l.billing.last_name), '')), '') AS customer_name,
+       nullif(trim(l.billing.phone), '') AS phone, nullif(trim(l.billing.email), '') AS email,
+       nullif(trim(l.billing.city), '') AS city, nullif(trim(l.billing.state), '') AS state
+FROM orders o JOIN latest l ON l.id = o.id
+"""
+
 # refund_rate: all statuses, orders with a date, per Monday week and overall (week null).
 REFUND_RATE_SQL = ORDERS_CTE + r"""
 SELECT CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS orders,

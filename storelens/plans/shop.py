@@ -20,7 +20,7 @@ from storelens.operators import identity as I
 from storelens.operators.common import scoped
 from storelens.session import checkpoint_root
 from storelens.sources.customers import ingest_customers
-from storelens.sources.orders import ingest_order_lines, latest_order_docs, order_rows_from_docs, read_order_docs
+from storelens.sources.orders import latest_order_docs, order_lines_from_docs, order_rows_from_docs, read_order_docs
 from storelens.sources.products import ingest_products, ingest_stock, read_product_docs
 from storelens.sources.returns import classify_returns_split, extract_return_items, partial_amount_expr
 from storelens.sources.sheets import conform_sheet_sales, read_sheet_text
@@ -54,10 +54,15 @@ class Shop:
     def order_docs(self) -> DataFrame:
         return read_order_docs(self.spark, self.path("order_docs"))
 
+    @cached_property
+    def latest_docs(self) -> DataFrame:
+        """The latest version of every order document (one shuffle on the order id, shared by lines and orders)."""
+        return latest_order_docs(self.order_docs)
+
     @cached_property
     def lines(self) -> DataFrame:
         """Canonical order lines of the latest version of every order (all statuses)."""
-        return ingest_order_lines(self.order_docs)
+        return order_lines_from_docs(self.latest_docs)
 
     @cached_property
     def active_lines(self) -> DataFrame:
@@ -73,7 +78,7 @@ class Shop:
     @cached_property
     def orders(self) -> DataFrame:
         """One row per order (all statuses) with customer id and shipped date, straight from the latest documents."""
-        return order_rows_from_docs(latest_order_docs(self.order_docs))
+        return order_rows_from_docs(self.latest_docs)
 
     @cached_property
     def active_orders(self) -> DataFrame:

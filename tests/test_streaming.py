@@ -51,3 +51,43 @@ def test_velocity_alerts_equal_batch(spark, sf_small):
     got = jobs.stream_velocity_alerts(spark, sf_small, _work())
     want = jobs._flag_windows(jobs._window_units(Shop(spark, sf_small).lines))
     assert _rows(got, want.columns) == _rows(want)
+
+
+def _land_in_batches(spark, sf_small, parts=3):
+    """Copy the order documents into several landed files, in modification order (made-up landing for the test)."""
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="landed-")
+    table = pq.read_table(os.path.join(sf_small, "order_docs.parquet"))
+    order = sorted(range(table.num_rows), key=lambda i: str(table.column("date_modified")[i].as_py() or ""))
+    size = (len(order) + parts - 1) // parts
+    for k in range(parts):
+        idx = order[k * size:(k + 1) * size]
+        pq.write_table(table.take(idx), os.path.join(folder, f"order_docs_{k}.parquet"))
+        os.utime(os.path.join(folder, f"order_docs_{k}.parquet"), (1_700_000_000 + k, 1_700_000_000 + k))
+    return folder
+
+
+def test_multi_batch_upsert_and_cycles_equal_batch(spark, sf_small):
+    landed = _land_in_batches(spark, sf_small)
+    lines = Shop(spark, sf_small).lines
+    got = jobs.stream_sales_upsert(spark, landed, _work())
+    assert _rows(got) == _rows(lines.select(*jobs.LINE_COLUMNS))
+    cycles = jobs.stream_cycle_kpis(spark, landed, _work())
+    want = S.business_cycle_metrics(lines)
+    assert _rows(cycles, want.columns) == _rows(want)
+
+
+def test_multi_batch_windows_and_ledger_equal_batch(spark, sf_small):
+    landed = _land_in_batches(spark, sf_small)
+    lines = Shop(spark, sf_small).lines
+    alerts = jobs.stream_velocity_alerts(spark, landed, _work())
+    want = jobs._flag_windows(jobs._window_units(lines))
+    assert _rows(alerts, want.columns) == _rows(want)
+    ledger = jobs.stream_customer_ledger(spark, landed, _work())
+    dated = lines.where(F.col("order_date").isNotNull())
+    want = dated.groupBy("customer_key").agg(
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
+        F.countDistinct("order_id").alias("orders"),
+    )
+    assert _rows(ledger, want.columns) == _rows(want)
