@@ -1,5 +1,6 @@
 """Each streaming twin, run over the landed tables, ends equal to its batch job."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -91,3 +92,37 @@ def test_multi_batch_windows_and_ledger_equal_batch(spark, sf_small):
         F.countDistinct("order_id").alias("orders"),
     )
     assert _rows(ledger, want.columns) == _rows(want)
+
+
+def test_returns_stream_drops_late_rows(spark, sf_small):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from storelens.sources.returns import classify_returns, typed_returns
+
+    raw = spark.read.parquet(os.path.join(sf_small, "return_sheet.parquet"))
+    typed = typed_returns(raw).select("_sheet_pos.r", "date").toPandas().set_index("r")["date"]
+    table = pq.read_table(os.path.join(sf_small, "return_sheet.parquet"))
+    dates = [typed.get(i) for i in range(table.num_rows)]
+    known = sorted(d for d in dates if d is not None and d == d)
+    cut = known[len(known) // 2]
+    first = [i for i, d in enumerate(dates) if d is None or d != d or d <= cut]
+    second = [i for i, d in enumerate(dates) if d is not None and d == d and d > cut]
+    old = [i for i in first if dates[i] is not None and dates[i] == dates[i] and dates[i] < cut - dt.timedelta(days=30)][:5]
+    # Made-up edits: old rows landing again later with another courier.
+    late = table.take(old)
+    late = late.set_column(late.schema.get_field_index("courier"), "courier", pa.array(["Late Courier"] * len(old)))
+    landed, expected = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="expected-")
+    pq.write_table(table.take(first), os.path.join(landed, "return_sheet_0.parquet"))
+    pq.write_table(pa.concat_tables([table.take(second), late]), os.path.join(landed, "return_sheet_1.parquet"))
+    os.utime(os.path.join(landed, "return_sheet_0.parquet"), (1_700_000_000, 1_700_000_000))
+    os.utime(os.path.join(landed, "return_sheet_1.parquet"), (1_700_000_001, 1_700_000_001))
+    pq.write_table(table.take(first), os.path.join(expected, "return_sheet_0.parquet"))
+    pq.write_table(table.take(second), os.path.join(expected, "return_sheet_1.parquet"))
+    got = jobs.stream_returns(spark, landed, _work())
+    want = classify_returns(spark.read.parquet(expected)).select(*jobs.RETURN_COLUMNS)
+    assert len(old) > 0
+    assert _rows(got) == _rows(want)
+    # Without the lateness cutoff the edited copies would win: the check above is sensitive to them.
+    everything = classify_returns(spark.read.parquet(landed)).select(*jobs.RETURN_COLUMNS)
+    assert _rows(everything) != _rows(want)
