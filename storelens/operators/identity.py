@@ -160,17 +160,37 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = M
     return mapped.unionByName(roots)
 
 
-def _aggregate_components(records: DataFrame, node_root: DataFrame) -> DataFrame:
+def _aggregate_components(records: DataFrame, node_root: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(identities, identity orders) from records and the node -> root map.
+
+    Set-valued fields are exploded into (root, kind, value) rows and
+    de-duplicated before they are gathered, so Spark combines them map-side and
+    an identity's order ids never travel as one array: they stay a long
+    (identity_id, order_id) table, and ``orders`` is its count.
+    """
     keyed = records.select("*", F.col("nodes")[0].alias("node")).join(node_root, "node").drop("node")
-    agg = keyed.groupBy("root").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("nodes"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
-        F.min("first_order").alias("first_order"),
-        F.max("last_order").alias("last_order"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("order_ids")))).alias("order_ids"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sources")))).alias("sources"),
-    )
-    return agg.select(
+    tagged = keyed.select(
+        "root",
+        F.explode(
+            F.concat(
+                F.transform("nodes", lambda v: F.struct(F.lit("n").alias("k"), v.alias("v"))),
+                F.transform("names", lambda v: F.struct(F.lit("m").alias("k"), v.alias("v"))),
+                F.transform("sources", lambda v: F.struct(F.lit("s").alias("k"), v.alias("v"))),
+                F.transform("order_ids", lambda v: F.struct(F.lit("o").alias("k"), v.alias("v"))),
+            )
+        ).alias("x"),
+    ).select("root", F.col("x.k").alias("k"), F.col("x.v").alias("v")).distinct()
+
+    def gathered(kind: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("k") == kind, F.col("v"))))
+
+    sets = tagged.groupBy("root").agg(
+        gathered("n").alias("nodes"), gathered("m").alias("names"), gathered("s").alias("sources"),
+        F.count(F.when(F.col("k") == "o", F.lit(1))).alias("orders"),
+    )
+    times = keyed.groupBy("root").agg(F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"))
+    agg = sets.join(times, "root")
+    identities = agg.select(
         short_md5(F.col("root")).alias("identity_id"),
         F.transform(F.filter("nodes", lambda n: n.startswith("p:")), lambda n: F.substring(n, 3, 1 << 20)).alias("phones"),
         F.transform(F.filter("nodes", lambda n: n.startswith("e:")), lambda n: F.substring(n, 3, 1 << 20)).alias("emails"),
@@ -178,15 +198,16 @@ def _aggregate_components(records: DataFrame, node_root: DataFrame) -> DataFrame
         at("names", 1).alias("primary_name"),
         "first_order",
         "last_order",
-        F.size("order_ids").cast("bigint").alias("orders"),
+        F.col("orders").cast("bigint").alias("orders"),
         "sources",
         "nodes",
-        "order_ids",
     )
+    orders = tagged.where(F.col("k") == "o").select(short_md5(F.col("root")).alias("identity_id"), F.col("v").alias("order_id"))
+    return identities, orders
 
 
-def resolve_identity_ledger(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Identities with their internal ``nodes`` and ``order_ids`` columns (the stored ledger form).
+def resolve_identity_tables(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Identities (with their internal ``nodes`` column, the stored ledger form) and (identity_id, order_id) pairs.
 
     The records are checkpointed once to the shared folder: the edge list, the
     node list and the final aggregation all read them, and a checkpoint both
@@ -198,24 +219,45 @@ def resolve_identity_ledger(records: DataFrame, max_rounds: int = MAX_ROUNDS) ->
     return _aggregate_components(records, connected_components(edges, nodes, max_rounds))
 
 
+def resolve_identity_ledger(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    return resolve_identity_tables(records, max_rounds)[0]
+
+
 def resolve_identities(records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     return resolve_identity_ledger(records, max_rounds).select(*IDENTITY_COLUMNS)
 
 
-def ledger_as_records(ledger: DataFrame) -> DataFrame:
-    """A stored identity as one record linking all its nodes."""
-    return ledger.select("nodes", "names", "first_order", "last_order", "order_ids", "sources")
+def ledger_as_records(ledger: DataFrame, identity_orders: DataFrame) -> DataFrame:
+    """Stored identities as records: one linking all of an identity's nodes, one per order it holds."""
+    whole = ledger.select(
+        "nodes", "names", "first_order", "last_order", F.array().cast("array<string>").alias("order_ids"), "sources"
+    )
+    anchor = ledger.select("identity_id", F.array(at("nodes", 1)).alias("nodes"))
+    per_order = identity_orders.join(anchor, "identity_id").select(
+        "nodes",
+        F.array().cast("array<string>").alias("names"),
+        F.lit(None).cast("timestamp_ntz").alias("first_order"),
+        F.lit(None).cast("timestamp_ntz").alias("last_order"),
+        F.array("order_id").alias("order_ids"),
+        F.array().cast("array<string>").alias("sources"),
+    )
+    return whole.unionByName(per_order)
 
 
-def update_identity_ledger(ledger: DataFrame, new_records: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Fold new records into a ledger: touched identities are recomputed with them, the rest kept."""
+def update_identity_tables(ledger: DataFrame, identity_orders: DataFrame, new_records: DataFrame,
+                           max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
+    """Fold new records into a stored ledger: touched identities are recomputed with them, the rest kept."""
     new_nodes = new_records.select(F.explode("nodes").alias("node")).distinct()
     exploded = ledger.select("identity_id", F.explode("nodes").alias("node"))
     touched_ids = exploded.join(new_nodes, "node", "left_semi").select("identity_id").distinct()
     touched = ledger.join(touched_ids, "identity_id", "left_semi")
+    touched_orders = identity_orders.join(touched_ids, "identity_id", "left_semi")
     untouched = ledger.join(touched_ids, "identity_id", "left_anti")
-    merged = resolve_identity_ledger(ledger_as_records(touched).unionByName(new_records), max_rounds)
-    return untouched.unionByName(merged.select(*ledger.columns))
+    untouched_orders = identity_orders.join(touched_ids, "identity_id", "left_anti")
+    merged, merged_orders = resolve_identity_tables(
+        ledger_as_records(touched, touched_orders).unionByName(new_records), max_rounds
+    )
+    return untouched.unionByName(merged.select(*ledger.columns)), untouched_orders.unionByName(merged_orders)
 
 
 def node_identities(ledger: DataFrame) -> DataFrame:

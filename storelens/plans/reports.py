@@ -455,18 +455,21 @@ def assign_customer_ids(spark, folder):
 
 
 def update_identities(spark, folder):
-    """Build the ledger from records before 2026, store it, then fold in the later shop orders."""
+    """Build the ledger from records before 2026, store it, then fold in the later shop orders and store it again."""
     shop = _shop(spark, folder)
     cut = F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz")
     old = shop.contacts.where(F.col("order_date") < cut)
     new = shop.contacts.where(~(F.col("order_date") < cut) | F.col("order_date").isNull())
-    ledger = I.resolve_identity_ledger(shop.identity_records(old))
-    stored = fresh_dir(spark, "identities")
-    ledger.write.mode("overwrite").parquet(stored)
-    updated = I.update_identity_ledger(spark.read.parquet(stored), I.shop_records(new))
-    out = fresh_dir(spark, "identities")
-    updated.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*I.IDENTITY_COLUMNS)
+
+    def store(ledger: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        root = fresh_dir(spark, "identities")
+        ledger.write.mode("overwrite").parquet(f"{root}/identities")
+        orders.write.mode("overwrite").parquet(f"{root}/identity_orders")
+        return spark.read.parquet(f"{root}/identities"), spark.read.parquet(f"{root}/identity_orders")
+
+    ledger, orders = store(*I.resolve_identity_tables(shop.identity_records(old)))
+    updated, _ = store(*I.update_identity_tables(ledger, orders, I.shop_records(new)))
+    return updated.select(*I.IDENTITY_COLUMNS)
 
 
 def customer_base_growth(spark, folder):

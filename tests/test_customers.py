@@ -63,12 +63,15 @@ def test_update_equals_full_rebuild(spark):
     ]
     old_df = spark.createDataFrame(rows, REC_SCHEMA)
     new_df = spark.createDataFrame(new, REC_SCHEMA)
-    ledger = I.resolve_identity_ledger(old_df)
-    once = I.update_identity_ledger(ledger, new_df)
-    twice = I.update_identity_ledger(once, new_df)
-    full = I.resolve_identity_ledger(old_df.unionByName(new_df))
-    def norm(df):
-        return sorted((r["identity_id"], tuple(r["nodes"]), r["orders"]) for r in df.collect())
+    ledger, orders = I.resolve_identity_tables(old_df)
+    once = I.update_identity_tables(ledger, orders, new_df)
+    twice = I.update_identity_tables(*once, new_df)
+    full = I.resolve_identity_tables(old_df.unionByName(new_df))
+
+    def norm(tables):
+        ids, pairs = tables
+        return (sorted((r["identity_id"], tuple(r["nodes"]), r["orders"], tuple(r["names"])) for r in ids.collect()),
+                sorted(map(tuple, pairs.collect())))
 
     assert norm(once) == norm(full) == norm(twice)
 
