@@ -212,6 +212,7 @@ def customer_segments(metrics: DataFrame, rfm: DataFrame | None, use_rfm: bool =
 
 def customer_risk(metrics: DataFrame, segments: DataFrame) -> DataFrame:
     """Churn risk score and band, the expected purchase window and a follow-up action."""
+    # The exact median keeps a count per distinct recency value: whole days, so bounded by the calendar.
     stats = metrics.agg(
         F.percentile(F.col("recency_days").cast("double"), 0.5).alias("_median_recency"),
         F.max("orders").alias("_max_orders"),
