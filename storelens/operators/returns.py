@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.arrays import at
 from storelens.functions.catalog import Rule, add_categories, add_master, add_variants
-from storelens.functions.parsing import MONEY
+from storelens.functions.parsing import MONEY, parse_month_first_ntz
 from storelens.operators.common import money_sum, period_label, scoped, with_scalars
 from storelens.sources.returns import RETURN_TYPES
 
@@ -539,3 +539,35 @@ def category_top_n(lines: DataFrame, returns: DataFrame, as_of, n_days: int = 30
         "returned_units",
         (F.col("returned_units") >= 0.1 * F.col("units")).alias("returns_flag"),
     )
+
+
+def courier_scorecard(typed: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Per courier: classified issues by type, distinct orders, and the shares marked on time and received.
+
+    ``typed`` are classified returns with ``courier``; ``sheet`` the raw sheet rows, whose ``on_time`` and
+    ``received_date`` columns are free text ('yes'/'no', a date or blank), read per (order_id_raw, date).
+    """
+    flags = sheet.select(
+        F.trim("order_id").alias("order_id_raw"),
+        parse_month_first_ntz(F.col("entry_date")).alias("date"),
+        F.lower(F.trim("on_time")).isin("yes", "y", "true", "1").alias("_on_time"),
+        (F.coalesce(F.trim("received_date"), F.lit("")) != "").alias("_received"),
+    )
+    keyed = flags.groupBy("order_id_raw", "date").agg(F.max("_on_time").alias("on_time"), F.max("_received").alias("received"))
+    j = typed.join(keyed, ["order_id_raw", "date"], "left")
+    t = F.col("issue_type")
+    agg = j.groupBy(F.coalesce(F.col("courier"), F.lit("")).alias("courier")).agg(
+        F.count(F.lit(1)).alias("issues"),
+        F.countDistinct("order_id").alias("orders"),
+        F.count_if(t.isin("Paid Return", "Non Paid Return")).alias("returns"),
+        F.count_if(t == "Partial").alias("partials"),
+        F.count_if(t == "Exchange").alias("exchanges"),
+        F.count_if(F.coalesce(F.col("on_time"), F.lit(False))).alias("_on"),
+        F.count_if(F.coalesce(F.col("received"), F.lit(False))).alias("_rec"),
+    )
+    return agg.select(
+        "courier", F.col("issues").cast("bigint"), F.col("orders").cast("bigint"), F.col("returns").cast("bigint"),
+        F.col("partials").cast("bigint"), F.col("exchanges").cast("bigint"),
+        (100.0 * F.col("_on") / F.col("issues")).alias("on_time_pct"),
+        (100.0 * F.col("_rec") / F.col("issues")).alias("received_pct"),
+    )

@@ -719,3 +719,26 @@ def filter_variants(df: DataFrame, categories: list[str] | None = None, products
     if tiers:
         out = out.where(F.col("tier").isin(*tiers))
     return out
+
+
+def coupon_performance(headers: DataFrame, scope: str = "active") -> DataFrame:
+    """Orders, revenue and discount per coupon code (trimmed, upper case), and each code's share of coupon orders.
+
+    ``headers`` are order rows with ``coupon_codes``, ``total``, ``discount_total`` and ``status``; an order
+    using one code twice counts once for it.
+    """
+    rows = scoped(headers, scope).select(
+        "order_id", "total", "discount_total",
+        F.explode(F.array_distinct(F.transform("coupon_codes", lambda c: F.upper(F.trim(c))))).alias("code"),
+    ).where(F.col("code") != "")
+    per = rows.groupBy("code").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money_sum(F.col("total")).alias("revenue"),
+        money_sum(F.col("discount_total")).alias("discount"),
+    )
+    all_orders = rows.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_n"))
+    return with_scalars(per, all_orders).select(
+        "code", F.col("orders").cast("bigint").alias("orders"), "revenue", "discount",
+        (F.col("revenue").cast("double") / F.col("orders")).alias("aov"),
+        (100.0 * F.col("orders") / F.col("_n")).alias("share_pct"),
+    )

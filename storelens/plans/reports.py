@@ -782,3 +782,14 @@ def stream_customer_ledger(spark, folder):
     from storelens.streaming import jobs
 
     return jobs.stream_customer_ledger(spark, folder, fresh_dir(spark, "stream_ledger"))
+
+
+# ---- further reports --------------------------------------------------------------------------------
+
+def coupon_performance(spark, folder):
+    return S.coupon_performance(ingest_order_headers(_shop(spark, folder).order_docs))
+
+
+def courier_scorecard(spark, folder):
+    shop = _shop(spark, folder)
+    return R.courier_scorecard(shop.returns, shop.table("return_sheet"))

@@ -162,3 +162,19 @@ def test_amount_prefix_with_tk_and_equals(spark):
     )
     got = sorted((r["order_id_raw"], r["item_name"], r["sku"]) for r in RS.extract_return_items(df).collect())
     assert got == [("1", "Slim Fit T-Shirt XL", None), ("2", "Classic Boxer (Olive)", "10013-10-3")]
+
+
+def test_courier_scorecard_counts(spark):
+    d = dt.datetime(2024, 1, 2)
+    typed = spark.createDataFrame(
+        [("1", "1", d, "Paid Return", "Swift"), ("2", "2", d, "Partial", "Swift"), ("3", "3", d, "Exchange", "Hop")],
+        "order_id_raw string, order_id string, date timestamp_ntz, issue_type string, courier string",
+    )
+    sheet = spark.createDataFrame(
+        [("01/02/2024", "1", "Yes", "01/05/2024"), ("01/02/2024", "2", "no", ""), ("01/02/2024", "3", None, None)],
+        "entry_date string, order_id string, on_time string, received_date string",
+    )
+    got = {r["courier"]: r for r in R.courier_scorecard(typed, sheet).collect()}
+    assert (got["Swift"]["issues"], got["Swift"]["returns"], got["Swift"]["partials"]) == (2, 1, 1)
+    assert got["Swift"]["on_time_pct"] == 50.0 and got["Swift"]["received_pct"] == 50.0
+    assert got["Hop"]["exchanges"] == 1 and got["Hop"]["on_time_pct"] == 0.0

@@ -125,3 +125,16 @@ def test_filter_sales_prefix_status_and_scope(spark):
     assert S.filter_sales(df, ["Polo"], ["completed"]).count() == 1
     assert S.filter_sales(df, ["All"], [], scope="active").count() == 2
     assert S.filter_sales(df, [], [], scope="strict").count() == 1
+
+
+def test_coupon_performance_normalises_codes(spark):
+    headers = spark.createDataFrame(
+        [("1", "completed", Decimal("100"), Decimal("10"), [" eid20", "EID20 "]),
+         ("2", "completed", Decimal("300"), Decimal("0"), ["EID20", "new"]),
+         ("3", "cancelled", Decimal("999"), Decimal("0"), ["EID20"]),
+         ("4", "completed", Decimal("50"), Decimal("0"), [])],
+        "order_id string, status string, total decimal(18,2), discount_total decimal(18,2), coupon_codes array<string>",
+    )
+    got = {r["code"]: r for r in S.coupon_performance(headers).collect()}
+    assert got["EID20"]["orders"] == 2 and got["EID20"]["revenue"] == Decimal("400.00") and got["EID20"]["share_pct"] == 100.0
+    assert got["NEW"]["orders"] == 1 and got["NEW"]["share_pct"] == 50.0
