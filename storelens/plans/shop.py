@@ -95,9 +95,8 @@ class Shop:
 
     @cached_property
     def stock(self) -> DataFrame:
-        """Stock rows with master product and categories of their names."""
-        st = ingest_stock(self.product_docs)
-        return add_master(self.with_categories(st, "name"), "name")
+        """Stock rows with master product and categories of their names (a catalogue-sized table, checkpointed once)."""
+        return self.materialise("stock", lambda: add_master(self.with_categories(ingest_stock(self.product_docs), "name"), "name"))
 
     @cached_property
     def item_names(self) -> DataFrame:
@@ -126,9 +125,9 @@ class Shop:
 
     @cached_property
     def returns_full(self) -> DataFrame:
-        """Classified returns with delivery issue text and the stated partial amount."""
+        """Classified returns with delivery issue text and the stated partial amount (checkpointed once)."""
         kept, _ = self.returns_and_rejects
-        return kept.withColumn("partial_amount", partial_amount_expr(F.col("details")))
+        return self.materialise("returns_full", lambda: kept.withColumn("partial_amount", partial_amount_expr(F.col("details"))))
 
     @cached_property
     def returns(self) -> DataFrame:
