@@ -77,8 +77,12 @@ class Shop:
 
     @cached_property
     def orders(self) -> DataFrame:
-        """One row per order (all statuses) with customer id and shipped date, straight from the latest documents."""
-        return order_rows_from_docs(self.latest_docs)
+        """One row per order (all statuses) with customer id and shipped date, straight from the latest documents.
+
+        Narrow and reused by the customer, geography, alert and reorder reports, so it is checkpointed once
+        rather than re-deriving the latest documents (a shuffle of the largest feed) for each use.
+        """
+        return self.materialise("orders", lambda: order_rows_from_docs(self.latest_docs))
 
     @cached_property
     def active_orders(self) -> DataFrame:
