@@ -128,11 +128,6 @@ def variant_struct(name: Column) -> Column:
     return let(segs, with_segments)
 
 
-def variant_columns(name: Column) -> tuple[Column, Column]:
-    v = variant_struct(name)
-    return v["size"], v["colour"]
-
-
 _TAIL = r"^(.*)-\s*([^-]*?)\s*$"
 
 
@@ -197,11 +192,6 @@ def category_struct(name: Column, rules: list[Rule]) -> Column:
     return let(F.coalesce(normalise_for_rules(name), F.lit("")), lambda t: F.element_at(table, pick(t)))
 
 
-def category_columns(name: Column, rules: list[Rule]) -> tuple[Column, Column, Column]:
-    c = category_struct(name, rules)
-    return c["main_category"], c["sub_category"], c["sort_order"]
-
-
 def add_categories(df: DataFrame, name: str, rules: list[Rule], main: str = "main_category",
                    sub: str | None = "sub_category", order: str | None = None) -> DataFrame:
     """Add main category (and optionally subcategory and display order) of a name column."""

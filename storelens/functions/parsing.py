@@ -72,17 +72,6 @@ def number_or_zero(c: Column) -> Column:
     return F.coalesce(v, F.lit(0.0))
 
 
-def whole_or_zero(c: Column) -> Column:
-    """Whole-number text to bigint; anything else is 0."""
-    t = F.trim(c.cast("string"))
-    v = F.when(t.rlike(r"^[+-]?\d+$"), t.try_cast("bigint"))
-    return F.coalesce(v, F.lit(0).cast("bigint"))
-
-
-def as_money(c: Column) -> Column:
-    return c.cast(MONEY)
-
-
 def week_start(d: Column) -> Column:
     """Monday on or before the date."""
     d = F.to_date(d)
