@@ -28,3 +28,22 @@ def ingest_customers(docs: DataFrame) -> DataFrame:
         ),
         parse_iso_ntz(F.col("date_created")).alias("created_at"),
     )
+
+
+# Expected-result SQL (DuckDB dialect) over the raw ``customer_docs`` table for ``ingest_customers``.
+INGEST_CUSTOMERS_SQL = r"""
+SELECT id AS customer_id,
+  nullif(trim(lower(email)), '') AS email,
+  nullif(concat_ws(' ', nullif(trim(first_name), ''), nullif(trim(last_name), '')), '') AS full_name,
+  nullif(trim(billing.phone), '') AS phone,
+  nullif(concat_ws(', ', nullif(trim(billing.address_1), ''), nullif(trim(billing.address_2), ''),
+                   nullif(trim(billing.city), ''), nullif(trim(billing.state), ''), nullif(trim(billing.postcode), '')), '')
+    AS billing_address,
+  CASE WHEN shipping IS NULL THEN NULL
+       ELSE nullif(concat_ws(', ', nullif(trim(shipping.address_1), ''), nullif(trim(shipping.city), ''),
+                             nullif(trim(shipping.state), ''), nullif(trim(shipping.postcode), '')), '') END
+    AS shipping_address,
+  try_strptime(regexp_replace(trim(date_created), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+               ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS created_at
+FROM customer_docs
+"""
