@@ -70,3 +70,30 @@ def test_session_numbers_do_not_depend_on_bucket_size(spark, sf_small):
     fine = sorted(map(tuple, T.sessionize(ev, 30, bucket_minutes=7).select(*key).collect()))
     coarse = sorted(map(tuple, T.sessionize(ev, 30, bucket_minutes=60 * 24 * 365).select(*key).collect()))
     assert fine == coarse
+
+
+def _seasonal_series(n=84, seed=1):
+    rng = np.random.default_rng(seed)
+    t = np.arange(n)
+    weekly = np.array([0, 1, 2, 1, 0, 6, 7])[t % 7]
+    return 20.0 + 0.05 * t + weekly + rng.normal(0, 0.3, n)
+
+
+def test_holt_winters_and_sarima_hold_out_accuracy():
+    y = _seasonal_series()
+    train, test = y[:-7], y[-7:]
+    naive_mae = np.abs(train[-1] - test).mean()
+    for f in (FC.holt_winters_forecast(train, 7), FC.sarima_forecast(train, 7)):
+        mae = np.abs(f - test).mean()
+        assert mae < 1.0 and mae < naive_mae
+
+
+def test_forecast_best_prefers_a_seasonal_model(spark):
+    import pandas as pd
+
+    y = _seasonal_series()
+    days = pd.date_range("2025-01-01", periods=len(y), freq="D")
+    df = spark.createDataFrame([("p", d.date(), float(v)) for d, v in zip(days, y)], "master_name string, day date, value double")
+    row = FC.forecast_best(df).first()
+    assert row["winner"] in ("holt_winters", "sarima", "ridge")
+    assert row["winner_mae"] <= dict(zip(row["models"], row["maes"]))["naive"]
