@@ -135,11 +135,11 @@ def stream_returns(spark: SparkSession, folder: str, work: str, lateness_days: i
     ckpt = os.path.join(work, "_checkpoint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if VT.is_committed(spark, store, batch_id):
+        if VT.batch_committed(spark, store, batch_id):
             return
         typed = typed_returns(batch).cache()
         ok = typed.where(F.col("reject_reason").isNull())
-        current = VT.latest(spark, store)
+        current = VT.read_years(spark, store, before=batch_id)
         if current is not None:
             hwm = current.agg(F.max("date")).first()[0]
             if hwm is not None:
@@ -150,9 +150,18 @@ def stream_returns(spark: SparkSession, folder: str, work: str, lateness_days: i
                 ok = ok.where(~(F.col("date") < F.lit(cutoff).cast("timestamp_ntz")))
         typed.where(F.col("reject_reason").isNotNull()).drop("_sheet_pos").write.mode("overwrite").parquet(
             os.path.join(rejects, f"batch={batch_id}"))
-        fresh = latest_per_return(ok, RETURN_COLUMNS)
-        merged = fresh if current is None else current.join(fresh.select("order_id_raw", "date"), ["order_id_raw", "date"], "left_anti").unionByName(fresh)
-        VT.publish(spark, merged, store, batch_id)
+        fresh = latest_per_return(ok, RETURN_COLUMNS).withColumn("year", F.year("date")).cache()
+        # A return's key holds its date, so its year never changes: only the years of fresh rows get new versions.
+        years = sorted(str(r[0]) for r in fresh.select("year").distinct().collect())
+        rows = {}
+        for y in years:
+            mine = fresh.where(F.col("year") == int(y))
+            if current is not None:
+                kept = current.where(F.col("year") == int(y)).join(mine.select("order_id_raw", "date"), ["order_id_raw", "date"], "left_anti")
+                mine = kept.unionByName(mine.select(*kept.columns))
+            rows[y] = mine
+        VT.publish_years(spark, rows, store, batch_id)
+        fresh.unpersist()
         typed.unpersist()
 
     stream = return_sheet_stream(spark, folder).select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
@@ -160,7 +169,7 @@ def stream_returns(spark: SparkSession, folder: str, work: str, lateness_days: i
     for _ in range(2):
         q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
         run_available(q)
-    return VT.latest(spark, store).select(*RETURN_COLUMNS)
+    return VT.read_years(spark, store).select(*RETURN_COLUMNS)
 
 
 # ---- business cycles ----------------------------------------------------------------------------------
