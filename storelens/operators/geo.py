@@ -89,3 +89,30 @@ def district_sales(orders: DataFrame, regions: DataFrame, districts: DataFrame)
         "district_code", "district", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("revenue", F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)").alias("revenue"),
     )
+
+
+# Expected-result SQL (DuckDB dialect) over the raw ``order_docs`` and ``districts`` tables for ``district_sales``:
+# active orders of the latest documents, district code read from the state text, every district zero-filled.
+DISTRICT_SALES_SQL = r"""
+WITH docs AS (
+  SELECT *, try_strptime(regexp_replace(trim(date_modified), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+             ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS modified_at
+  FROM order_docs
+),
+latest AS (SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, date_modified DESC) = 1),
+o AS (
+  SELECT CASE WHEN regexp_full_match(trim(total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(total) AS DECIMAL(18,2)) ELSE 0 END AS total,
+         upper(trim(coalesce(billing.state, ''))) AS st
+  FROM latest
+  WHERE len(line_items) > 0 AND coalesce(lower(trim(status)), '') NOT IN ('cancelled', 'failed', 'trash')
+),
+coded AS (
+  SELECT total, CASE WHEN regexp_full_match(st, '(BD-)?\d+') AND CAST(regexp_extract(st, '(\d+)$', 1) AS INTEGER) BETWEEN 1 AND 64
+                     THEN CAST(regexp_extract(st, '(\d+)$', 1) AS INTEGER) END AS code
+  FROM o
+)
+SELECT d.code AS district_code, d.name AS district, count(c.code) AS orders, coalesce(sum(c.total), 0) AS revenue
+FROM districts d LEFT JOIN coded c ON c.code = d.code GROUP BY d.code, d.name
+UNION ALL
+SELECT NULL, NULL, count(*), coalesce(sum(total), 0) FROM coded WHERE code IS NULL
+"""

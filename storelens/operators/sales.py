@@ -653,6 +653,21 @@ SELECT CAST(o.id AS VARCHAR) AS order_id, o.order_date, o.total AS order_total,
 FROM orders o JOIN latest l ON l.id = o.id
 """
 
+# sales_timeseries: active orders with a date, per Monday week; new customers by their first active week.
+SALES_TIMESERIES_SQL = ORDERS_CTE + r"""
+, active AS (
+  SELECT *, CAST(date_trunc('week', day) AS DATE) AS period FROM orders
+  WHERE status NOT IN ('cancelled', 'failed', 'trash') AND order_date IS NOT NULL
+),
+firsts AS (SELECT customer_key, min(period) AS period FROM active GROUP BY customer_key),
+news AS (SELECT period, count(*) AS new_customers FROM firsts GROUP BY period)
+SELECT a.period, sum(total) AS revenue, count(*) AS orders, CAST(sum(units) AS BIGINT) AS units,
+       CAST(sum(total) AS DOUBLE) / count(*) AS aov, count(DISTINCT customer_key) AS customers,
+       coalesce(any_value(n.new_customers), 0) AS new_customers
+FROM active a LEFT JOIN news n ON n.period = a.period
+GROUP BY a.period
+"""
+
 # refund_rate: all statuses, orders with a date, per Monday week and overall (week null).
 REFUND_RATE_SQL = ORDERS_CTE + r"""
 SELECT CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS orders,
