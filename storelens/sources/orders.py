@@ -266,3 +266,30 @@ __all__ = [
     "ingest_line_attributes",
     "customer_key_expr",
 ]
+
+
+# Expected-result SQL (DuckDB dialect) over the raw ``order_docs`` table for ``ingest_order_headers``.
+INGEST_ORDER_HEADERS_SQL = r"""
+WITH docs AS (
+  SELECT *,
+    try_strptime(regexp_replace(trim(date_modified), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+                 ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS modified_at,
+    try_strptime(regexp_replace(trim(date_created), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+                 ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS created_at
+  FROM order_docs
+),
+latest AS (SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, date_modified DESC) = 1)
+SELECT CAST(id AS VARCHAR) AS order_id, customer_id, lower(trim(status)) AS status, created_at AS order_date,
+  modified_at,
+  CASE WHEN regexp_full_match(trim(total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(total) AS DECIMAL(18,2)) ELSE 0 END AS total,
+  CASE WHEN regexp_full_match(trim(discount_total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(discount_total) AS DECIMAL(18,2)) ELSE 0 END
+    AS discount_total,
+  CASE WHEN regexp_full_match(trim(shipping_total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(shipping_total) AS DECIMAL(18,2)) ELSE 0 END
+    AS shipping_total,
+  CAST(len(line_items) AS INTEGER) AS line_count,
+  CAST(coalesce(list_sum(list_transform(line_items, lambda x: coalesce(x.quantity, 0))), 0) AS BIGINT) AS item_count,
+  list_sort(list_distinct(list_filter(list_transform(line_items, lambda x: x.product_id), lambda p: p IS NOT NULL))) AS product_ids,
+  list_transform(coupon_lines, lambda c: trim(c.code)) AS coupon_codes,
+  payment_method_title AS payment_method
+FROM latest
+"""
