@@ -571,3 +571,66 @@ def courier_scorecard(typed: DataFrame, sheet: DataFrame) -> DataFrame:
         (100.0 * F.col("_on") / F.col("issues")).alias("on_time_pct"),
         (100.0 * F.col("_rec") / F.col("issues")).alias("received_pct"),
     )
+
+
+
+# Expected-result SQL (DuckDB dialect) over the raw ``return_sheet`` table for ``monthly_returns``: the sheet
+# is classified again here (dates, order ids, issue types, one row per order and date) and then counted.
+MONTHLY_RETURNS_SQL = r"""
+WITH raw AS (
+  SELECT trim(entry_date) AS e, trim(order_id) AS order_id_raw, coalesce(trim(delivery_issue), '') AS delivery_issue,
+         coalesce(trim(issue_or_product_details), '') AS details, coalesce(trim(courier_reason), '') AS courier_reason
+  FROM return_sheet
+),
+dated AS (
+  SELECT *,
+    coalesce(
+      try_strptime(regexp_replace(e, '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+                   ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%Y-%m-%dT%H:%M', '%Y-%m-%d %H:%M']),
+      try_strptime(e, ['%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%b %d, %Y', '%b %d %Y'])
+    ) AS date,
+    nullif(CASE WHEN length(regexp_replace(coalesce(order_id_raw, ''), '\D', '', 'g')) > 10
+                THEN right(regexp_replace(coalesce(order_id_raw, ''), '\D', '', 'g'), 10)
+                ELSE regexp_replace(coalesce(order_id_raw, ''), '\D', '', 'g') END, '') AS order_id,
+    lower(delivery_issue) AS di,
+    lower(concat_ws(' ', lower(delivery_issue), details, courier_reason)) AS txt
+  FROM raw
+),
+typed AS (
+  SELECT *,
+    CASE
+      WHEN starts_with(di, 'paid return/reverse') THEN 'Paid Return'
+      WHEN starts_with(di, 'paid return') THEN 'Paid Return'
+      WHEN starts_with(di, 'non paid return') THEN 'Non Paid Return'
+      WHEN starts_with(di, 'partial') THEN 'Partial'
+      WHEN starts_with(di, 'exchange') THEN 'Exchange'
+      WHEN starts_with(di, 'reverse') THEN 'Paid Return'
+      WHEN starts_with(di, 'refund') THEN 'Refund'
+      WHEN starts_with(di, 'cancel') THEN 'Cancel'
+      WHEN starts_with(di, 'delivered') THEN 'Delivered'
+      WHEN starts_with(di, 'items lost') THEN 'Items Lost'
+      WHEN starts_with(di, 'delivery issue') THEN 'Delivery Issue'
+      WHEN starts_with(lower(coalesce(order_id_raw, '')), 'd-') THEN 'Exchange'
+      WHEN txt LIKE '%exchange%' OR txt LIKE '%size change%' OR txt LIKE '%product change%' OR txt LIKE '%replace%'
+        OR txt LIKE '%reverse%' OR txt LIKE '%wrong product sent%' OR txt LIKE '%wrong colour sent%'
+        OR txt LIKE '%wrong color sent%' THEN 'Exchange'
+      WHEN txt LIKE '%partial%' OR txt LIKE '%returned%' OR txt LIKE '%refunded%' OR txt LIKE '%missing items%'
+        OR txt LIKE '%get return%' OR txt LIKE '%get back%' THEN 'Partial'
+      WHEN di LIKE '%return%' THEN CASE WHEN di LIKE '%paid%' THEN 'Paid Return' ELSE 'Non Paid Return' END
+      WHEN di <> '' THEN 'Other'
+      ELSE 'Unknown'
+    END AS issue_type
+  FROM dated
+),
+kept AS (
+  SELECT DISTINCT order_id_raw, date, order_id, issue_type FROM typed
+  WHERE date IS NOT NULL AND order_id IS NOT NULL AND details <> ''
+    AND issue_type IN ('Paid Return', 'Non Paid Return', 'Partial', 'Exchange')
+),
+m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, issue_type, order_id FROM kept),
+span AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM m)
+SELECT month, issue_type, count(*) AS issues, count(DISTINCT order_id) AS orders FROM m GROUP BY month, issue_type
+UNION ALL
+SELECT CAST(s.month AS DATE), 'All', count(m.order_id), count(DISTINCT m.order_id)
+FROM span s LEFT JOIN m ON m.month = CAST(s.month AS DATE) GROUP BY s.month
+"""
