@@ -574,9 +574,9 @@ def courier_scorecard(typed: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 
-# Expected-result SQL (DuckDB dialect) over the raw ``return_sheet`` table for ``monthly_returns``: the sheet
-# is classified again here (dates, order ids, issue types, one row per order and date) and then counted.
-MONTHLY_RETURNS_SQL = r"""
+# Expected-result SQL (DuckDB dialect) over the raw ``return_sheet`` table. CLASSIFIED_RETURNS_CTE classifies
+# the sheet again (dates, order ids, issue types, one row per order and date) for the checks below.
+CLASSIFIED_RETURNS_CTE = r"""
 WITH raw AS (
   SELECT trim(entry_date) AS e, trim(order_id) AS order_id_raw, coalesce(trim(delivery_issue), '') AS delivery_issue,
          coalesce(trim(issue_or_product_details), '') AS details, coalesce(trim(courier_reason), '') AS courier_reason
@@ -623,14 +623,27 @@ typed AS (
   FROM dated
 ),
 kept AS (
-  SELECT DISTINCT order_id_raw, date, order_id, issue_type FROM typed
+  SELECT DISTINCT order_id_raw, date, order_id, issue_type, details FROM typed
   WHERE date IS NOT NULL AND order_id IS NOT NULL AND details <> ''
     AND issue_type IN ('Paid Return', 'Non Paid Return', 'Partial', 'Exchange')
-),
-m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, issue_type, order_id FROM kept),
+)
+"""
+
+# monthly_returns: issues and distinct orders per month and type, and an 'All' row for every month in the span.
+MONTHLY_RETURNS_SQL = CLASSIFIED_RETURNS_CTE + r"""
+, m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, issue_type, order_id FROM kept),
 span AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM m)
 SELECT month, issue_type, count(*) AS issues, count(DISTINCT order_id) AS orders FROM m GROUP BY month, issue_type
 UNION ALL
 SELECT CAST(s.month AS DATE), 'All', count(m.order_id), count(DISTINCT m.order_id)
 FROM span s LEFT JOIN m ON m.month = CAST(s.month AS DATE) GROUP BY s.month
 """
+
+# extract_partial_amounts: the first amount written at the start, in brackets, or after an arrow; else 0.
+EXTRACT_PARTIAL_AMOUNTS_SQL = CLASSIFIED_RETURNS_CTE + r"""
+SELECT order_id_raw, date,
+  CAST(coalesce(nullif(regexp_extract(details, '(?i)^\s*(\d+)\s*(?:tk|=)', 1), ''),
+                nullif(regexp_extract(details, '(?i)\((\d+)\s*tk?\)', 1), ''),
+                nullif(regexp_extract(details, '(?i)[=>]+\s*(\d+)\s*tk', 1), ''), '0') AS DECIMAL(18,2)) AS partial_amount
+FROM kept
+"""
