@@ -575,7 +575,10 @@ def courier_scorecard(typed: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect) over the raw ``return_sheet`` table. CLASSIFIED_RETURNS_CTE classifies
-# the sheet again (dates, order ids, issue types, one row per order and date) for the checks below.
+# the sheet again (dates, order ids, issue types, one row per order and date) for the checks below. Plain SQL
+# has no sheet row order, so it keeps distinct rows of the fields it needs; that is one row per order and date
+# only while the repeated versions of an entry agree on those fields (true of the given sheets), whereas the
+# job itself always takes the version later in the sheet.
 CLASSIFIED_RETURNS_CTE = r"""
 WITH raw AS (
   SELECT trim(entry_date) AS e, trim(order_id) AS order_id_raw, coalesce(trim(delivery_issue), '') AS delivery_issue,
