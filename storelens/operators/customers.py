@@ -516,3 +516,50 @@ def search_records(customers: DataFrame, query: str) -> DataFrame:
             | F.coalesce(F.lower("segment").contains(ql), F.lit(False))
         )
     return customers.where(cond).select("customer_id", "name", "segment")
+
+
+
+# Expected-result SQL (DuckDB dialect) over the raw ``order_docs`` and ``customer_docs`` tables for
+# ``customer_spend_history``: phones as digits, a leading 0 for ten digits starting with 1, the last 11 digits.
+CUSTOMER_SPEND_HISTORY_SQL = r"""
+WITH docs AS (
+  SELECT *,
+    try_strptime(regexp_replace(trim(date_modified), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+                 ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS modified_at,
+    try_strptime(regexp_replace(trim(date_created), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+                 ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS created_at
+  FROM order_docs
+),
+latest AS (SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, date_modified DESC) = 1),
+digits AS (
+  SELECT id, created_at,
+    CASE WHEN regexp_full_match(trim(total), '[+-]?(\d+\.?\d*|\.\d+)') THEN CAST(trim(total) AS DECIMAL(18,2)) ELSE 0 END AS total,
+    nullif(lower(trim(billing.email)), '') AS email,
+    regexp_replace(coalesce(billing.phone, ''), '\D', '', 'g') AS d
+  FROM latest
+  WHERE len(line_items) > 0 AND coalesce(lower(trim(status)), '') NOT IN ('cancelled', 'failed', 'trash')
+),
+o AS (
+  SELECT id, created_at, total, email,
+    nullif(right(CASE WHEN length(d) = 10 AND starts_with(d, '1') THEN '0' || d ELSE d END, 11), '') AS phone_crm
+  FROM digits
+),
+acc_digits AS (
+  SELECT id AS customer_id, nullif(lower(trim(email)), '') AS email,
+         regexp_replace(coalesce(trim(billing.phone), ''), '\D', '', 'g') AS d
+  FROM customer_docs
+),
+acc AS (
+  SELECT customer_id, email,
+    nullif(right(CASE WHEN length(d) = 10 AND starts_with(d, '1') THEN '0' || d ELSE d END, 11), '') AS phone_crm
+  FROM acc_digits
+),
+matched AS (
+  SELECT DISTINCT a.customer_id, o.id, o.created_at, o.total FROM acc a JOIN o ON a.email = o.email
+  UNION
+  SELECT DISTINCT a.customer_id, o.id, o.created_at, o.total FROM acc a JOIN o ON a.phone_crm = o.phone_crm
+  WHERE a.phone_crm <> '01700000000'
+)
+SELECT customer_id, CAST(created_at AS DATE) AS day, count(DISTINCT id) AS orders, sum(total) AS spend
+FROM matched WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
