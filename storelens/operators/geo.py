@@ -116,3 +116,36 @@ FROM districts d LEFT JOIN coded c ON c.code = d.code GROUP BY d.code, d.name
 UNION ALL
 SELECT NULL, NULL, count(*), coalesce(sum(total), 0) FROM coded WHERE code IS NULL
 """
+
+
+# Expected-result SQL (DuckDB dialect) for ``resolve_regions``: distinct (city, state) of the latest orders' lines.
+RESOLVE_REGIONS_SQL = r"""
+WITH docs AS (
+  SELECT *, try_strptime(regexp_replace(trim(date_modified), '\s*(Z|[+-]\d{2}:?\d{2})$', ''),
+             ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M']) AS modified_at
+  FROM order_docs
+),
+latest AS (SELECT * FROM docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY modified_at DESC NULLS LAST, date_modified DESC) = 1),
+p AS (
+  SELECT DISTINCT coalesce(nullif(trim(billing.city), ''), '') AS city, coalesce(nullif(trim(billing.state), ''), '') AS state
+  FROM latest WHERE len(line_items) > 0
+),
+c AS (
+  SELECT *, CASE WHEN regexp_full_match(upper(trim(state)), '(BD-)?\d+')
+                  AND CAST(regexp_extract(upper(trim(state)), '(\d+)$', 1) AS INTEGER) BETWEEN 1 AND 64
+                 THEN CAST(regexp_extract(upper(trim(state)), '(\d+)$', 1) AS INTEGER) END AS code
+  FROM p
+),
+k AS (
+  SELECT c.city, c.state, c.code, d.is_capital, d.areas,
+         CASE WHEN c.code IS NOT NULL THEN d.name ELSE nullif(trim(regexp_replace(c.state, '\s+', ' ', 'g')), '') END AS district
+  FROM c LEFT JOIN districts d ON d.code = c.code
+)
+SELECT city, state, code AS district_code, district,
+  CASE WHEN coalesce(is_capital, false) THEN
+         coalesce(list_filter(coalesce(areas, []), lambda a: contains(lower(trim(city)), lower(a)))[1],
+                  nullif(trim(city), ''), district || ' City')
+       WHEN trim(city) = '' OR lower(trim(city)) = lower(coalesce(district, '')) THEN district
+       ELSE concat_ws(', ', trim(city), district) END AS region_label
+FROM k
+"""
