@@ -149,3 +149,32 @@ SELECT city, state, code AS district_code, district,
        ELSE concat_ws(', ', trim(city), district) END AS region_label
 FROM k
 """
+
+
+# Expected-result SQL (DuckDB dialect) for ``standardize_addresses`` over all order documents' billing addresses.
+STANDARDIZE_ADDRESSES_SQL = r"""
+WITH zl AS (SELECT flatten(list(areas)) AS z FROM districts WHERE is_capital),
+zones AS (SELECT unnest(z) AS zone, generate_subscripts(z, 1) AS pos FROM zl),
+a AS (SELECT DISTINCT coalesce(billing.address_1, '') AS address_1, coalesce(billing.city, '') AS city FROM order_docs),
+hits AS (
+  SELECT a.address_1, a.city, arg_min(zones.zone, (-length(zones.zone)) * 100000 + zones.pos) AS zone
+  FROM a JOIN zones ON contains(lower(a.address_1), lower(zones.zone))
+  GROUP BY a.address_1, a.city
+),
+parts AS (
+  SELECT a.address_1, a.city, h.zone,
+    list_filter(list_transform(string_split_regex(a.address_1, '[,;]'), lambda x: trim(x)), lambda x: x <> '') AS p
+  FROM a LEFT JOIN hits h ON h.address_1 = a.address_1 AND h.city = a.city
+),
+firsts AS (
+  SELECT *, list_filter(p, lambda x, i: list_position(list_transform(p, lambda y: lower(y)), lower(x)) = i) AS f FROM parts
+)
+SELECT address_1, city, zone,
+  array_to_string(
+    list_concat(
+      list_filter(f, lambda x: lower(x) <> lower(coalesce(zone, chr(0))) AND lower(x) <> lower(trim(city))),
+      CASE WHEN zone IS NULL THEN [] ELSE [zone] END,
+      CASE WHEN trim(city) = '' THEN [] ELSE [trim(city)] END),
+    ', ') AS address
+FROM firsts
+"""
