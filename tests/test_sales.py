@@ -138,3 +138,25 @@ def test_coupon_performance_normalises_codes(spark):
     got = {r["code"]: r for r in S.coupon_performance(headers).collect()}
     assert got["EID20"]["orders"] == 2 and got["EID20"]["revenue"] == Decimal("400.00") and got["EID20"]["share_pct"] == 100.0
     assert got["NEW"]["orders"] == 1 and got["NEW"]["share_pct"] == 50.0
+
+
+def test_approx_quantiles_within_rank_error(spark, sf_small):
+    import math
+
+    from storelens.plans.shop import Shop
+
+    shop = Shop(spark, sf_small)
+    got = S.approx_order_value_quantiles(shop.lines).collect()
+    orders = shop.active_orders.where(F.col("order_date").isNotNull()).select(
+        F.trunc(F.to_date("order_date"), "MM").alias("month"), F.col("order_total").cast("double").alias("v")
+    ).toPandas()
+    by_month = {m: sorted(g["v"]) for m, g in orders.groupby("month")}
+    assert got
+    for r in got:
+        values = by_month[r["month"]]
+        n = len(values)
+        assert r["orders"] == n and r["value"] in values
+        lo = sum(1 for v in values if v < r["value"]) + 1
+        hi = sum(1 for v in values if v <= r["value"])
+        target, slack = math.ceil(r["quantile"] * n), math.ceil(0.01 * n)
+        assert lo - slack <= target <= hi + slack
