@@ -160,3 +160,23 @@ def test_approx_quantiles_within_rank_error(spark, sf_small):
         hi = sum(1 for v in values if v <= r["value"])
         target, slack = math.ceil(r["quantile"] * n), math.ceil(0.01 * n)
         assert lo - slack <= target <= hi + slack
+
+
+def test_approx_reach_within_bounds(spark, sf_small):
+    from storelens.functions.catalog import add_master
+    from storelens.plans.shop import Shop
+
+    lines = Shop(spark, sf_small).active_lines
+    got = {r["master_name"]: r for r in S.approx_product_reach(lines).collect()}
+    exact = {
+        r["master_name"]: (r["buyers"], r["lines"])
+        for r in add_master(lines, "item_name").groupBy("master_name").agg(
+            F.countDistinct("customer_key").alias("buyers"), F.count(F.lit(1)).alias("lines")
+        ).collect()
+        if r["buyers"] > 0
+    }
+    assert set(got) == set(exact)
+    for name, (buyers, n) in exact.items():
+        est = got[name]["buyers_est"]
+        assert got[name]["lines"] == n
+        assert est == buyers if buyers <= 100 else abs(est - buyers) <= 0.05 * buyers
