@@ -103,7 +103,7 @@ def merge_returns(existing: DataFrame, fresh: DataFrame, lateness_days: int = 1)
     recent = with_scalars(fresh, hwm).where(F.col("_hwm").isNull() | (F.col("date") > cutoff)).drop("_hwm")
     keys = recent.select("order_id_raw", "date")
     old = existing.join(keys, ["order_id_raw", "date"], "left_anti")
-    return old.unionByName(recent.select(*existing.columns))
+    return old.unionByName(recent.select(*existing.columns)).select(*existing.columns)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -50,3 +50,18 @@ def test_star_schema_keys_resolve_to_one_dimension_row(spark, sf_small):
         d = spark.read.parquet(os.path.join(folder, dim))
         assert d.count() == d.select(key).distinct().count()
         assert fact.join(d, key, "left_anti").count() == 0
+
+
+def test_dedupe_and_merge_laws(spark, odd_dir):
+    from storelens.sources.sheets import dedupe_sales
+
+    shop = Shop(spark, odd_dir)
+    once = dedupe_sales(shop.sheet)
+    assert once.groupBy("order_item_key").count().where("count > 1").count() == 0
+    assert _rows(dedupe_sales(once)) == _rows(once)
+    cols = ["order_id_raw", "order_id", "date", "issue_type", "courier", "details"]
+    fresh = shop.returns.select(*cols)
+    existing = fresh.where(F.col("date") < F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"))
+    merged = ST.merge_returns(existing, fresh)
+    assert merged.groupBy("order_id_raw", "date").count().where("count > 1").count() == 0
+    assert _rows(ST.merge_returns(merged, fresh)) == _rows(merged) == _rows(fresh)
