@@ -80,8 +80,11 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     spark = docs.sparkSession
     landing, state = fresh_dir(spark, "fingerprints"), fresh_dir(spark, "dedup-state")
     land_fingerprints(docs, landing, digest)
-    groups = update_state(spark, landing, state).select(
-        "digest", "bytes", F.col("keep.doc_id").alias("keep_id"), F.col("copies").alias("group_size")
+    groups = stored(  # as a table of its own, so that Spark can split the rows of a hot text when it joins them
+        update_state(spark, landing, state).select(
+            "digest", "bytes", F.col("keep.doc_id").alias("keep_id"), F.col("copies").alias("group_size")
+        ),
+        "texts",
     )
     rows = spark.read.schema("doc_id long, digest string, bytes long").parquet(landing)
     grouped = stored(rows.join(groups, ["digest", "bytes"]), "grouped")
