@@ -6,8 +6,8 @@ An exact set-similarity join that uses the relations between sets:
 2. A fixed-size table of counts over the whole corpus orders shingles from rare
    to common. Two similar sets must share one of their rarest fifth, so only
    those go into the index lists; lists with a single set are dropped.
-3. Each set is first compared with one other set of its lists, the one it
-   shares most of them with. The overlaps found tell most other answers: two
+3. Each set is first compared with one other set: the most central one, by the
+   length of its lists, among those it shares most lists with. The overlaps found tell most other answers: two
    sets already in one group need no comparison, and the overlaps of two sets
    with a third bound their own from both sides.
 4. What is left is looked up in the index lists in blocks by set size. Blocks
@@ -98,8 +98,8 @@ def _postings(docs: DataFrame, level: np.ndarray) -> DataFrame:
                         continue
                     seen.add(set_id)
                     prefix = n - (4 * n + 4) // 5 + 1
-                    order = level[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-                    rare = np.lexsort((shingles, order))[:prefix]
+                    common = level[(shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(np.uint64)
+                    rare = np.argsort((common << np.uint64(56)) | (shingles >> np.uint64(8)), kind="stable")[:prefix]
                     out.append((shingles[rare], np.full(prefix, set_id), np.full(prefix, n), np.arange(prefix)))
                 if out:
                     columns = [np.concatenate(x) for x in zip(*out, strict=True)]
@@ -157,14 +157,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     one_list = "over (partition by shingle)"
     lists = stored(
         _postings(docs, _commonness(signatures))
-        .selectExpr("*", f"min(struct(set_id, n)) {one_list} as pivot", f"max(set_id) {one_list} as last")
-        .where("pivot.set_id != last").drop("last"),
+        .selectExpr("*", f"min(set_id) {one_list} as low", f"max(set_id) {one_list} as high", f"count(*) {one_list} as length")
+        .where("low != high").drop("low", "high"),
         "lists",
     )
+    central = lists.groupBy("set_id").agg((F.sum("length") / F.max("n")).alias("central"))
     near = (
-        lists.where("set_id != pivot.set_id and 5 * n >= 4 * pivot.n and 5 * pivot.n >= 4 * n")
+        lists.join(central, "set_id").selectExpr("*", f"max(struct(central, set_id, n)) {one_list} as pivot").where("set_id != pivot.set_id and 5 * n >= 4 * pivot.n and 5 * pivot.n >= 4 * n")
         .groupBy("set_id", "n", "pivot").agg(F.count(F.lit(1)).alias("shared"))
-        .groupBy("set_id", "n").agg(F.max_by("pivot", "shared").alias("pivot"))
+        .groupBy("set_id", "n").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
         .select(F.col("pivot.set_id").alias("a"), F.col("pivot.n").alias("n_a"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
     )
     first = stored(_overlaps(docs, owners, stored(near, "near")), "first-answers")
@@ -175,7 +176,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     roots = group_roots(links).withColumnRenamed("node", "set_id").join(owners, "set_id")
     smallest = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     linked = roots.join(smallest, "root").select("set_id", "component_id")
-    groups = owners.join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = stored(  # as a table of its own, so that Spark can split the rows of a hot set when it joins them
+        owners.join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id")), "groups"
+    )
     without = documents.where("set_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return documents.join(groups, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(without)
 
@@ -184,7 +187,7 @@ def _open_pairs(lists: DataFrame, first: DataFrame, roots: DataFrame) -> DataFra
     """Pairs of sets that share an index list, are in different groups and are not ruled out by what is known."""
     known = first.select(F.col("b").alias("set_id"), F.col("a").alias("third"), F.col("n_a").alias("n_third"), "overlap")
     entries = (
-        lists.drop("pivot").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        lists.drop("length").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
         .selectExpr("*", "min(root) over (partition by shingle) as low", "max(root) over (partition by shingle) as high")
         .where("low != high").drop("low", "high")
@@ -206,7 +209,12 @@ def _open_pairs(lists: DataFrame, first: DataFrame, roots: DataFrame) -> DataFra
         .where(smaller_first & (F.col("root_a") != F.col("root_b")) & (5 * F.col("n_a") >= 4 * F.col("n_b")) & (by_position >= need))
         .where(F.col("third_a").isNull() | F.col("third_b").isNull() | (F.col("third_a") != F.col("third_b")) | (by_third >= need))
     )
-    return pairs.select(F.col("set_id_a").alias("a"), "n_a", F.col("set_id_b").alias("b"), "n_b").distinct()
+    # Past the rarest fifth of the set whose fifth ends first, at most the rest of that set can be shared.
+    beyond = F.greatest(F.ceil(F.col("n_a") * 4 / 5), F.ceil(F.col("n_b") * 4 / 5)) - 1
+    return (
+        pairs.groupBy(F.col("set_id_a").alias("a"), "n_a", F.col("set_id_b").alias("b"), "n_b").agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") + beyond >= need).drop("shared")
+    )
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
