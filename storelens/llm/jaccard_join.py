@@ -113,19 +113,26 @@ def _required(n: Column, m: Column) -> Column:
     return F.ceil((n + m) * 4 / 9)
 
 
+def _may_match(shared: Column, n: Column, m: Column) -> Column:
+    """Whether sets that share so many of their rarest fifths can reach the required overlap.
+
+    Past the fifth that ends first, at most the rest of that set can be shared.
+    """
+    return shared + F.greatest(F.ceil(n * 4 / 5), F.ceil(m * 4 / 5)) - 1 >= _required(n, m)
+
+
 def _sets_of(docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the sets in ``owners``, computed from the text of the document that stands for each."""
+    """(set_id, shingles) computed from the texts of ``owners`` and, rarely, of a few other documents."""
     mask = id_mask(owners, "doc_id")
 
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wanted = batch[in_mask(mask, batch["doc_id"].to_numpy())]
+            wanted = batch["text"][in_mask(mask, batch["doc_id"].to_numpy())].tolist()
             for low in range(0, len(wanted), 256):
-                part = wanted.iloc[low: low + 256]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "shingles": [s.astype(np.int64) for s in shingle_sets(part["text"].tolist())]})
+                sets = [s for s in shingle_sets(wanted[low: low + 256]) if len(s)]
+                yield pd.DataFrame({"set_id": [fingerprint(s) for s in sets], "shingles": [s.astype(np.int64) for s in sets]})
 
-    found = docs.mapInPandas(compute, "doc_id long, shingles array<long>")
-    return found.join(owners, "doc_id").select("set_id", "shingles")
+    return docs.mapInPandas(compute, "set_id long, shingles array<long>")
 
 
 def _overlaps(docs: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -135,7 +142,7 @@ def _overlaps(docs: DataFrame, owners: DataFrame, pairs: DataFrame) -> DataFrame
     first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     both = pairs.join(first, "a").join(second, "b")
-    return both.select("a", "n_a", "b", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("overlap"))
+    return both.select("a", "n_a", "b", "n_b", F.size(F.array_intersect("of_a", "of_b")).alias("overlap")).distinct()
 
 
 def _linked(pairs: DataFrame) -> DataFrame:
@@ -165,7 +172,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     near = (
         lists.join(central, "set_id").selectExpr("*", f"max(struct(central, set_id, n)) {one_list} as pivot").where("set_id != pivot.set_id and 5 * n >= 4 * pivot.n and 5 * pivot.n >= 4 * n")
         .groupBy("set_id", "n", "pivot").agg(F.count(F.lit(1)).alias("shared"))
-        .groupBy("set_id", "n").agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("pivot"))
+        .groupBy("set_id", "n").agg(F.max(F.struct("shared", "pivot")).alias("best"))
+        .select("set_id", "n", "best.*").where(_may_match(F.col("shared"), F.col("n"), F.col("pivot.n")))
         .select(F.col("pivot.set_id").alias("a"), F.col("pivot.n").alias("n_a"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
     )
     first = stored(_overlaps(docs, owners, stored(near, "near")), "first-answers")
@@ -185,37 +193,49 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 def _open_pairs(lists: DataFrame, first: DataFrame, roots: DataFrame) -> DataFrame:
     """Pairs of sets that share an index list, are in different groups and are not ruled out by what is known."""
-    known = first.select(F.col("b").alias("set_id"), F.col("a").alias("third"), F.col("n_a").alias("n_third"), "overlap")
-    entries = (
+    answers = first.select(F.col("b").alias("set_id"), F.col("a").alias("third"), "overlap")
+    own = first.select(F.col("a").alias("set_id"), F.col("n_a").alias("overlap")).distinct().join(answers, "set_id", "left_anti")
+    known = answers.unionByName(own.select("set_id", F.col("set_id").alias("third"), "overlap"))
+    entries = stored(
         lists.drop("length").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
         .selectExpr("*", "min(root) over (partition by shingle) as low", "max(root) over (partition by shingle) as high")
         .where("low != high").drop("low", "high")
         .join(known, "set_id", "left")
-        .withColumn("block", F.floor(F.log("n") / BLOCK).cast("int"))
+        .withColumn("block", F.floor(F.log("n") / BLOCK).cast("int")),
+        "entries",
     )
-    entries = stored(entries, "entries")
-    a = entries.select(*[F.col(c).alias(f"{c}_a") for c in entries.columns if c != "shingle"], "shingle", F.col("block_a").alias("block"))
-    b = entries.select(
-        *[F.col(c).alias(f"{c}_b") for c in entries.columns if c != "shingle"], "shingle",
-        F.explode(F.array(F.col("block"), F.col("block") - 1)).alias("block"),
-    )
-    need = _required(F.col("n_a"), F.col("n_b"))
-    by_position = 1 + F.least("at_a", "at_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
-    by_third = F.least("overlap_a", "overlap_b") + F.least(F.col("n_a") - F.col("overlap_a"), F.col("n_b") - F.col("overlap_b"))
-    smaller_first = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("set_id_a") < F.col("set_id_b")))
-    pairs = (
-        a.join(b, ["shingle", "block"])
-        .where(smaller_first & (F.col("root_a") != F.col("root_b")) & (5 * F.col("n_a") >= 4 * F.col("n_b")) & (by_position >= need))
-        .where(F.col("third_a").isNull() | F.col("third_b").isNull() | (F.col("third_a") != F.col("third_b")) | (by_third >= need))
-    )
-    # Past the rarest fifth of the set whose fifth ends first, at most the rest of that set can be shared.
-    beyond = F.greatest(F.ceil(F.col("n_a") * 4 / 5), F.ceil(F.col("n_b") * 4 / 5)) - 1
-    return (
-        pairs.groupBy(F.col("set_id_a").alias("a"), "n_a", F.col("set_id_b").alias("b"), "n_b").agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") + beyond >= need).drop("shared")
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    open_pair = (
+        ((n_a < n_b) | ((n_a == n_b) & (F.col("set_id_a") < F.col("set_id_b"))))
+        & (F.col("root_a") != F.col("root_b")) & (5 * n_a >= 4 * n_b)
     )
 
+    # Sets first compared with the same third set: one row per set, the shared part of the index counted in place.
+    family = entries.where("third is not null").groupBy("third", "set_id", "n", "root", "overlap", "block").agg(
+        F.collect_list("shingle").alias("rare"))
+    by_third = F.least("overlap_a", "overlap_b") + F.least(n_a - F.col("overlap_a"), n_b - F.col("overlap_b"))
+    shared = F.size(F.array_intersect("rare_a", "rare_b"))
+    within = _matched(stored(family, "families"), "third").where(
+        open_pair & (by_third >= _required(n_a, n_b)) & (shared > 0) & _may_match(shared, n_a, n_b))
+
+    # All others: through the index lists, by position.
+    by_position = F.least("at_a", "at_b") + F.least(n_a - F.col("at_a"), n_b - F.col("at_b"))
+    apart = F.col("third_a").isNull() | F.col("third_b").isNull() | (F.col("third_a") != F.col("third_b"))
+    across = _matched(entries, "shingle").where(open_pair & apart & (by_position >= _required(n_a, n_b)))
+
+    columns = [F.col("set_id_a").alias("a"), "n_a", F.col("set_id_b").alias("b"), "n_b"]
+    counted = across.groupBy(*columns).agg(F.count(F.lit(1)).alias("shared")).where(_may_match(F.col("shared"), n_a, n_b))
+    return within.select(*columns).unionByName(counted.drop("shared"))
+
+
+def _matched(rows: DataFrame, key: str) -> DataFrame:
+    """Rows with the same key joined with those of the same or the next block of set sizes; blocks further off are skipped."""
+    others = [c for c in rows.columns if c not in (key, "block")]
+    a = rows.select(key, "block", *[F.col(c).alias(f"{c}_a") for c in others])
+    b = rows.select(key, F.explode(F.array(F.col("block"), F.col("block") - 1)).alias("block"), *[F.col(c).alias(f"{c}_b") for c in others])
+    return a.join(b, [key, "block"])
+
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of the folder with the group of near copies it belongs to."""
