@@ -18,7 +18,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -42,39 +44,46 @@ PIECES = T.StructType(
 )
 
 
-class WordTokenizer:
+#: Byte-level vocabularies write a byte without a printable Latin-1 character as one from 256 on, in order.
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class WordTokenizer(dict):
     """Token ids of whole texts, looked up word by word.
 
     The vocabulary never joins characters across white space, nor letters with
-    what follows them, so the ids of a text are the joined ids of its words and
-    each distinct word is encoded once. Only the cache is bounded.
+    the sign or digit after them, so the ids of a text are the joined ids of its
+    words, and each distinct word is encoded once. Only the cache is bounded.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        super().__init__()
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
-        self._ids: dict[str, bytes] = {}
-        self._split = re.compile(r"([A-Za-z]+)([^A-Za-z<][^<]*)?").fullmatch
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self._ids) > CACHED_WORDS:
-            self._ids.clear()
-        parts = {w: [x for x in m.groups("") if x] for w in words if w.isascii() and (m := self._split(w.lower()))}
-        new = list({p for w in words for p in parts.get(w, [w])}.difference(self._ids))
-        for part, found in zip(new, self._encode(new, add_special_tokens=False), strict=True):
-            self._ids[part] = np.array(found.ids, "<u4").tobytes()
-        for word, pieces in parts.items():
-            self._ids[word] = b"".join(self._ids[p] for p in pieces)
+        tokenizer = Tokenizer.from_file(path)
+        self._encode, self._pieces = tokenizer.encode, tokenizer.model.tokenize
+        self._split = re.compile(r"([^\W\d_]+)([!-;=-@\[-`{-~][^<]*)?").fullmatch
+
+    def __missing__(self, word: str) -> bytes:
+        plain = word.lower() if word.isascii() else word
+        found = self._split(plain)
+        if found and found[2] and found[1].isalpha():
+            ids = self[found[1]] + self[found[2]]
+        elif plain != word:
+            ids = self[plain]
+        elif word.isalpha() and word == word.lower() and is_normalized("NFC", word):  # nothing to normalise or to split
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [token.id for token in self._pieces(letters)]).tobytes()
+        else:
+            ids = array("I", self._encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        if len(self._ids) > CACHED_WORDS or not words <= self._ids.keys():
-            self._learn(words if len(self._ids) > CACHED_WORDS else words.difference(self._ids))
-        return [b"".join(map(self._ids.__getitem__, found)) for found in split]
+        """The ids of each text as unsigned 32-bit integers."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -164,7 +173,7 @@ def pack_examples(examples: DataFrame, tokenizer_path: str, max_tokens: int = MA
     prompt = F.coalesce("prompt", F.lit("")) if "prompt" in examples.columns else F.lit("")
     rows = examples.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), prompt.alias("prompt"))
     loss_limit = max_loss or max_tokens
-    end = np.array([END_ID], "<u4").tobytes()
+    end = array("I", [END_ID]).tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = tokenizer(tokenizer_path).encode
