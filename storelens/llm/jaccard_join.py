@@ -34,6 +34,7 @@ from storelens.sources.tables import load_table
 COUNT_BITS = 21
 SLICE_BITS = 13
 BLOCK = math.log(1.25)
+FAMILY_STEPS = 2
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -173,12 +174,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         lists.join(central, "set_id").selectExpr("*", f"max(struct(central, set_id, n)) {one_list} as pivot").where("set_id != pivot.set_id and 5 * n >= 4 * pivot.n and 5 * pivot.n >= 4 * n")
         .groupBy("set_id", "n", "pivot").agg(F.count(F.lit(1)).alias("shared"))
         .groupBy("set_id", "n").agg(F.max(F.struct("shared", "pivot")).alias("best"))
-        .select("set_id", "n", "best.*").where(_may_match(F.col("shared"), F.col("n"), F.col("pivot.n")))
-        .select(F.col("pivot.set_id").alias("a"), F.col("pivot.n").alias("n_a"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
+        .select(F.col("best.pivot.set_id").alias("a"), F.col("best.pivot.n").alias("n_a"), F.col("set_id").alias("b"), F.col("n").alias("n_b"), "best.shared")
     )
-    first = stored(_overlaps(docs, owners, stored(near, "near")), "first-answers")
+    near = stored(near, "near")
+    likely = near.where(_may_match(F.col("shared"), F.col("n_a"), F.col("n_b"))).drop("shared")
+    first = stored(_overlaps(docs, owners, likely), "first-answers")
     links = _linked(first)
-    rest = stored(_open_pairs(lists, first, group_roots(links)), "open-pairs")
+    rest = stored(_open_pairs(lists, near, first, group_roots(links)), "open-pairs")
     links = links.unionByName(_linked(_overlaps(docs, owners, rest)))
 
     roots = group_roots(links).withColumnRenamed("node", "set_id").join(owners, "set_id")
@@ -191,17 +193,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     return documents.join(groups, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(without)
 
 
-def _open_pairs(lists: DataFrame, first: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of sets that share an index list, are in different groups and are not ruled out by what is known."""
+def _families(near: DataFrame, first: DataFrame) -> DataFrame:
+    """(set_id, family, third, overlap): the most central set reached over first comparisons, and what is known of them."""
+    family = near.select(F.col("b").alias("set_id"), F.col("a").alias("family"))
+    tops = near.select(F.col("a").alias("set_id"), F.col("a").alias("family")).distinct().join(family, "set_id", "left_anti")
+    for _ in range(FAMILY_STEPS):
+        above = family.select(F.col("set_id").alias("family"), F.col("family").alias("above"))
+        family = stored(family.join(above, "family", "left").select("set_id", F.coalesce("above", "family").alias("family")), "families")
     answers = first.select(F.col("b").alias("set_id"), F.col("a").alias("third"), "overlap")
     own = first.select(F.col("a").alias("set_id"), F.col("n_a").alias("overlap")).distinct().join(answers, "set_id", "left_anti")
     known = answers.unionByName(own.select("set_id", F.col("set_id").alias("third"), "overlap"))
+    return family.unionByName(tops).join(known, "set_id", "left")
+
+
+def _open_pairs(lists: DataFrame, near: DataFrame, first: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of sets that share an index list, are in different groups and are not ruled out by what is known."""
     entries = stored(
         lists.drop("length").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
         .selectExpr("*", "min(root) over (partition by shingle) as low", "max(root) over (partition by shingle) as high")
         .where("low != high").drop("low", "high")
-        .join(known, "set_id", "left")
+        .join(_families(near, first), "set_id", "left")
         .withColumn("block", F.floor(F.log("n") / BLOCK).cast("int")),
         "entries",
     )
@@ -211,18 +223,19 @@ def _open_pairs(lists: DataFrame, first: DataFrame, roots: DataFrame) -> DataFra
         & (F.col("root_a") != F.col("root_b")) & (5 * n_a >= 4 * n_b)
     )
 
-    # Sets first compared with the same third set: one row per set, the shared part of the index counted in place.
-    family = entries.where("third is not null").groupBy("third", "set_id", "n", "root", "overlap", "block").agg(
+    # Within a family: one row per set, the shared part of the index counted in place.
+    members = entries.where("family is not null").groupBy("family", "set_id", "n", "root", "third", "overlap", "block").agg(
         F.collect_list("shingle").alias("rare"))
     by_third = F.least("overlap_a", "overlap_b") + F.least(n_a - F.col("overlap_a"), n_b - F.col("overlap_b"))
+    unknown = F.coalesce(F.col("third_a") != F.col("third_b"), F.lit(True))
     shared = F.size(F.array_intersect("rare_a", "rare_b"))
-    within = _matched(stored(family, "families"), "third").where(
-        open_pair & (by_third >= _required(n_a, n_b)) & (shared > 0) & _may_match(shared, n_a, n_b))
+    within = _matched(stored(members, "members"), "family").where(
+        open_pair & (unknown | (by_third >= _required(n_a, n_b))) & (shared > 0) & _may_match(shared, n_a, n_b))
 
     # All others: through the index lists, by position.
     by_position = F.least("at_a", "at_b") + F.least(n_a - F.col("at_a"), n_b - F.col("at_b"))
-    apart = F.col("third_a").isNull() | F.col("third_b").isNull() | (F.col("third_a") != F.col("third_b"))
-    across = _matched(entries, "shingle").where(open_pair & apart & (by_position >= _required(n_a, n_b)))
+    apart = F.coalesce(F.col("family_a") != F.col("family_b"), F.lit(True))
+    across = _matched(entries.drop("third", "overlap"), "shingle").where(open_pair & apart & (by_position >= _required(n_a, n_b)))
 
     columns = [F.col("set_id_a").alias("a"), "n_a", F.col("set_id_b").alias("b"), "n_b"]
     counted = across.groupBy(*columns).agg(F.count(F.lit(1)).alias("shared")).where(_may_match(F.col("shared"), n_a, n_b))
