@@ -10,13 +10,16 @@ chunk's left border, a pass over the chunk finds which pieces across its right
 border it can lead to: a transfer matrix. Matrices combine by the max-plus
 product, whatever the grouping, so one cheap pass over a document's matrices
 fixes the piece at every border, and each chunk is then traced back on its own.
-Shorter documents are a single chunk, which the library encodes directly; the
-ids are the same either way.
+No piece goes on past the end of a word, so only a chunk's first and last words
+need the search; the words between, and all of shorter documents, are looked up
+one by one. The ids are the same either way.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +33,7 @@ from storelens.sources.tables import load_table
 
 GIANT = 50_000
 CHUNK = 8_192
+CACHED_WORDS = 1_000_000
 SPACE = "▁"
 CODED = "doc_id long, part long, ids array<int>"
 
@@ -48,6 +52,9 @@ class Subwords:
         self.ids = {self.model.id_to_piece(i): i for i in whole}
         self.rank = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        self.words = WordIds(self.model)
+        self.raw = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() if p in self.ids else b""
+                    for i, p in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
         self.lawful = lru_cache(1_000_000)(lambda a, b: self.merged(a + b) == [x for x in (a, b) if x])
 
     def merged(self, text: str) -> list[str]:
@@ -95,22 +102,62 @@ class Subwords:
 
     def transfer(self, before: str, body: str, after: str) -> tuple[list[State], list[State], np.ndarray]:
         """Entry states, exit states and the max-plus matrix between them."""
-        entries = self.border_states(before, body)
-        ends = self.reach(body, after, entries)
-        exits = [(place - len(body), piece, bits) for place in range(len(body), len(ends)) for piece, (bits, _) in ends[place].items()]
+        entries, (first, last) = self.border_states(before, body), word_starts(body)
+        ends = self.reach(body[last:], after, [(0, "")] if last else entries)
+        exits = [(place - len(body) + last, piece, bits) for place in range(len(body) - last, len(ends)) for piece, (bits, _) in ends[place].items()]
+        arriving = (1 << len(entries)) - 1
+        if last:
+            arriving = 0
+            for bits, _ in self.reach(body[:first], "", entries)[first].values():
+                arriving |= bits
+            exits = [(place, piece, arriving) for place, piece, _ in exits]
         matrix = np.array([[0.0 if bits >> i & 1 else -np.inf for _, _, bits in exits] for i in range(len(entries))])
         return entries, [(place, piece) for place, piece, _ in exits], matrix.reshape(len(entries), len(exits))
 
     def trace(self, body: str, after: str, entry: State, leave: State) -> list[int]:
         """Ids of the pieces that start in the chunk, on the path between two states."""
-        ends = self.reach(body, after, [entry])
-        place, piece, path = len(body) + leave[0], leave[1], []
+        first, last = word_starts(body)
+        if not last:
+            return self._path(self.reach(body, after, [entry]), entry, len(body) + leave[0], leave[1])
+        head = self.reach(body[:first], "", [entry])
+        ids = self._path(head, entry, first, next(iter(head[first])))
+        ids += np.frombuffer(self.words.encode(body[first:last].replace(SPACE, " ")), "i4").tolist()
+        tail = self.reach(body[last:], after, [(0, "")])
+        return ids + self._path(tail, (0, ""), len(body) - last + leave[0], leave[1])
+
+    def _path(self, ends: list[dict[str, tuple[int, str | None]]], entry: State, place: int, piece: str) -> list[int]:
+        path = []
         while (place, piece) != entry:
             path.append(piece)
             place, piece = place - len(piece), ends[place][piece][1]
         return [i for piece in reversed(path) for i in self.ids_of(piece)]
 
 
+class WordIds(dict):
+    """Ids of words with the spaces before them; remembers a bounded number of words."""
+
+    def __init__(self, model):
+        super().__init__()
+        self._encode, self._split = model.encode, re.compile(" *[^ ]+| +").findall
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = array("i", self._encode(word[1:])).tobytes()  # the library puts the first space back
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text that begins with a space, as 32-bit integers."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, self._split(text)))
+
+
+def word_starts(body: str) -> tuple[int, int]:
+    """First and last place within the chunk where a space follows another character; zeros if there is none."""
+    first = next((m.start() + 1 for m in re.finditer(f"[^{SPACE}]{SPACE}", body)), 0)
+    last = next((k for k in range(len(body) - 1, 0, -1) if body[k] == SPACE != body[k - 1]), 0)
+    return first, last
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Max-plus product."""
     return (left[:, :, None] + right[None]).max(1, initial=-np.inf)
@@ -151,11 +198,11 @@ def encode_texts(docs: DataFrame, model: str, giant: int = GIANT, chunk: int = C
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = subwords(model).model.encode
+        encode = subwords(model).words.encode
         for batch in batches:
             for low in range(0, len(batch), 512):
                 part = batch.iloc[low: low + 512]
-                ids = [np.array(x, "i4") for x in encode(part["text"].tolist(), num_threads=1)]
+                ids = [np.frombuffer(encode(f" {text}") if text else b"", "i4") for text in part["text"]]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "part": 0, "ids": ids})
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -203,14 +250,13 @@ def decode_parts(coded: DataFrame, model: str) -> DataFrame:
     """Adds ``text`` to coded parts; a document's texts joined in the order of its parts give the document."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = subwords(model).model
+        raw = subwords(model).raw
         for batch in batches:
             for low in range(0, len(batch), 512):
                 part = batch.iloc[low: low + 512]
-                texts = own.decode([x.tolist() for x in part["ids"]], num_threads=1)
-                # Only a document's first space was added by the encoder; the library drops one from every part.
-                lost = [" " if k and len(x) and own.id_to_piece(int(x[0])).startswith(SPACE) else "" for k, x in zip(part["part"], part["ids"], strict=True)]
-                yield part.assign(text=[a + b for a, b in zip(lost, texts, strict=True)])
+                texts = [b"".join(map(raw.__getitem__, ids.tolist())).decode("utf-8", "replace") for ids in part["ids"]]
+                # The encoder puts one space before a document.
+                yield part.assign(text=[text if k else text[1:] for k, text in zip(part["part"], texts, strict=True)])
 
     return coded.mapInPandas(decode, f"{CODED}, text string")
 
