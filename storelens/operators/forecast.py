@@ -216,7 +216,7 @@ def sarima_forecast(values: np.ndarray, horizon: int, m: int = 7) -> np.ndarray:
     w = w[m:] - w[:-m]
     n = len(w)
     if n < 3 * m:
-        return np.full(horizon, max(0.0, y[-1]))
+        raise ValueError(f"a seasonal model needs {3 * m} differenced days, not {n}")
     p = min(2 * m, n // 3)
     xa = np.column_stack([w[p - k - 1:n - k - 1] for k in range(p)])
     ya = w[p:]
@@ -341,14 +341,11 @@ BEST_SCHEMA = (
 )
 
 
-def forecast_best(series: DataFrame, as_of=None, horizon: int = HORIZON, min_points: int = 10) -> DataFrame:
+def forecast_best(series: DataFrame, min_points: int = 10) -> DataFrame:
     """Per series: eligible models by length and intermittency, holdout MAE of each, and the winner.
 
-    Series with fewer than ``min_points`` days in the last three years are skipped.
+    Every day of a series counts; series with fewer than ``min_points`` days are skipped.
     """
-    s = series
-    if as_of is not None:
-        s = s.where(F.col("day") > F.date_sub(F.lit(str(as_of)[:10]).cast("date"), 3 * 365))
 
     def fn(name, days, values):
         n = len(values)
@@ -373,4 +370,4 @@ def forecast_best(series: DataFrame, as_of=None, horizon: int = HORIZON, min_poi
         )
 
     run, schema = _per_series(fn, BEST_SCHEMA)
-    return s.groupBy("master_name").applyInPandas(run, schema)
+    return series.groupBy("master_name").applyInPandas(run, schema)

@@ -17,7 +17,7 @@ def district_code(state: Column) -> Column:
     """1–64 from 'BD-13', '13' or '05'; null for anything else."""
     s = F.upper(F.trim(F.coalesce(state, F.lit(""))))
     digits = F.regexp_extract(s, r"^(?:BD-)?(\d+)$", 1)
-    code = F.when(digits != "", digits.cast("int"))
+    code = F.when(digits != "", digits.try_cast("int"))
     return F.when(code.between(1, 64), code)
 
 
@@ -25,7 +25,7 @@ def resolve_regions(places: DataFrame, districts: DataFrame) -> DataFrame:
     """District code and name and a region label per distinct (city, state)."""
     p = places.select(F.coalesce(F.col("city"), F.lit("")).alias("city"), F.coalesce(F.col("state"), F.lit("")).alias("state")).distinct()
     p = p.withColumn("district_code", district_code(F.col("state")))
-    d = F.broadcast(districts.select(F.col("code").alias("district_code"), F.col("name").alias("_dname"), "is_capital", "areas"))
+    d = districts.select(F.col("code").alias("district_code"), F.col("name").alias("_dname"), "is_capital", "areas")
     j = p.join(d, "district_code", "left")
     collapsed = F.trim(F.regexp_replace(F.col("state"), r"\s+", " "))
     district = F.when(F.col("district_code").isNotNull(), F.col("_dname")).otherwise(F.when(collapsed != "", collapsed))
@@ -71,11 +71,9 @@ def standardize_addresses(addresses: DataFrame, districts: DataFrame) -> DataFra
     return j.select("address_1", "city", "zone", F.array_join(F.concat(kept, tail), ", ").alias("address"))
 
 
-def district_sales(orders: DataFrame, regions: DataFrame, districts: DataFrame) -> DataFrame:
+def district_sales(orders: DataFrame, districts: DataFrame) -> DataFrame:
     """Orders and revenue for every district (zero-filled) and a row for orders without a district."""
-    o = orders.select(F.coalesce(F.col("city"), F.lit("")).alias("city"), F.coalesce(F.col("state"), F.lit("")).alias("state"), "order_total")
-    r = regions.select("city", "state", "district_code")
-    per = o.join(r, ["city", "state"], "left").groupBy("district_code").agg(
+    per = orders.groupBy(district_code(F.col("state")).alias("district_code")).agg(
         F.count(F.lit(1)).alias("orders"), money_sum(F.col("order_total")).alias("revenue")
     )
     d = districts.select(F.col("code").alias("district_code"), F.col("name").alias("district"))

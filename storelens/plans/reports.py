@@ -285,8 +285,9 @@ SELECT s.sku,
        count(DISTINCT r.order_id) AS returned_orders,
        max(k.stock_quantity) AS stock
 FROM sales s
-LEFT JOIN returns r ON r.order_id = s.order_id
-LEFT JOIN stock k ON lower(trim(k.sku)) = lower(trim(s.sku))
+LEFT JOIN (SELECT DISTINCT order_id FROM returns) r ON r.order_id = s.order_id
+LEFT JOIN (SELECT lower(trim(sku)) AS sku, max(stock_quantity) AS stock_quantity FROM stock GROUP BY 1) k
+  ON k.sku = lower(trim(s.sku))
 WHERE s.sku IS NOT NULL
 GROUP BY s.sku
 """
@@ -420,10 +421,11 @@ def returns_net_sales_job(spark, folder):
         store = stage
     stored = spark.read.parquet(store)
     sales_path = _stored_sales(spark, shop)
-    sales = scoped(ST.read_sales(spark, sales_path), "active")
+    lines = ST.read_sales(spark, sales_path)
+    sales = scoped(lines, "active")  # only the gross leaves out inactive orders: their lines can come back too
     items = RS.extract_return_items(stored)
-    R.price_return_items(items, stored, sales).write.mode("overwrite").parquet(fresh_dir(spark, "priced_items"))
-    attributed = R.attribute_return_loss(stored, items, sales)
+    R.price_return_items(items, stored, lines).write.mode("overwrite").parquet(fresh_dir(spark, "priced_items"))
+    attributed = R.attribute_return_loss(stored, items, lines)
     R.daily_net_sales(sales, attributed).write.mode("overwrite").parquet(fresh_dir(spark, "daily_net_sales"))
     k = R.net_sales_kpis(sales, attributed)
     return k.select("gross", "total_loss", "net", "yield_pct", "returns", "partials", "exchanges", "return_rate", "confidence")
@@ -685,7 +687,7 @@ def forecast_sarima(spark, folder):
 
 
 def forecast_best(spark, folder):
-    return FC.forecast_best(_series(_shop(spark, folder)), AS_OF)
+    return FC.forecast_best(_series(_shop(spark, folder)))
 
 
 # ---- geography and traffic --------------------------------------------------------------------------
@@ -703,9 +705,7 @@ def standardize_addresses(spark, folder):
 
 def district_sales(spark, folder):
     shop = _shop(spark, folder)
-    d = shop.table("districts")
-    regions = G.resolve_regions(shop.active_orders.select("city", "state"), d)
-    return G.district_sales(shop.active_orders, regions, d)
+    return G.district_sales(shop.active_orders, shop.table("districts"))
 
 
 def channel_conversion(spark, folder):

@@ -206,7 +206,7 @@ def partial_amount_expr(details: Column) -> Column:
 
     def grab(pattern: str) -> Column:
         v = F.regexp_extract(d, pattern, 1)
-        return F.when(v != "", v.cast(MONEY))
+        return F.when(v != "", v.try_cast(MONEY))
 
     return F.coalesce(grab(AMOUNT_LEADING), grab(AMOUNT_BRACKET), grab(AMOUNT_ARROW), F.lit(0).cast(MONEY))
 
@@ -235,7 +235,7 @@ def item_pieces(details: Column) -> Column:
         name = F.trim(F.regexp_replace(t2, r"\s+", " "))
         return F.struct(
             name.alias("item_name"),
-            F.when(q != "", q.cast("bigint")).otherwise(F.lit(1).cast("bigint")).alias("qty"),
+            F.coalesce(F.when(q != "", q.try_cast("bigint")), F.lit(1).cast("bigint")).alias("qty"),
             F.when(sku != "", sku).alias("sku"),
         )
 

@@ -82,6 +82,8 @@ def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame) -> No
     ids = new.select("order_id").distinct()
     old_years = stored.join(ids, "order_id", "left_semi").select("year")
     years = [r["year"] for r in new.select("year").union(old_years).distinct().collect()]
+    if not years:  # nothing new and nothing replaced
+        return
     has_null = any(y is None for y in years)
     concrete = [y for y in years if y is not None]
     in_touched = F.col("year").isin(*concrete) if concrete else F.lit(False)

@@ -37,15 +37,14 @@ def order_doc_stream(spark: SparkSession, folder: str, file_glob: str = "order_d
     """Landed order documents as a stream (declared nested schema)."""
     return (
         spark.readStream.schema(ORDER_DOC_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
+        .parquet(f"{folder}/{file_glob}")
     )
 
 
 def return_sheet_stream(spark: SparkSession, folder: str, file_glob: str = "return_sheet*.parquet") -> DataFrame:
     schema = ", ".join(f"{c} string" for c in RETURN_SHEET_COLUMNS)
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{file_glob}")
 
 
 def run_available(query: StreamingQuery) -> None:
