@@ -20,6 +20,7 @@ The order of shingles and the bounds only save work: every link is found.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,7 +54,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "set_id": pd.array(set_ids, "Int64"), "slice": None, "counts": None})
         parts = np.minimum(counts, 65535).astype("<u2").reshape(-1, 1 << SLICE_BITS)
         used = np.flatnonzero(parts.any(1))
-        yield pd.DataFrame({"doc_id": None, "n": None, "set_id": None, "slice": used, "counts": [parts[k].tobytes() for k in used]})
+        yield pd.DataFrame({"doc_id": None, "n": None, "set_id": None, "slice": used, "counts": [zlib.compress(parts[k].tobytes(), 1) for k in used]})
 
     return docs.mapInPandas(sign, "doc_id long, n long, set_id long, slice long, counts binary")
 
@@ -70,7 +71,7 @@ def _commonness(signatures: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch["slice"].tolist(), batch["counts"], strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(zlib.decompress(counts), "<u2").astype(np.int64)
         if sums:
             yield pd.DataFrame({"slice": list(sums), "counts": [_level(x).tobytes() for x in sums.values()]})
 
