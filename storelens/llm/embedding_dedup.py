@@ -116,6 +116,8 @@ def _compare(visits: DataFrame, similarity: float) -> DataFrame:
         for low in range(0, len(a), 512):
             near = (x[low: low + 512] @ y >= similarity) & (ids[low: low + 512, None] != others)
             linked = near.any(1)
+            if not linked.any():
+                continue
             near, own = near[linked], ids[low: low + 512][linked]
             # A chain through each column and one link per row join the same groups as all pairs do.
             first = np.argmax(near, 1)
@@ -125,6 +127,8 @@ def _compare(visits: DataFrame, similarity: float) -> DataFrame:
             r, c = np.nonzero(near)
             spare = _unjoined(r, c, first, np.argmax(near, 0), len(own))
             out.append((own[r[spare]], others[c[spare]], np.zeros(len(spare), np.int64)))
+        if not out:
+            return pd.DataFrame({"a": [], "b": [], "others": []})
         return pd.DataFrame({k: np.concatenate(v) for k, v in zip(("a", "b", "others"), zip(*out, strict=True), strict=True)})
 
     return left.groupBy("cell", "i", "j").cogroup(right.groupBy("cell", "i", "j")).applyInPandas(compare, "a long, b long, others long")

@@ -41,5 +41,11 @@ def test_equals_all_pairs(spark, monkeypatch, cell_rows, block_rows):
     assert found == plain(vectors)
 
 
+def test_blocks_without_any_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 3)
+    df = spark.createDataFrame([(k, [float(j == k) for j in range(12)]) for k in range(12)], "vec_id long, embedding array<double>")
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in near_duplicates(df).collect()} == {(k, 0, k, True) for k in range(12)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
