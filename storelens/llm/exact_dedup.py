@@ -21,7 +21,11 @@ from storelens.llm.common import stored
 from storelens.session import fresh_dir
 from storelens.sources.tables import load_table
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keyed state on disk. Reserving disk ahead of writing would cost 4 MB for every partition of the state, however small.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -53,9 +57,9 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
     def report(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{reports}/batch={number}")
 
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("update").option("checkpointLocation", f"{state}/progress")
@@ -63,7 +67,8 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     reported = spark.read.schema(
         "digest string, bytes long, keep struct<doc_id: long, content_file: string>, copies long, batch int"
     ).parquet(reports)
