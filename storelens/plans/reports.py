@@ -45,7 +45,7 @@ def ingest_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the latest order documents to lines and store them partitioned by year; return the stored lines."""
     shop = _shop(spark, folder)
     target = fresh_dir(spark, "sales")
-    ST.write_sales(shop.lines, target)  # dynamic partition overwrite: a rerun replaces the same years with the same rows
+    ST.write_sales(shop.lines, target)  # a rerun replaces the same years with the same rows
     return ST.read_sales(spark, target).select(*shop.lines.columns)
 
 
@@ -111,7 +111,7 @@ def merge_sales_job(spark, folder):
     new_docs = shop.order_docs.where(~(modified < F.lit(cutoff).cast("timestamp_ntz")) | modified.isNull())
     target = fresh_dir(spark, "sales")
     ST.write_sales(ingest_order_lines(old_docs), target)
-    ST.merge_sales_into_store(spark, target, ingest_order_lines(new_docs))
+    ST.merge_sales_into_store(spark, target, ingest_order_lines(new_docs), new_docs.select(F.col("id").cast("string").alias("order_id")))
     return ST.read_sales(spark, target).select(*LINE_COLUMNS)
 
 
@@ -252,19 +252,22 @@ def approx_product_reach(spark, folder):
     return S.approx_product_reach(_shop(spark, folder).lines)
 
 
-def filter_line_attributes(spark, folder, categories=("Polo", "Shirt"), price=(500.0, 2000.0), coupons=("EID20",)):
+def filter_line_attributes(spark, folder, categories=("Polo", "Shirt"), price=(500.0, 2000.0), coupons=("EID20",), skus=(),
+                           colours=(), sizes=(), fits=(), platforms=(), is_bundle: bool | None = None):
+    """Order lines that pass every filter; texts compare exactly, and an empty list, range or flag filters nothing."""
     shop = _shop(spark, folder)
-    attrs = ingest_line_attributes(shop.order_docs)
-    cats = shop.products.select("product_id", "categories")
-    j = attrs.join(cats, "product_id", "left")
-    cond = F.lit(True)
-    if categories:
-        cond = cond & F.coalesce(F.arrays_overlap("categories", F.array(*[F.lit(c) for c in categories])), F.lit(False))
+    lines = ingest_line_attributes(shop.order_docs).join(shop.products.select("product_id", "categories"), "product_id", "left")
+    for column, wanted in {"categories": categories, "coupons": coupons}.items():
+        if wanted:
+            lines = lines.where(F.arrays_overlap(column, F.array(*[F.lit(c) for c in wanted])))
+    for column, wanted in {"sku": skus, "colour": colours, "size": sizes, "fit": fits, "platform": platforms}.items():
+        if wanted:
+            lines = lines.where(F.col(column).isin(*wanted))
     if price:
-        cond = cond & F.col("price").between(price[0], price[1])
-    if coupons:
-        cond = cond & F.coalesce(F.arrays_overlap("coupons", F.array(*[F.lit(c) for c in coupons])), F.lit(False))
-    return j.where(cond).select("order_id", "line_no", "product_id", "sku", "colour", "size", "price", "coupons", "is_bundle")
+        lines = lines.where(F.col("price").between(*price))
+    if is_bundle is not None:
+        lines = lines.where(F.col("is_bundle") == is_bundle)
+    return lines.select("order_id", "line_no", "product_id", "sku", "colour", "size", "price", "coupons", "is_bundle")
 
 
 def filter_orders(spark, folder, start="2025-01-01", end="2025-06-30"):

@@ -1,48 +1,88 @@
 """Stored tables: the year-partitioned sales store, the returns store, star-schema and report exports.
 
-Writes go below a folder the caller names (on a cluster, a shared one). A
-rewrite of a stored table is staged in a fresh sub-folder first and then
-published with a dynamic partition overwrite, so only the touched year
-partitions are replaced and a reader never sees a half-written year.
+Writes go below a folder the caller names (on a cluster, a shared one). The
+sales store keeps every written batch in a folder of its own, with one
+sub-folder per year, and publishes it with one small version file that names
+the current folder of every year. A reader sees the last published version
+whole, whatever a running or failed write has left behind.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.operators.common import as_date, date_range_filter
 
 SALES_KEY = ["order_id", "line_no"]
+NULL_YEAR = "year=__HIVE_DEFAULT_PARTITION__"
 
 
-def _fresh(path: str, label: str) -> str:
-    return os.path.join(path, f"_{label}-{uuid.uuid4().hex[:12]}")
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "year") -> None:
-    """Replace the partitions present in ``df``; other partitions stay as they are."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _version(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Number and content of the last published version; 0 for a new store."""
+    numbers = [int(n) for n in _names(spark, f"{path}/_versions") if n.isdigit()]
+    if not numbers:
+        return 0, {"schema": None, "folders": {}}
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    file = jvm.org.apache.hadoop.fs.Path(f"{path}/_versions/{max(numbers)}")
+    source = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return max(numbers), json.loads(jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+    finally:
+        source.close()
+
+
+def _publish(spark: SparkSession, path: str, number: int, content: dict) -> None:
+    """Make a version current by renaming its finished file into place."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target, draft = new_path(f"{path}/_versions/{number}"), new_path(f"{path}/_versions/_draft-{uuid.uuid4().hex}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps(content), "utf-8"))
+    out.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another job has published version {number} of {path}")
+
+
+def _replace_years(lines: DataFrame, path: str, cleared: list[str]) -> None:
+    """Store ``lines`` in place of the years they fall in and of the ``cleared`` year folders; other years stay."""
+    spark = lines.sparkSession
+    number, version = _version(spark, path)
+    batch = f"batch=b{uuid.uuid4().hex[:12]}"
+    lines.write.partitionBy("year").parquet(f"{path}/{batch}")
+    folders = {year: folder for year, folder in version["folders"].items() if year not in cleared}
+    folders |= {year: f"{batch}/{year}" for year in _names(spark, f"{path}/{batch}") if year.startswith("year=")}
+    _publish(spark, path, number + 1, {"schema": lines.schema.json(), "folders": folders})
 
 
 def write_sales(lines: DataFrame, path: str) -> None:
-    """Store sales lines as Parquet partitioned by year (a rerun on the same lines changes nothing)."""
-    write_partitioned(lines, path)
+    """Store sales lines by year, replacing the years present (a rerun on the same lines changes nothing)."""
+    _replace_years(lines, path, [])
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The lines of the last published version."""
+    _, version = _version(spark, path)
+    if version["schema"] is None:
+        raise FileNotFoundError(f"no sales store at {path}")
+    schema = T.StructType.fromJson(json.loads(version["schema"]))
+    if not version["folders"]:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path}/{folder}" for folder in version["folders"].values()]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
 def year_filter(start: dt.date, end: dt.date) -> Column:
@@ -61,39 +101,36 @@ def read_sales_range(spark: SparkSession, path: str, start=None, end=None, as_of
     return read_sales(spark, path).where(year_filter(s, e)).where(date_range_filter(F.col("order_date"), s, e))
 
 
-def merge_sales(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """Whole-order upsert: orders present in ``new`` keep only their new lines."""
-    ids = new.select("order_id").distinct()
+def merge_sales(existing: DataFrame, new: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+    """Whole-order upsert: orders present in ``new`` or in ``replaced`` (order_id) keep only their new lines."""
+    ids = (new if replaced is None else replaced.select("order_id").unionByName(new.select("order_id"))).select("order_id").distinct()
     kept = existing.join(ids, "order_id", "left_anti")
     return kept.unionByName(new.select(*existing.columns))
 
 
-def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame) -> None:
+def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame | None = None) -> None:
     """Upsert a batch of lines into the stored table, rewriting only the touched years.
 
-    Touched years are those of the new lines and of the stored lines of the
-    orders the batch replaces; there are only as many as calendar years, so
-    they are collected to build a partition filter.
+    ``replaced`` (order_id) names all orders of the batch, so that one whose new
+    version has no lines loses its old ones; without it, only orders with new
+    lines are replaced. Touched years are those of the new lines and of the
+    lines they replace: as many as calendar years, so they are collected. A year
+    that the batch leaves empty is cleared.
     """
-    if not table_exists(spark, path):
+    if not _version(spark, path)[0]:
         write_sales(new, path)
         return
     stored = read_sales(spark, path)
-    ids = new.select("order_id").distinct()
+    ids = (new if replaced is None else replaced.select("order_id").unionByName(new.select("order_id"))).select("order_id").distinct()
     old_years = stored.join(ids, "order_id", "left_semi").select("year")
     years = [r["year"] for r in new.select("year").union(old_years).distinct().collect()]
     if not years:  # nothing new and nothing replaced
         return
-    has_null = any(y is None for y in years)
-    concrete = [y for y in years if y is not None]
-    in_touched = F.col("year").isin(*concrete) if concrete else F.lit(False)
-    if has_null:
-        in_touched = in_touched | F.col("year").isNull()
-    touched = stored.where(in_touched)
-    merged = merge_sales(touched, new.select(*stored.columns))
-    stage = _fresh(os.path.dirname(path.rstrip("/")) or ".", "stage")
-    merged.write.mode("overwrite").partitionBy("year").parquet(stage)
-    write_partitioned(spark.read.parquet(stage).select(*stored.columns), path)
+    in_touched = F.col("year").isin(*[y for y in years if y is not None])
+    if None in years:
+        in_touched = F.col("year").isNull() | F.coalesce(in_touched, F.lit(False))
+    merged = merge_sales(stored.where(in_touched), new.select(*stored.columns), replaced)
+    _replace_years(merged, path, [NULL_YEAR if y is None else f"year={y}" for y in years])
 
 
 def merge_returns(existing: DataFrame, fresh: DataFrame, lateness_days: int = 1) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import parse_iso_ntz
@@ -65,3 +66,44 @@ def test_dedupe_and_merge_laws(spark, odd_dir):
     merged = ST.merge_returns(existing, fresh)
     assert merged.groupBy("order_id_raw", "date").count().where("count > 1").count() == 0
     assert _rows(ST.merge_returns(merged, fresh)) == _rows(merged) == _rows(fresh)
+
+
+LINE = "order_id string, line_no int, year int"
+
+
+def test_merge_clears_a_year_that_its_only_order_leaves(spark, tmp_path):
+    path = f"{tmp_path}/sales"
+    ST.write_sales(spark.createDataFrame([("1", 1, 2024), ("2", 1, 2025), ("3", 1, None)], LINE), path)
+    ST.merge_sales_into_store(spark, path, spark.createDataFrame([("1", 1, 2025), ("3", 1, 2023)], LINE))
+    assert _rows(ST.read_sales(spark, path)) == [("1", "1", "2025"), ("2", "1", "2025"), ("3", "1", "2023")]
+
+
+def test_merge_drops_the_lines_of_an_order_that_has_none_any_more(spark, tmp_path):
+    path = f"{tmp_path}/sales"
+    lines = spark.createDataFrame([("1", 1, 2024), ("2", 1, 2025)], LINE)
+    ST.write_sales(lines, path)
+    for gone, left in (("1", [("2", "1", "2025")]), ("2", [])):
+        ST.merge_sales_into_store(spark, path, lines.limit(0), spark.createDataFrame([(gone,)], "order_id string"))
+        assert _rows(ST.read_sales(spark, path)) == left
+
+
+def test_a_write_that_fails_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    path = f"{tmp_path}/sales"
+    ST.write_sales(spark.createDataFrame([("1", 1, 2024)], LINE), path)
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(ST, "_publish", fail)
+        ST.merge_sales_into_store(spark, path, spark.createDataFrame([("1", 1, 2025)], LINE))
+    assert _rows(ST.read_sales(spark, path)) == [("1", "1", "2024")]
+
+
+def test_line_filters(spark, sf_small):
+    from storelens.plans.reports import filter_line_attributes
+
+    every = filter_line_attributes(spark, sf_small, (), (), ())
+    size, colour = every.where("is_bundle").select("size", "colour").first()
+    found = filter_line_attributes(spark, sf_small, (), (), (), sizes=[size], colours=[colour], is_bundle=True)
+    assert 0 < found.count() == every.where((F.col("size") == size) & (F.col("colour") == colour) & F.col("is_bundle")).count()
