@@ -736,6 +736,54 @@ def filter_variants(df: DataFrame, categories: list[str] | None = None, products
     return out
 
 
+PERIOD_DAYS = (1, 3, 7, 15, 30, 90, 180, 270, 365)
+
+
+def report_periods(as_of, custom: tuple) -> list[tuple[str, dt.date, dt.date]]:
+    """(name, first day, last day) of every period choice: the last N days, month and year to date, a custom range."""
+    end = as_date(as_of)
+    last = [(f"last_{n}_days", end - dt.timedelta(days=n - 1), end) for n in PERIOD_DAYS]
+    to_date = [("month_to_date", end.replace(day=1), end), ("year_to_date", end.replace(month=1, day=1), end)]
+    return [*last, *to_date, ("custom", as_date(custom[0]), as_date(custom[1]))]
+
+
+def sales_period_report(orders: DataFrame, as_of, custom: tuple, scope: str = "active") -> DataFrame:
+    """Revenue, orders, customers and units of every period choice beside the equally long period before it.
+
+    Orders are first summed per day and customer, so only those sums are copied
+    to the periods that they fall in. A period without orders shows zeros.
+    """
+    periods = report_periods(as_of, custom)
+    spans = []
+    for name, start, end in periods:
+        before = start - dt.timedelta(days=1)
+        spans += [(name, "", start, end), (name, "prev_", before - (end - start), before)]
+    windows = F.array(*[
+        F.struct(F.lit(name).alias("period"), F.lit(prefix).alias("prefix"), F.lit(a).alias("a"), F.lit(b).alias("b"))
+        for name, prefix, a, b in spans
+    ])
+    daily = (
+        scoped(orders, scope).where(F.col("order_date").isNotNull()).groupBy(F.to_date("order_date").alias("day"), "customer_key")
+        .agg(F.sum("order_total").alias("revenue"), F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
+    )
+    placed = daily.select("*", F.explode(F.filter(windows, lambda w: F.col("day").between(w["a"], w["b"]))).alias("w"))
+    sums = placed.groupBy(F.col("w.period").alias("period"), F.col("w.prefix").alias("prefix")).agg(
+        money_sum(F.col("revenue")).alias("revenue"), F.sum("orders").alias("orders"),
+        F.count_distinct("customer_key").alias("customers"), F.sum("units").alias("units"),
+    )
+    measures = ["revenue", "orders", "customers", "units"]
+    wide = sums.groupBy("period").agg(*[
+        F.max(F.when(F.col("prefix") == prefix, F.col(m))).alias(prefix + m) for prefix in ("", "prev_") for m in measures
+    ])
+    shown = orders.sparkSession.createDataFrame(periods, "period string, start_date date, end_date date").join(wide, "period", "left")
+    filled = [
+        F.coalesce(prefix + m, F.lit(0)).cast("decimal(18,2)" if m == "revenue" else "bigint").alias(prefix + m)
+        for prefix in ("", "prev_") for m in measures
+    ]
+    return shown.select("period", "start_date", "end_date", *filled).withColumn(
+        "revenue_pct", pct_change(F.col("revenue").cast("double"), F.col("prev_revenue").cast("double")))
+
+
 def coupon_performance(headers: DataFrame, scope: str = "active") -> DataFrame:
     """Orders, revenue and discount per coupon code (trimmed, upper case), and each code's share of coupon orders.
 

@@ -167,6 +167,10 @@ def sales_overview_job(spark, folder, n: int = 90, as_of: str = AS_OF):
     return S.executive_kpis(stored, as_of, n)
 
 
+def sales_period_report(spark, folder, as_of: str = "2026-04-18", custom: tuple = ("2025-03-10", "2025-04-20")):
+    return S.sales_period_report(_shop(spark, folder).orders, as_of, custom)
+
+
 def sales_timeseries(spark, folder):
     return S.sales_timeseries(_shop(spark, folder).lines, "week")
 

@@ -180,3 +180,22 @@ def test_approx_reach_within_bounds(spark, sf_small):
         est = got[name]["buyers_est"]
         assert got[name]["lines"] == n
         assert est == buyers if buyers <= 100 else abs(est - buyers) <= 0.05 * buyers
+
+
+def test_period_report_compares_each_period_with_the_one_before(spark):
+    def order(k, day, total, customer="a", status="completed"):
+        return str(k), dt.datetime.fromisoformat(day), status, customer, Decimal(total), 2
+
+    orders = spark.createDataFrame(
+        [order(1, "2026-04-18T23:59:00", 100), order(2, "2026-04-17T00:00:00", 50, "b"), order(3, "2026-04-01T08:00:00", 30),
+         order(4, "2026-03-31T08:00:00", 20), order(5, "2026-04-18T08:00:00", 999, status="cancelled"),
+         order(6, "2025-04-20T22:00:00", 7), order(7, "2025-03-09T22:00:00", 14)],
+        "order_id string, order_date timestamp_ntz, status string, customer_key string, order_total decimal(18,2), units bigint",
+    )
+    got = {r.period: r for r in S.sales_period_report(orders, "2026-04-18", ("2025-03-10", "2025-04-20")).collect()}
+    assert len(got) == 12
+    one, month, year, custom = (got[p] for p in ("last_1_days", "month_to_date", "year_to_date", "custom"))
+    assert (one.revenue, one.prev_revenue, one.revenue_pct, one.units) == (100, 50, 100.0, 2)
+    assert (month.revenue, month.orders, month.customers, month.prev_revenue) == (180, 3, 2, 20)
+    assert (year.start_date, year.revenue, year.prev_orders, year.revenue_pct) == (dt.date(2026, 1, 1), 200, 0, None)
+    assert (custom.revenue, custom.prev_revenue, custom.revenue_pct) == (7, 14, -50.0)
