@@ -119,15 +119,15 @@ def tie_rank_scores(df: DataFrame, key: str, specs: list[tuple[str, bool, str]],
     The running count is exact but never global: each key's distinct values are
     cut into range buckets by approximate quantiles, bucket totals (a few dozen
     rows per key) give each bucket's offset, and the running sum is a window per
-    (key, bucket). Returns one row per ``key`` value with one column per score.
+    (key, bucket). Returns one row per row of ``df`` with one column per score; a null value has none.
     """
     cuts = rank_bucket_bounds(df, [(v, hib) for v, hib, _ in specs], buckets)
     entries = [
         F.struct(F.lit(name).alias("m"), (F.col(v).cast("double") if hib else -F.col(v).cast("double")).alias("s"))
         for v, hib, name in specs
     ]
-    long = df.select(key, F.explode(F.array(*entries)).alias("_x")).select(key, F.col("_x.m").alias("m"), F.col("_x.s").alias("s"))
-    vals = long.groupBy("m", "s").agg(F.count(F.lit(1)).alias("_cnt"))
+    long = df.select(F.explode(F.array(*entries)).alias("_x")).select("_x.m", "_x.s")
+    vals = long.where("s is not null").groupBy("m", "s").agg(F.count(F.lit(1)).alias("_cnt"))
     bucket = F.lit(0)
     for v, _, name in specs:
         b = cuts[v]
@@ -148,8 +148,14 @@ def tie_rank_scores(df: DataFrame, key: str, specs: list[tuple[str, bool, str]],
         F.greatest(F.lit(1), F.ceil(5 * (F.col("_r") - F.col("_rmin")) / (F.col("_rmax") - F.col("_rmin"))))
     )
     scored = ranked.join(F.broadcast(span), "m").select("m", "s", score.cast("int").alias("_score"))
-    joined = long.join(scored, ["m", "s"])
-    return joined.groupBy(key).agg(*[F.max(F.when(F.col("m") == name, F.col("_score"))).alias(name) for _, _, name in specs])
+    # Scores rise with the value, so the least value of each score (at most five per key) scores every row without a join.
+    least = scored.groupBy("m", "_score").agg(F.min("s").alias("low")).orderBy("m", F.desc("_score")).collect()
+
+    def scored_by_value(value: str, higher_is_better: bool, name: str) -> Column:
+        s = F.col(value).cast("double") if higher_is_better else -F.col(value).cast("double")
+        return F.coalesce(*[F.when(s >= r["low"], F.lit(r["_score"])) for r in least if r["m"] == name], F.lit(None).cast("int")).alias(name)
+
+    return df.select(key, *[scored_by_value(*spec) for spec in specs])
 
 
 def tie_rank_score(df: DataFrame, key: str, value: str, higher_is_better: bool, name: str,
