@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.common import stored
-from storelens.llm.exact_dedup import deduplicate
+from storelens.llm.exact_dedup import deduplicate, sha256
 from storelens.llm.jaccard_join import similar_groups
 from storelens.llm.packing import pack_examples, word_vocabulary
 from storelens.llm.toxicity import THRESHOLD, fit_toxicity, held_out, toxicity
@@ -25,14 +25,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    return docs.join(deduplicate(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each text; a repeated row stays once."""
+    found = deduplicate(docs).where("kept").groupBy("doc_id", "digest").count()
+    kept = stored(found.select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"), "count"), "kept")
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (sha256(F.coalesce(docs["text"], F.lit(""))) == kept["kept_digest"])
+    repeated = kept.where("count > 1")
+    if repeated.isEmpty():
+        return docs.join(kept, same, "left_semi")
+    once = docs.join(repeated, same, "left_semi").withColumn("text", F.coalesce("text", F.lit(""))).dropDuplicates(["doc_id", "text"])
+    return docs.join(kept.where("count = 1"), same, "left_semi").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares most of its five-word shingles."""
-    first = similar_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group that shares most of its five-word shingles; documents without an id stay."""
+    first = similar_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

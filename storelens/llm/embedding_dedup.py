@@ -66,13 +66,13 @@ def _visits(vectors: DataFrame, centres: np.ndarray, similarity: float) -> DataF
 def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
-    Vectors that are null, empty, zero or hold a null or non-finite component
-    link with nothing, and so do vectors of different lengths. Repeated vectors
+    Vectors that are null, empty, zero, without an id or hold a null or
+    non-finite component link with nothing, and so do vectors of different lengths. Repeated vectors
     link with each other. ``component_id`` is the smallest ``vec_id`` reachable.
     """
     spark = vectors.sparkSession
     exact = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-    sound = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
+    sound = "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
     rows = stored(exact.withColumn("sound", F.coalesce(F.expr(sound), F.lit(False))), "vectors")
     distinct = stored(
         rows.where("sound").groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
@@ -95,7 +95,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     )
     named = rows.where("sound").join(distinct.select("embedding", "node"), "embedding").select("vec_id", "node").join(groups, "node").drop("node")
     alone = rows.where("not sound").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return named.unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return named.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _compare(visits: DataFrame, similarity: float) -> DataFrame:

@@ -79,8 +79,9 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     """One row per document: the document that stays for its text, and how many share the text.
 
     Equal texts are byte-for-byte equal; a null text counts as empty. Of equal
-    texts the largest ``doc_id`` stays, so ties cannot occur while ids are
-    unique. An empty table gives no rows; other columns are ignored.
+    texts the largest ``doc_id`` stays, a null one only where no other has the
+    text; repeated rows with that id are all marked as kept. An empty table
+    gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
     landing, state = fresh_dir(spark, "fingerprints"), fresh_dir(spark, "dedup-state")
@@ -94,30 +95,31 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     rows = spark.read.schema("doc_id long, digest string, bytes long").parquet(landing)
     grouped = stored(rows.join(groups, ["digest", "bytes"]), "grouped")
     text = F.coalesce("text", F.lit(""))
-    differing = stored(_differing(docs.select("doc_id", text.alias("text")), grouped), "differing")
-    if not differing.isEmpty():
-        grouped = _regroup(grouped, differing)
-    return grouped.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")
+    texts = docs.select("doc_id", text.alias("text"), digest(text).alias("digest"))
+    colliding = stored(_colliding(texts, grouped), "colliding")
+    if not colliding.isEmpty():
+        grouped = _regroup(grouped, colliding, texts)
+    return grouped.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
-def _differing(texts: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Documents whose full text is not that of the document kept for their digest.
+def _colliding(texts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Digests that more than one text has.
 
     Each task first reduces its copies of a text to one row, so a hot text is
     compared once per task and not once per copy.
     """
-    hits = grouped.where(F.col("group_size") > 1).select("doc_id", "keep_id")
-    same = texts.join(hits, "doc_id").groupBy("keep_id", "text").agg(F.count(F.lit(1)).alias("n"), F.max("doc_id").alias("last"))
-    several = same.groupBy("keep_id").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > 1)
-    return texts.join(hits.join(several, "keep_id", "left_semi"), "doc_id")
+    hits = grouped.where(F.col("group_size") > 1).select("doc_id", "digest").distinct()
+    found = texts.join(hits, ["doc_id", "digest"], "left_semi").groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
+    return found.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > 1).select("digest")
 
 
-def _regroup(grouped: DataFrame, differing: DataFrame) -> DataFrame:
+def _regroup(grouped: DataFrame, colliding: DataFrame, texts: DataFrame) -> DataFrame:
     """Group the documents of colliding digests by their texts."""
+    differing = stored(texts.join(colliding, "digest", "left_semi"), "differing")
     own = differing.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    mended = differing.select("doc_id", "text").join(own, "text").select("doc_id", "keep_id", "group_size")
-    rest = grouped.join(mended, "doc_id", "left_anti")
-    return rest.unionByName(grouped.select("doc_id", "digest", "bytes").join(mended, "doc_id").select(*rest.columns))
+    mended = differing.join(own, "text").select("doc_id", "keep_id", "group_size", "digest")
+    rest = grouped.join(colliding, "digest", "left_anti")
+    return rest.select(*mended.columns).unionByName(mended)
 
 
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

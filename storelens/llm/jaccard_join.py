@@ -155,13 +155,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links. Null and
-    empty texts have no shingles and link with nothing; repeated texts are one
-    set; an empty table gives no rows; other columns are ignored.
+    empty texts have no shingles and link with nothing, nor do documents without
+    an id, whose ``component_id`` is null; repeated texts are one set; an empty
+    table gives no rows; other columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     signatures = stored(_signatures(docs), "signatures")
-    documents = signatures.where("doc_id is not null").select("doc_id", "n", "set_id")
-    owners = stored(documents.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "owners")
+    documents = signatures.where("slice is null").select("doc_id", "n", "set_id")
+    docs = docs.where("doc_id is not null")
+    linkable = F.col("doc_id").isNotNull() & F.col("set_id").isNotNull()
+    owners = stored(documents.where(linkable).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "owners")
 
     one_list = "over (partition by shingle)"
     lists = stored(
@@ -190,8 +193,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     groups = stored(  # as a table of its own, so that Spark can split the rows of a hot set when it joins them
         owners.join(linked, "set_id", "left").select("set_id", F.coalesce("component_id", "doc_id").alias("component_id")), "groups"
     )
-    without = documents.where("set_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return documents.join(groups, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(without)
+    without = documents.where(~linkable).select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    return documents.where(linkable).join(groups, "set_id").select("doc_id", F.col("n").alias("n_shingles"), "component_id").unionByName(without)
 
 
 def _families(near: DataFrame, first: DataFrame) -> DataFrame:

@@ -78,16 +78,16 @@ def own_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, simi
     idf = files.sparkSession.createDataFrame(list(weights.items()), "word string, idf double")
 
     candidate = rf"(?i)(^|[^a-z0-9])({'|'.join(sorted(needed))})($|[^a-z0-9])"
-    lines = files.where(F.col("text").rlike(candidate)).select("path", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = files.where(F.col("text").rlike(candidate)).select("path", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     words = (
-        lines.where(F.col("text").rlike(candidate)).select("path", "line", F.explode(_words(F.col("text"))).alias("word"))
-        .groupBy("path", "line", "word").agg(F.count(F.lit(1)).alias("n"))
+        lines.where(F.col("text").rlike(candidate)).select("path", "version", "line", F.explode(_words(F.col("text"))).alias("word"))
+        .groupBy("path", "version", "line", "word").agg(F.count(F.lit(1)).alias("n"))
         .join(F.broadcast(idf), "word", "left").withColumn("x", F.col("n") * F.coalesce("idf", F.lit(unseen)))
     )
     words = stored(words, "notice-words")
-    norms = words.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
-    products = words.join(F.broadcast(terms), "word").groupBy("path", "line", "notice", "licence").agg(F.sum(F.col("x") * F.col("weight")).alias("product"))
-    matched = products.join(norms, ["path", "line"]).select("path", "licence", F.round(F.col("product") / F.col("norm"), 9).alias("cosine"))
+    norms = words.groupBy("path", "version", "line").agg(F.sqrt(F.sum(F.col("x") * F.col("x"))).alias("norm"))
+    products = words.join(F.broadcast(terms), "word").groupBy("path", "version", "line", "notice", "licence").agg(F.sum(F.col("x") * F.col("weight")).alias("product"))
+    matched = products.join(norms, ["path", "version", "line"]).select("path", "licence", F.round(F.col("product") / F.col("norm"), 9).alias("cosine"))
     best = matched.where(F.col("cosine") >= similarity).groupBy("path", "licence").agg(F.max("cosine").alias("cosine"))
     return best.groupBy("path").agg(F.min_by(F.struct("licence", "cosine"), F.struct(-F.col("cosine"), "licence")).alias("best")).select("path", "best.*")
 
