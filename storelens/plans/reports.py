@@ -43,10 +43,9 @@ def _shop(spark: SparkSession, folder: str) -> Shop:
 
 def ingest_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the latest order documents to lines and store them partitioned by year; return the stored lines."""
-    shop = _shop(spark, folder)
     target = fresh_dir(spark, "sales")
-    ST.write_sales(shop.lines, target)  # a rerun replaces the same years with the same rows
-    return ST.read_sales(spark, target).select(*shop.lines.columns)
+    ST.refresh_sales(spark, _shop(spark, folder).path("order_docs"), target)
+    return ST.read_sales(spark, target)
 
 
 def ingest_order_headers_job(spark, folder):
@@ -88,16 +87,9 @@ def line_revenue_job(spark, folder):
     return SH.line_revenue(_shop(spark, folder).sheet)
 
 
-def _stored_sales(spark: SparkSession, shop: Shop) -> str:
-    target = fresh_dir(spark, "sales")
-    ST.write_sales(shop.lines, target)
-    return target
-
-
 def read_sales_range_job(spark, folder):
-    shop = _shop(spark, folder)
-    path = _stored_sales(spark, shop)
-    return ST.read_sales_range(spark, path, "2025-03-01", "2025-03-31").select(*LINE_COLUMNS)
+    """Lines of one month, reading only that year of the sales store."""
+    return ST.read_sales_range(spark, _shop(spark, folder).sales_store, "2025-03-01", "2025-03-31").select(*LINE_COLUMNS)
 
 
 def merge_sales_job(spark, folder):
@@ -149,22 +141,18 @@ def order_rollup(spark, folder):
 
 
 def executive_kpis(spark, folder, n: int = 90, as_of: str = AS_OF):
-    return S.executive_kpis(_shop(spark, folder).lines, as_of, n)
+    """Compare two periods, reading only the stored years that they touch."""
+    _, current_end, previous_start, _ = period_windows(as_of, n)
+    return S.executive_kpis(_shop(spark, folder).lines.where(ST.year_filter(previous_start, current_end)), as_of, n)
 
 
 def sales_overview_job(spark, folder, n: int = 90, as_of: str = AS_OF):
-    """Land order documents into the year-partitioned store, then compare periods reading only touched years."""
-    shop = _shop(spark, folder)
-    target = fresh_dir(spark, "sales")
-    for _ in range(2):  # the refresh is an upsert; running it again changes nothing
-        ST.merge_sales_into_store(spark, target, shop.lines)
-    shop.lines.agg(
+    """Refresh the sales store, record its state, then compare periods reading only touched years."""
+    _shop(spark, folder).lines.agg(
         F.count(F.lit(1)).alias("lines_read"), F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"),
         F.current_timestamp().cast("timestamp_ntz").alias("refreshed_at"),
     ).write.mode("overwrite").json(fresh_dir(spark, "sales_refresh_status"))
-    cs, ce, ps, pe = period_windows(as_of, n)
-    stored = ST.read_sales(spark, target).where(ST.year_filter(ps, ce))
-    return S.executive_kpis(stored, as_of, n)
+    return executive_kpis(spark, folder, n, as_of)
 
 
 def sales_period_report(spark, folder, as_of: str = "2026-04-18", custom: tuple = ("2025-03-10", "2025-04-20")):

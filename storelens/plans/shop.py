@@ -5,11 +5,15 @@ feed is nested) and exposes the derived inputs: canonical order lines and
 orders, the taxonomy rules, the catalogue and stock, the conformed sheet,
 classified returns and their items, and the customer identity chain. Each
 property is built once per ``Shop`` and reused, so a report that needs the
-same input twice plans it once; nothing is persisted here.
+same input twice plans it once.
+
+Sales lines come from a store partitioned by year. Set ``SALES_STORE`` in the
+session to keep it between sessions; each use brings it up to date first.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +22,23 @@ from pyspark.sql import functions as F
 from storelens.functions.catalog import Rule, add_categories, add_master, load_rules
 from storelens.operators import identity as I
 from storelens.operators.common import scoped
-from storelens.session import checkpoint_root
+from storelens.session import checkpoint_root, fresh_dir
 from storelens.sources.customers import ingest_customers
-from storelens.sources.orders import latest_order_docs, order_lines_from_docs, order_rows_from_docs, read_order_docs
+from storelens.sources.orders import latest_order_docs, order_rows_from_docs, read_order_docs
 from storelens.sources.products import ingest_products, ingest_stock, read_product_docs
 from storelens.sources.returns import classify_returns_split, extract_return_items, partial_amount_expr
 from storelens.sources.sheets import conform_sheet_sales, read_sheet_text
+from storelens.sources.store import read_sales, refresh_sales
 from storelens.sources.tables import load_table, table_path
 
 AS_OF = "2026-04-30"
 
+#: Session setting that names the shared folder of lasting sales stores.
+SALES_STORE = "spark.storelens.sales.store"
+
+# Where sessions without that setting keep their sales stores, by application.
+_SESSION_STORES: dict[str, str] = {}
+
 # Derived tables checkpointed in this process, keyed by input signature and name.
 _SHARED: dict[tuple, DataFrame] = {}
 
@@ -56,13 +67,26 @@ class Shop:
 
     @cached_property
     def latest_docs(self) -> DataFrame:
-        """The latest version of every order document (one shuffle on the order id, shared by lines and orders)."""
+        """The latest version of every order document."""
         return latest_order_docs(self.order_docs)
 
+    @cached_property
+    def sales_store(self) -> str:
+        """The stored sales lines of this folder of raw tables, up to date with its order documents."""
+        root = self.spark.conf.get(SALES_STORE, None)
+        if not root:
+            application = self.spark.sparkContext.applicationId
+            if application not in _SESSION_STORES:
+                _SESSION_STORES[application] = fresh_dir(self.spark, "sales-stores")
+            root = _SESSION_STORES[application]
+        path = f"{root}/{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
+        refresh_sales(self.spark, self.path("order_docs"), path)
+        return path
+
     @cached_property
     def lines(self) -> DataFrame:
-        """Canonical order lines of the latest version of every order (all statuses)."""
-        return order_lines_from_docs(self.latest_docs)
+        """Canonical order lines of the latest version of every order (all statuses), read from the sales store."""
+        return read_sales(self.spark, self.sales_store)
 
     @cached_property
     def active_lines(self) -> DataFrame:

@@ -57,9 +57,9 @@ ORDER_DOC_SCHEMA = T.StructType(
 )
 
 
-def read_order_docs(spark: SparkSession, path: str) -> DataFrame:
+def read_order_docs(spark: SparkSession, *paths: str) -> DataFrame:
     """Read landed order documents (Parquet) with the declared nested schema."""
-    return spark.read.schema(ORDER_DOC_SCHEMA).parquet(path)
+    return spark.read.schema(ORDER_DOC_SCHEMA).parquet(*paths)
 
 
 def latest_order_docs(docs: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ Writes go below a folder the caller names (on a cluster, a shared one). The
 sales store keeps every written batch in a folder of its own, with one
 sub-folder per year, and publishes it with one small version file that names
 the current folder of every year. A reader sees the last published version
-whole, whatever a running or failed write has left behind.
+whole, whatever a running or failed write has left behind. The version file
+also lists the landed document files that the store covers, so a refresh reads
+no document unless something new has landed.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.common import as_date, date_range_filter
+from storelens.session import checkpoint_root
+from storelens.sources.orders import ingest_order_lines, read_order_docs
 
 SALES_KEY = ["order_id", "line_no"]
 NULL_YEAR = "year=__HIVE_DEFAULT_PARTITION__"
@@ -57,15 +61,19 @@ def _publish(spark: SparkSession, path: str, number: int, content: dict) -> None
         raise RuntimeError(f"another job has published version {number} of {path}")
 
 
-def _replace_years(lines: DataFrame, path: str, cleared: list[str]) -> None:
-    """Store ``lines`` in place of the years they fall in and of the ``cleared`` year folders; other years stay."""
+def _replace_years(lines: DataFrame, path: str, cleared: list[str], landed: dict[str, str] | None = None) -> None:
+    """Store ``lines`` in place of the years they fall in and of the ``cleared`` year folders; other years stay.
+
+    ``landed`` names the document files that the store covers from now on.
+    """
     spark = lines.sparkSession
     number, version = _version(spark, path)
     batch = f"batch=b{uuid.uuid4().hex[:12]}"
     lines.write.partitionBy("year").parquet(f"{path}/{batch}")
     folders = {year: folder for year, folder in version["folders"].items() if year not in cleared}
     folders |= {year: f"{batch}/{year}" for year in _names(spark, f"{path}/{batch}") if year.startswith("year=")}
-    _publish(spark, path, number + 1, {"schema": lines.schema.json(), "folders": folders})
+    covered = version.get("landed", {}) if landed is None else landed
+    _publish(spark, path, number + 1, {"schema": lines.schema.json(), "folders": folders, "landed": covered})
 
 
 def write_sales(lines: DataFrame, path: str) -> None:
@@ -108,14 +116,49 @@ def merge_sales(existing: DataFrame, new: DataFrame, replaced: DataFrame | None
     return kept.unionByName(new.select(*existing.columns))
 
 
-def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame | None = None) -> None:
+def _landed_files(spark: SparkSession, table: str) -> dict[str, str]:
+    """Size and time of every data file of a landed table, stored as one file or as a folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    files = {}
+    while found.hasNext():
+        file = found.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            files[file.getPath().toString()] = f"{file.getLen()}@{file.getModificationTime()}"
+    return files
+
+
+def refresh_sales(spark: SparkSession, order_docs: str, path: str) -> None:
+    """Bring the store at ``path`` up to date with the landed table ``order_docs``.
+
+    Orders that occur in new files are taken anew, in all their versions, and
+    merged. Without new files nothing is read or written. When a covered file
+    has changed or gone, the whole store is built again.
+    """
+    _, version = _version(spark, path)
+    covered, landed = version.get("landed", {}), _landed_files(spark, order_docs)
+    if landed == covered:
+        return
+    docs = read_order_docs(spark, order_docs)
+    if not covered or not covered.items() <= landed.items():
+        _replace_years(ingest_order_lines(docs), path, list(version["folders"]), landed)
+        return
+    ids = read_order_docs(spark, *sorted(landed.keys() - covered.keys())).select("id").distinct()
+    checkpoint_root(spark)
+    lines = ingest_order_lines(docs.join(ids, "id", "left_semi")).checkpoint()
+    merge_sales_into_store(spark, path, lines, ids.select(F.col("id").cast("string").alias("order_id")), landed)
+
+
+def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame | None = None,
+                           landed: dict[str, str] | None = None) -> None:
     """Upsert a batch of lines into the stored table, rewriting only the touched years.
 
     ``replaced`` (order_id) names all orders of the batch, so that one whose new
     version has no lines loses its old ones; without it, only orders with new
     lines are replaced. Touched years are those of the new lines and of the
     lines they replace: as many as calendar years, so they are collected. A year
-    that the batch leaves empty is cleared.
+    that the batch leaves empty is cleared. ``landed`` is recorded with the
+    version, as in ``refresh_sales``.
     """
     if not _version(spark, path)[0]:
         write_sales(new, path)
@@ -124,13 +167,13 @@ def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, repla
     ids = (new if replaced is None else replaced.select("order_id").unionByName(new.select("order_id"))).select("order_id").distinct()
     old_years = stored.join(ids, "order_id", "left_semi").select("year")
     years = [r["year"] for r in new.select("year").union(old_years).distinct().collect()]
-    if not years:  # nothing new and nothing replaced
+    if not years and landed is None:  # nothing new and nothing replaced
         return
     in_touched = F.col("year").isin(*[y for y in years if y is not None])
     if None in years:
         in_touched = F.col("year").isNull() | F.coalesce(in_touched, F.lit(False))
     merged = merge_sales(stored.where(in_touched), new.select(*stored.columns), replaced)
-    _replace_years(merged, path, [NULL_YEAR if y is None else f"year={y}" for y in years])
+    _replace_years(merged, path, [NULL_YEAR if y is None else f"year={y}" for y in years], landed)
 
 
 def merge_returns(existing: DataFrame, fresh: DataFrame, lateness_days: int = 1) -> DataFrame:

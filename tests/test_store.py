@@ -107,3 +107,23 @@ def test_line_filters(spark, sf_small):
     size, colour = every.where("is_bundle").select("size", "colour").first()
     found = filter_line_attributes(spark, sf_small, (), (), (), sizes=[size], colours=[colour], is_bundle=True)
     assert 0 < found.count() == every.where((F.col("size") == size) & (F.col("colour") == colour) & F.col("is_bundle")).count()
+
+
+def test_refresh_reads_only_what_has_landed_since(spark, sf_small, tmp_path):
+    docs = read_order_docs(spark, os.path.join(sf_small, "order_docs.parquet"))
+    modified = parse_iso_ntz(F.col("date_modified")) < F.lit(dt.datetime(2025, 7, 1)).cast("timestamp_ntz")
+    landing, path = f"{tmp_path}/order_docs.parquet", f"{tmp_path}/sales"
+    columns = ["order_id", "line_no", "status", "item_name", "qty", "order_total", "year"]
+    for part in (docs.where(~F.coalesce(modified, F.lit(False))), docs.where(modified)):  # later versions land first
+        part.write.mode("append").parquet(landing)
+        for _ in range(2):
+            ST.refresh_sales(spark, landing, path)
+        assert _rows(ST.read_sales(spark, path).select(columns)) == _rows(ingest_order_lines(spark.read.parquet(landing)).select(columns))
+    assert len([n for n in os.listdir(f"{path}/_versions") if n.isdigit()]) == 2
+
+
+def test_period_comparison_reads_the_touched_years_of_the_store(spark, sf_small):
+    from storelens.plans.reports import executive_kpis
+
+    plan = executive_kpis(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "order_docs" not in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
