@@ -335,6 +335,17 @@ def forecast_sarima(series: DataFrame, horizon: int = HORIZON, min_days: int = 3
     return series.groupBy("master_name").applyInPandas(run, schema)
 
 
+def forecast_with(series: DataFrame, models: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Forecast each series with its own model from ``models`` (master_name, winner, ...), over its whole history."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        values = pdf["value"].to_numpy(dtype=float)
+        return _forecast_rows(str(pdf["master_name"].iloc[0]), _model_forecast(pdf["winner"].iloc[0], pdf["day"], values, horizon))
+
+    return series.join(models.select("master_name", "winner"), "master_name").groupBy("master_name").applyInPandas(run, FORECAST_SCHEMA)
+
+
 BEST_SCHEMA = (
     "master_name string, points int, intermittent boolean, holdout int, models array<string>, "
     "maes array<double>, winner string, winner_mae double"

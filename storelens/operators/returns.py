@@ -471,10 +471,13 @@ def return_heatmap(returns: DataFrame, matched: DataFrame) -> DataFrame:
 
 
 def _trend(cur: Column, prev: Column) -> Column:
+    """Change against the period before as readers see it: ``▲ +7.4%``, ``▼ 12.0%``, ``new`` or ``flat``."""
+    share = F.bround(F.abs(100.0 * (cur - prev).cast("double") / F.nullif(prev, F.lit(0)).cast("double")), 1)
     return (
-        F.when((prev == 0) & (cur > 0), F.lit("new"))
-        .when(cur == prev, F.lit("flat"))
-        .otherwise(F.format_string("%.1f%%", 100.0 * (cur - prev).cast("double") / prev.cast("double")))
+        F.when(cur == prev, F.lit("flat"))
+        .when(prev == 0, F.lit("new"))
+        .when(cur > prev, F.format_string("▲ +%.1f%%", share))
+        .otherwise(F.format_string("▼ %.1f%%", share))
     )
 
 

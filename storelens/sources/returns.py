@@ -136,6 +136,8 @@ def typed_returns(sheet: DataFrame) -> DataFrame:
         txt("courier_reason").alias("courier_reason"),
         txt("customer_reason").alias("customer_reason"),
         txt("delivery_issue").alias("delivery_issue"),
+        F.nullif(txt("fu_status"), F.lit("")).alias("follow_up"),
+        F.coalesce(F.lower(txt("inventory_updated")).isin("yes", "true", "1"), F.lit(False)).alias("restocked"),
         reject.alias("reject_reason"),
         F.col("_sheet_pos"),
     )
@@ -156,7 +158,7 @@ def latest_per_return(rows: DataFrame, keep: list[str]) -> DataFrame:
 def classify_returns_split(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept returns, rejected rows with their reason)."""
     typed = typed_returns(sheet)
-    kept = latest_per_return(typed.where(F.col("reject_reason").isNull()), CLASSIFIED_COLUMNS + ["delivery_issue"])
+    kept = latest_per_return(typed.where(F.col("reject_reason").isNull()), CLASSIFIED_COLUMNS + ["delivery_issue", "follow_up", "restocked"])
     rejected = typed.where(F.col("reject_reason").isNotNull()).drop("_sheet_pos")
     return kept, rejected
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from storelens.operators.common import as_date, date_range_filter
 from storelens.session import checkpoint_root
+from storelens.functions.parsing import parse_iso_ntz
 from storelens.sources.orders import ingest_order_lines, read_order_docs
 
 SALES_KEY = ["order_id", "line_no"]
@@ -149,6 +150,53 @@ def refresh_sales(spark: SparkSession, order_docs: str, path: str) -> None:
     merge_sales_into_store(spark, path, lines, ids.select(F.col("id").cast("string").alias("order_id")), landed)
 
 
+#: One row per refresh: what landed, what the store held afterwards, and where the landed versions are listed.
+REFRESHES = (
+    "refresh_no int, documents long, added long, replaced long, stored_orders long, stored_lines long, "
+    "range_start timestamp_ntz, range_end timestamp_ntz, refreshed_at timestamp_ntz, landed string"
+)
+VERSIONS = "id long, version struct<modified: timestamp_ntz, text: string>"
+
+
+def refreshes(spark: SparkSession, path: str) -> DataFrame:
+    """The record of all finished refreshes of a store that is fed batch by batch."""
+    folders = [f"{path}/refreshes/{name}" for name in _names(spark, f"{path}/refreshes")]
+    return spark.read.schema(REFRESHES).parquet(*folders) if folders else spark.createDataFrame([], REFRESHES)
+
+
+def fold_in_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Fold a batch of order documents into the store at ``path``; returns the record of all refreshes.
+
+    A later version of an order replaces all its lines, even if it has none; an
+    equal or older one changes nothing. A refresh that fails leaves the last
+    complete store readable and is not on record, so it can simply run again.
+    """
+    done = refreshes(spark, path).select("refresh_no", "landed").collect()
+    number, landed = 1 + max((r.refresh_no for r in done), default=0), f"{path}/landed-orders/{uuid.uuid4().hex}"
+    known = spark.read.schema(VERSIONS).parquet(*[r.landed for r in done]) if done else spark.createDataFrame([], VERSIONS)
+    known = known.groupBy("id").agg(F.max("version").alias("known"))
+    version = F.struct(parse_iso_ntz(F.col("date_modified")).alias("modified"), F.col("date_modified").alias("text"))
+    batch = docs.groupBy("id").agg(F.max(version).alias("version"), F.count(F.lit(1)).alias("documents")).join(known, "id", "left")
+    batch.select("id", "version", "known", "documents").write.parquet(landed)
+    batch = spark.read.schema(f"{VERSIONS}, known struct<modified: timestamp_ntz, text: string>, documents long").parquet(landed)
+    later = F.col("known").isNotNull() & (F.col("version") > F.col("known"))
+    counts = batch.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"), F.count_if(F.col("known").isNull()).alias("added"),
+                       F.count_if(later).alias("replaced")).first()
+    if counts.added or counts.replaced or number == 1:
+        ids = batch.where(F.col("known").isNull() | later).select("id")
+        checkpoint_root(spark)
+        lines = ingest_order_lines(docs.join(ids, "id", "left_semi")).checkpoint()
+        merge_sales_into_store(spark, path, lines, ids.select(F.col("id").cast("string").alias("order_id")))
+    state = read_sales(spark, path).agg(
+        F.count_distinct("order_id").alias("stored_orders"), F.count(F.lit(1)).alias("stored_lines"),
+        F.min("order_date").alias("range_start"), F.max("order_date").alias("range_end"))
+    values = {"refresh_no": number, **counts.asDict(), "landed": landed}
+    row = state.withColumns({name: F.lit(value) for name, value in values.items()}).withColumn("refreshed_at", F.localtimestamp())
+    row.selectExpr(*[f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[0]}" for c in REFRESHES.split(", ")]).write.parquet(
+        f"{path}/refreshes/{uuid.uuid4().hex}")
+    return refreshes(spark, path)
+
+
 def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame | None = None,
                            landed: dict[str, str] | None = None) -> None:
     """Upsert a batch of lines into the stored table, rewriting only the touched years.
