@@ -415,8 +415,7 @@ def returns_net_sales_job(spark, folder):
         merged.write.mode("overwrite").parquet(stage)
         store = stage
     stored = spark.read.parquet(store)
-    sales_path = _stored_sales(spark, shop)
-    lines = ST.read_sales(spark, sales_path)
+    lines = ST.read_sales(spark, shop.sales_store)
     sales = scoped(lines, "active")  # only the gross leaves out inactive orders: their lines can come back too
     items = RS.extract_return_items(stored)
     R.price_return_items(items, stored, lines).write.mode("overwrite").parquet(fresh_dir(spark, "priced_items"))
