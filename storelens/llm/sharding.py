@@ -6,10 +6,10 @@ the largest dot product with that vector, largest groups first, among those that
 have bytes to spare: bytes are the measure that must come out equal.
 
 Groups above ``HEAVY`` of any measure are few however large the corpus (their
-shares add up to one per measure), so they are placed first, in one step; those
-above ``PIECE`` of a shard are split, since no shard could hold them beside its
-fair share. All others are placed per partition, each partition filling every
-shard in proportion to the room that the heavy groups left.
+shares add up to one per measure), so they are placed first, in one step. Only
+those larger than a whole shard are split, into as few pieces as fit. All others
+are placed per partition, each partition filling every shard in proportion to the
+room that the heavy groups left, which evens out the bytes.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from storelens.llm.common import stored
 from storelens.sources.tables import load_table
 
 HEAVY = 1 / 4096
-PIECE = 1 / 4
 ROWS_PER_BUCKET = 1000
 MEASURES = ["bytes", "tokens", "rows"]
 
@@ -55,11 +54,12 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     groups = stored(rows.groupBy("group_key").agg(*sums).withColumn("share", share), "groups")
 
     # At most one per HEAVY of each measure, so both tables below are small by construction.
-    large = groups.where(F.col("share") > HEAVY).select("group_key", F.ceil(F.col("share") * (shards / PIECE)).alias("pieces"))
+    large = groups.where(F.col("share") > HEAVY).select("group_key", F.ceil(F.col("share") * shards).alias("pieces"))
     dealt = rows.join(F.broadcast(large), "group_key").withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))).drop("pieces")
     heavy = dealt.groupBy("group_key", "piece").agg(*sums).orderBy("group_key", "piece").toPandas()
     room = np.full((shards, len(MEASURES)), 1 / shards)
     heavy["shard"] = place((heavy[MEASURES] / [whole[m] for m in MEASURES]).to_numpy(float), room)
+    left = np.maximum(room, 0)
     spark = rows.sparkSession
     placed = spark.createDataFrame(heavy[["group_key", "piece", "shard"]].values.tolist(), "group_key long, piece long, shard int")
 
@@ -67,7 +67,7 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
         if parts := [batch for batch in batches if len(batch)]:
             held = pd.concat(parts)
             vectors = (held[MEASURES] / [whole[m] for m in MEASURES]).to_numpy(float)
-            own = room * vectors.sum(0) / np.maximum(room.sum(0), 1e-12)
+            own = left * vectors.sum(0) / np.maximum(left.sum(0), 1e-12)
             yield pd.DataFrame({"group_key": held["group_key"], "shard": place(vectors, own)})
 
     light = groups.where(F.col("share") <= HEAVY).select("group_key", *MEASURES).repartition("group_key")

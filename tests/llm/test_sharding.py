@@ -38,6 +38,18 @@ def test_hot_and_odd_texts(spark, tmp_path):
     assert loads[:, 0].max() / loads[:, 0].min() < 1.05
 
 
+def test_copies_that_fit_into_a_shard_stay_together(spark, tmp_path):
+    short, long, most = "short", "a longer text " * 40, "more than one shard holds"
+    texts = {k: f"text {k} " * (k % 17 + 1) for k in range(6000)}
+    texts |= {k: short for k in range(0, 6000, 20)} | {k: long for k in range(1, 6000, 60)} | {k: most for k in range(2, 6000, 5)}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = shard_documents(spark, str(tmp_path)).collect()
+    loads = check(rows, texts)
+    assert loads[:, 0].max() / loads[:, 0].min() < 1.05
+    shards = {text: len({r.shard for r in rows if texts[r.doc_id] == text}) for text in (short, long, most)}
+    assert shards == {short: 1, long: 1, most: 2}
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert shard_documents(spark, str(tmp_path)).collect() == []
