@@ -2,7 +2,7 @@ import math
 import re
 from collections import Counter
 
-from storelens.llm.license_scan import NOTICES, scan_licences
+from storelens.llm.license_scan import NOTICES, full_texts, scan_licences
 
 FILES = [  # Files made up for the test.
     ("a/LICENSE", "Some title\nReleased under the MIT License."),
@@ -56,3 +56,30 @@ def test_equals_plain_walk(spark):
     assert {r.path: (r.licence, r.found_in) for r in rows if r.path} == {p: v for p, v in expected.items() if p}
     assert expected["a/b/c/deep.py"] == ("GPL-3.0", "a/b/COPYING.txt") and expected["a/bc/y.py"] == ("MIT", "a/LICENSE")
     assert scan_licences(df.limit(0)).collect() == []
+
+
+def test_wrapped_and_shared_notices_and_full_texts(spark):
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+import os"""
+    go = """// Copyright 2009 The Go Authors. All rights reserved.
+// Use of this source code is governed by a BSD-style
+// license that can be found in the LICENSE file.
+
+package main"""
+    files = {  # Files made up for the test.
+        "h/three.py": (gnu.format(3), "GPL-3.0"), "h/two.py": (gnu.format(2), "GPL-2.0"), "h/main.go": (go, "BSD-3-Clause"),
+        "h/one_line.py": (gnu.format(3).replace("\n# ", " "), "GPL-3.0"),
+        "h/acme.c": ("/* Copyright (c) 2020 Acme Inc. All rights reserved. */", "proprietary"),
+        "h/after.c": ("This tool sorts the mail of a whole office. Released under the MIT License. Enjoy!", "MIT"),
+        "h/narrow.c": ("Licensed under\nthe Apache\nLicense,\nVersion 2.0.", "Apache-2.0"),
+        "h/none.c": ("The version of this program sorts mail, and all of it is free.", None),
+    }
+    for licence, text in full_texts():
+        files |= {f"{licence}/LICENSE": (f"Copyright (c) 2020 Acme Inc. All rights reserved.\n\n{text}", licence), f"{licence}/src/x.c": ("int x;", licence)}
+    rows = scan_licences(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.licence for r in rows} == {p: licence for p, (_, licence) in files.items()}
