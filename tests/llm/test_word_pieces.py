@@ -26,9 +26,10 @@ def test_ids_and_decoded_text_equal_the_library(spark):
 
 def test_random_letters_equal_the_library():
     library, words, rng = Tokenizer.from_file(word_vocabulary()), WordPieces(word_vocabulary()), random.Random(5)
-    for _ in range(3000):
-        text = "".join(rng.choices("aeinorst'é1Σ .-ñ中", k=rng.randint(1, 40)))
-        assert memoryview(words.encode(text)).cast("i").tolist() == library.encode(text, add_special_tokens=False).ids, text
+    texts = ["".join(rng.choices("aeinorst'é1Σ .-ñ中", k=rng.randint(1, 40))) for _ in range(3000)]
+    texts += ["".join(rng.choices("aeinorst", k=k)) for k in range(1, 200)]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert memoryview(ids).cast("i").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_a_word_ten_times_as_long_takes_about_ten_times_as_long():
@@ -37,7 +38,7 @@ def test_a_word_ten_times_as_long_takes_about_ten_times_as_long():
     for size in (20_000, 200_000):
         text = "".join(rng.choices("etaoinshr", k=size))
         start = time.process_time()
-        words.encode(text)
+        list(words.encode([text]))
         taken.append(time.process_time() - start)
     assert taken[1] < 40 * taken[0]
 
