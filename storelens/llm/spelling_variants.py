@@ -24,6 +24,7 @@ from storelens.llm.common import stored
 
 MIN_LENGTH, MIN_COUNT, RATIO = 7, 2, 10
 PARTS = 4
+LONG = 1000
 
 
 def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -51,6 +52,21 @@ def signatures(word: Column, length: Column, shift: int) -> Column:
     ])
 
 
+def one_edit() -> Column:
+    """Whether ``a.word`` becomes ``b.word``, which is as long or one letter longer, by one edit.
+
+    The usual edit distance takes time with the square of the length, so very
+    long words are compared from the end of their common beginning, which is
+    found by halving.
+    """
+    beginning = (
+        "aggregate(transform(sequence(0, 30), k -> shiftleft(1, 30 - k)), 0, (p, k) -> "
+        "if(k <= length(a.word) - p and substr(a.word, p + 1, k) = substr(b.word, p + 1, k), p + k, p))"
+    )
+    ends_equal = f"substr(a.word, {beginning} + if(length(a.word) = length(b.word), 2, 1)) = substr(b.word, {beginning} + 2)"
+    return F.expr(f"if(length(a.word) > {LONG}, a.word != b.word and {ends_equal}, levenshtein(a.word, b.word, 1) = 1)")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Both directions of every pair of distinct words one edit apart: word, near, near_n. ``words`` has ``word`` and its count ``n``."""
     length = F.length("word")
@@ -59,7 +75,7 @@ def near_words(words: DataFrame) -> DataFrame:
         words.select("word", "n", F.explode(longer).alias("signature"), F.lit(True).alias("longer"))
     )
     a, b = signed.where("not longer").alias("a"), signed.alias("b")
-    candidates = a.join(b, "signature").where("b.longer or a.word < b.word").where("levenshtein(a.word, b.word, 1) = 1")
+    candidates = a.join(b, "signature").where("b.longer or a.word < b.word").where(one_edit())
     one_way = lambda x, y: F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("near_n"))
     return candidates.select(F.inline(F.array(one_way("a", "b"), one_way("b", "a")))).repartition("word").distinct()
 

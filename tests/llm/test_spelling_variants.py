@@ -57,7 +57,8 @@ def test_forms_are_followed_to_the_last_and_ties_go_to_the_smallest(spark):
 
 def test_very_long_short_and_missing_words(spark):
     long = "ab" * 20_000
-    words = [None, "", "short", None, ""] + [long, long + "a"] * 2 + ["aaaaaaa", "aaaaaaaa", "aaaaaaaaa"] * 3
+    edited = [long, long + "a", long[:-1], "b" + long[1:], long[:9000] + "c" + long[9001:], long[:9000] + "cd" + long[9002:], long[::-1], "a" + long]
+    words = [None, "", "short", None, ""] + edited * 2 + ["aaaaaaa", "aaaaaaaa", "aaaaaaaaa"] * 3
     assert found(spark, words) == brute_force(words)
     assert found(spark, ["ab", "abc"], min_length=2, min_count=1) == [("ab", "", "ab", 1, 1, 0), ("abc", "", "abc", 1, 1, 0)]
     assert found(spark, []) == []
