@@ -21,10 +21,13 @@ from storelens.llm.common import stored
 from storelens.session import fresh_dir
 from storelens.sources.tables import load_table
 
-#: Keyed state on disk. Reserving disk ahead of writing would cost 4 MB for every partition of the state, however small.
+#: Keyed state on disk. Reserving disk ahead of writing would cost 4 MB for every partition of the state, however small;
+#: all partitions of an executor share one bounded cache.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
 }
 
 

@@ -36,7 +36,7 @@ MAX_TOKENS = 4096
 MAX_SEGMENTS = 2048
 OPEN_SEQUENCES = 32
 END_ID = 2
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 PIECES = T.StructType(
     [long("doc_id"), long("start"), long("length"), long("ids_crc32"), long("doc_tokens"), long("sequence_id"),

@@ -30,17 +30,22 @@ from storelens.llm.common import stored
 from storelens.sources.tables import load_table
 
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 200_000
 MIN_DOCUMENTS = 3
 PRIOR = 2.0
 DRIFT = 0.7
 SHORTEST_STEM, LONGEST_STEM = 3, 16
 THRESHOLD = 0.7
 SIGNIFICANT = 0.01
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+def beginnings(word: str) -> list[str]:
+    """The beginnings of a word that have a score of their own, shortest first, the whole word last."""
+    found = [word[:k] for k in range(SHORTEST_STEM, min(len(word), LONGEST_STEM) + 1)]
+    return [*found, word] if len(word) > LONGEST_STEM else found
+
+
 class WordScores(dict):
     """Score of any word: that of its longest known beginning. Remembers a bounded number of words."""
 
@@ -51,8 +56,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > CACHED_WORDS:
             self.clear()
-        stems = (word[:k] for k in range(min(len(word), LONGEST_STEM), SHORTEST_STEM - 1, -1))
-        self[word] = score = next((self.stems[s] for s in stems if s in self.stems), 0.0) - DRIFT
+        self[word] = score = next((self.stems[s] for s in reversed(beginnings(word)) if s in self.stems), 0.0) - DRIFT
         return score
 
 
@@ -133,7 +137,7 @@ def _stem_counts(examples: DataFrame) -> DataFrame:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 words = {w.lower() for w in WORDS.findall(text)}
-                seen[toxic].update({w[:k] for w in words for k in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)})
+                seen[toxic].update({stem for w in words for stem in beginnings(w)})
         stems = list(seen[0].keys() | seen[1].keys())
         yield pd.DataFrame({"stem": stems, "clean": [seen[0][s] for s in stems], "toxic": [seen[1][s] for s in stems]})
 
@@ -145,7 +149,7 @@ def stem_scores(counts: list[tuple[str, int, int]], clean: int, toxic: int) -> d
     """Log-odds per stem, each smoothed towards the stem one letter shorter."""
     share: dict[str, float] = {}
     for stem, in_clean, in_toxic in sorted(counts):
-        parent = next((share[stem[:k]] for k in range(len(stem) - 1, 0, -1) if stem[:k] in share), 0.5)
+        parent = next((share[s] for s in reversed(beginnings(stem[:-1])) if s in share), 0.5)
         estimate = (in_toxic + PRIOR * parent) / (in_toxic + in_clean * toxic / clean + PRIOR)
         share[stem] = min(max(estimate, 1e-4), 1 - 1e-4)
     return {stem: math.log(p / (1 - p)) for stem, p in share.items()}
@@ -194,8 +198,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     if not all(size.get((part, kind)) for part in (True, False) for kind in (0, 1)):
         return ToxicityModel()
     counts = _stem_counts(examples.where("not calibrate")).where(F.col("clean") + F.col("toxic") >= MIN_DOCUMENTS)
-    bounded = counts.orderBy(F.desc(F.col("clean") + F.col("toxic")), "stem").limit(MAX_STEMS)
-    model = ToxicityModel(stem_scores([tuple(r) for r in bounded.collect()], size[False, 0], size[False, 1]))
+    model = ToxicityModel(stem_scores([tuple(r) for r in counts.collect()], size[False, 0], size[False, 1]))
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scores = WordScores(model.stems)
