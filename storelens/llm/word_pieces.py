@@ -200,6 +200,9 @@ class WordPieces:
             yield from (b"".join(map(self.words.__getitem__, words)) for words in split)
             self._forget(new)
 
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
+
 
 _LOADED: dict[str, WordPieces] = {}
 
@@ -211,44 +214,41 @@ def vocabulary(path: str) -> WordPieces:
     return _LOADED[path]
 
 
-def encoder(path: str) -> Callable[[str], Column]:
-    """A column function from texts to their ids. A null or empty text has no ids."""
+def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``decoded`` text of every row.
+
+    The decoded text is that of ``decode_ids``. Null texts count as empty: no
+    ids and an empty decoded text. Rows with equal or null ids are encoded one
+    by one, an empty table gives no rows, and other columns are ignored.
+    """
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(path)
-        for texts in batches:
-            found = list(words.encode([text or "" for text in texts.to_pylist()]))
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+        for batch in batches:
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for some in by_bytes(texts):
+                found = list(words.encode(texts[some]))
+                ends = np.cumsum([0, *map(len, found)]) // 4
+                ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
+                decoded = pa.array([words.decode(np.frombuffer(one, np.int32)) for one in found], pa.string())
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[some], lists, decoded], ["doc_id", "ids", "decoded"])
 
-    return encode
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
 
 
-def decoder(path: str) -> Callable[[str], Column]:
+def decode_ids(path: str) -> Callable[[str], Column]:
     """A column function from ids to the written forms of their pieces, joined by blanks. Null ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = vocabulary(path).names
+        words = vocabulary(path)
         for lists in batches:
-            yield pa.array([" ".join(map(names.__getitem__, ids.values.to_numpy().tolist())) if ids.is_valid else "" for ids in lists], pa.string())
+            yield pa.array([words.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists], pa.string())
 
     return decode
 
 
-def encode_texts(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``decoded`` text of every row.
-
-    Null texts count as empty: no ids and an empty decoded text. Rows with
-    equal or null ids are encoded one by one, an empty table gives no rows, and
-    other columns are ignored.
-    """
-    encoded = docs.select("doc_id", encoder(path)("text").alias("ids"))
-    return encoded.select("doc_id", "ids", decoder(path)("ids").alias("decoded"))
-
-
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and checksums of the ids and the decoded text of every document of the folder."""
     found = encode_texts(load_table(spark, folder, "documents"), word_vocabulary())

@@ -5,7 +5,7 @@ import time
 from tokenizers import Tokenizer
 
 from storelens.llm.packing import word_vocabulary
-from storelens.llm.word_pieces import WordPieces, encode_documents, encode_texts
+from storelens.llm.word_pieces import WordPieces, decode_ids, encode_documents, encode_texts
 from storelens.sources.tables import load_table
 
 # Texts made up for the test.
@@ -16,8 +16,9 @@ ODD = [None, "", "  ", "Don't we'll   STOP'S", "a b\x1cc\td\r\ne", "<|endoftext|
 def test_ids_and_decoded_text_equal_the_library(spark):
     library = Tokenizer.from_file(word_vocabulary())
     df = spark.createDataFrame([(k, t, 1, "x") for k, t in enumerate(ODD)], "doc_id long, text string, ids int, decoded string")
-    rows = {r.doc_id: r for r in encode_texts(df, word_vocabulary()).collect()}
-    assert len(rows) == len(ODD)
+    encoded = encode_texts(df, word_vocabulary())
+    rows = {r.doc_id: r for r in encoded.withColumn("again", decode_ids(word_vocabulary())("ids")).collect()}
+    assert len(rows) == len(ODD) and all(r.again == r.decoded for r in rows.values())
     for k, text in enumerate(ODD):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert rows[k].ids == ids, text
