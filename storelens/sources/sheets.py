@@ -9,9 +9,11 @@ the plan is built; the data itself goes through one ``select``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.functions.parsing import MONEY, blank_to_null, money_or_zero, number_or_zero, parse_month_first_ntz
 
@@ -68,19 +70,51 @@ def resolve_headers(columns: list[str], aliases: dict[str, list[str]] | None = N
     return ConformReport(mapping, unmapped, missing)
 
 
-def read_sheet_text(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ",") -> DataFrame:
-    """Read a landed sheet with every column as text (CSV/TSV exports tolerate bad rows)."""
-    if fmt == "parquet":
-        df = spark.read.parquet(path)
-        return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("inferSchema", False)
-        .csv(path)
-    )
+BAD_RECORD = "_bad_record"
+
+
+def read_sheet_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landed Parquet sheet with every column as text."""
+    df = spark.read.parquet(path)
+    return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+def read_sheet_file(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Read a CSV or TSV export with every field as text, bad records kept with their own text.
+
+    ``path`` is a file or a folder of files, each with the same header line. A
+    quoted field may hold the separator, line breaks and doubled quotes; a
+    backslash is an ordinary character. White space is kept, empty fields are
+    null and blank lines are no records. ``_bad_record`` holds the whole text of
+    a record that has more or fewer fields than the header, and null for others.
+    A file is read by one task, because only its start tells which line breaks
+    are quoted.
+    """
+    reader = spark.read.options(header=True, multiLine=True, sep=sep, escape='"', emptyValue="", mode="PERMISSIVE")
+    fields = [T.StructField(name, T.StringType()) for name in [*reader.csv(path).columns, BAD_RECORD]]
+    read = reader.schema(T.StructType(fields)).option("columnNameOfCorruptRecord", BAD_RECORD).csv(path)
+    return read.select(*[F.when(F.col(f"`{f.name}`") != "", F.col(f"`{f.name}`")).alias(f.name) for f in fields[:-1]], BAD_RECORD)
+
+
+def import_sheets(spark: SparkSession, files: dict[str, tuple[str, str]], target: str) -> DataFrame:
+    """Store the records of several sheet exports and report on every one.
+
+    ``files`` maps a sheet's name to its path and separator. Good records go to
+    ``<target>/<name>/good=true`` with the sheet's own columns, bad ones to
+    ``good=false`` with their text. Returns, from what was stored, source, good,
+    the field values in header order (null for a bad record) and the raw text
+    (null for a good one).
+    """
+    reports = []
+    for name, (path, sep) in files.items():
+        records = read_sheet_file(spark, path, sep).withColumn("good", F.col(BAD_RECORD).isNull())
+        stored = f"{target}/{name}"
+        records.write.partitionBy("good").parquet(stored)
+        values = F.array(*[F.col(f"`{c}`") for c in records.columns if c not in (BAD_RECORD, "good")])
+        reports.append(spark.read.schema(records.schema).parquet(stored).select(
+            F.lit(name).alias("source"), "good", F.when(F.col("good"), values).alias("values"), F.col(BAD_RECORD).alias("raw")
+        ))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def whole_number_or_zero(c: Column) -> Column:
