@@ -1,26 +1,28 @@
 """Structured Streaming twins of the refresh jobs.
 
 Sources are landed files read with declared schemas; progress lives in a
-checkpoint folder, so a restart resumes where the last committed batch ended
-and a replayed batch id is recognised by its committed result version. The
-sinks are ``foreachBatch`` functions that merge each micro-batch into stored
-tables with the same batch operators the reports use:
+checkpoint folder, so a restart resumes where the last committed batch ended.
+The sinks are ``foreachBatch`` functions that write what a batch brought into a
+folder of its own. An order's version is kept apart from its lines, so an order
+that loses its lines, changes its buyer or comes again in an old version ends as
+its latest version says, in whatever order the documents land.
 
-- sales lines: whole-order upsert, a version only replaces an older one;
+- sales lines: the lines of every order's latest version;
 - returns: classification, a one-day lateness cutoff, latest version wins;
-- business cycles and sliding SKU windows: recomputed for the cycles and
-  windows the batch touched, then merged into the result table;
-- the customer ledger: a stateful de-duplication on order id followed by a
-  stateful per-customer aggregate in update mode.
+- business cycles: recomputed for the cycles that a batch touched;
+- sliding SKU windows: published once, when the data has passed their end;
+- the customer ledger: keyed state holds each order's latest version, and the
+  customers that gain or lose an order get new rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.parsing import parse_iso_ntz
@@ -28,7 +30,7 @@ from storelens.operators.common import scoped
 from storelens.operators.sales import _cycle_end, _cycle_start, cycle_events, order_rollup
 from storelens.sources.orders import ORDER_DOC_SCHEMA, customer_key_expr, latest_order_docs, order_lines_from_docs
 from storelens.sources.returns import RETURN_SHEET_COLUMNS, latest_per_return, typed_returns
-from storelens.streaming import tables as VT
+from storelens.streaming.tables import current_orders, latest_batch, read_batches, write_batch
 
 LINE_COLUMNS = ["order_id", "line_no", "order_date", "status", "customer_key", "item_name", "sku", "qty", "item_revenue", "order_total"]
 
@@ -47,78 +49,55 @@ def return_sheet_stream(spark: SparkSession, folder: str, file_glob: str = "retu
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/{file_glob}")
 
 
-def run_available(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_available(stream: DataFrame, sink: Callable[[DataFrame, int], None], work: str, mode: str = "append") -> None:
+    """Feed everything that has landed to the sink, then resume from the checkpoint once more and find nothing new."""
+    for _ in range(2):
+        query: StreamingQuery = (
+            stream.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", f"{work}/_checkpoint")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
 
 
-# ---- sales lines upsert -----------------------------------------------------------------------------
+# ---- orders -------------------------------------------------------------------------------------------
 
-def _batch_lines(batch: DataFrame) -> DataFrame:
-    latest = latest_order_docs(batch).withColumn("_modified_at", parse_iso_ntz(F.col("date_modified")))
-    return order_lines_from_docs(latest).join(
-        latest.select(F.col("id").cast("string").alias("order_id"), "_modified_at"), "order_id"
-    )
+VERSION_SCHEMA = "order_id string, modified_at timestamp_ntz, date_modified string"
 
 
-def _year_key(c):
-    return F.coalesce(c.cast("string"), F.lit(VT.NULL_YEAR))
+class OrderFeed:
+    """Landed order versions, and the rows that some function makes of the lines of each version."""
 
+    def __init__(self, spark: SparkSession, work: str, rows_of: Callable[[DataFrame], DataFrame], *partitions: str):
+        self.spark, self.work, self.rows_of, self.partitions = spark, work, rows_of, partitions
+        self.schema = rows_of(order_lines_from_docs(spark.createDataFrame([], ORDER_DOC_SCHEMA))).schema
 
-def upsert_lines(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Merge a batch of documents into the year-versioned line store; returns the ids of the orders it changed.
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        latest = latest_order_docs(batch).persist()
+        try:
+            version = latest.select(F.col("id").cast("string").alias("order_id"), parse_iso_ntz(F.col("date_modified")).alias("modified_at"), "date_modified")
+            write_batch(version, f"{self.work}/versions", batch_id)
+            write_batch(self.rows_of(order_lines_from_docs(latest)), f"{self.work}/rows", batch_id, *self.partitions)
+        finally:
+            latest.unpersist()
 
-    An order changes when the batch holds a newer version than the store; its
-    old lines are replaced in whatever year they were, and only the years that
-    gain or lose lines get a new version.
-    """
-    new = _batch_lines(batch).cache()
-    current = VT.read_years(spark, store, before=batch_id)
-    heads = new.groupBy("order_id").agg(F.max("_modified_at").alias("_new"))
-    if current is None:
-        changed = heads.select("order_id")
-        old_touched = None
-    else:
-        old = current.groupBy("order_id").agg(F.max("_modified_at").alias("_old"))
-        changed = heads.join(old, "order_id", "left").where(
-            F.col("_old").isNull() | (F.col("_new") > F.col("_old"))
-        ).select("order_id")
-        old_touched = current.join(changed, "order_id", "left_semi")
-    changed = changed.cache()
-    incoming = new.join(changed, "order_id", "left_semi")
-    years = {r[0] for r in incoming.select(_year_key(F.col("year"))).distinct().collect()}
-    if old_touched is not None:
-        years |= {r[0] for r in old_touched.select(_year_key(F.col("year"))).distinct().collect()}
-    rows = {}
-    for y in sorted(years):
-        in_year = _year_key(F.col("year")) == F.lit(y)
-        fresh = incoming.where(in_year)
-        if current is not None:
-            kept = current.where(in_year).join(changed, "order_id", "left_anti")
-            fresh = kept.unionByName(fresh.select(*kept.columns))
-        rows[y] = fresh
-    VT.publish_years(spark, rows, store, batch_id)
-    new.unpersist()
-    return changed
-
-
-def stored_lines(spark: SparkSession, store: str) -> DataFrame:
-    return VT.read_years(spark, store)
+    @property
+    def rows(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.work}/rows", self.schema)
 
+    @property
+    def versions(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.work}/versions", VERSION_SCHEMA)
 
-def stream_sales_upsert(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Keep the stored lines current as order documents land; returns the final stored lines."""
-    store = os.path.join(work, "lines")
-    ckpt = os.path.join(work, "_checkpoint")
+    def current(self, rows: DataFrame | None = None) -> DataFrame:
+        """The rows, of all or of those given, that belong to the latest version of their order."""
+        return current_orders(self.rows if rows is None else rows, self.versions).drop("batch")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_lines(spark, batch, batch_id, store).unpersist()
 
-    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
-        q = order_doc_stream(spark, folder).writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-        run_available(q)
-    return stored_lines(spark, store).select(*LINE_COLUMNS)
+def stream_sales_upsert(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Keep sales lines, partitioned by year, current as order documents land; returns the lines of the latest versions."""
+    feed = OrderFeed(spark, work, lambda lines: lines.select(*LINE_COLUMNS, "year"), "year")
+    run_available(order_doc_stream(spark, folder), feed.land, work)
+    return feed.current().select(*LINE_COLUMNS)
 
 
 # ---- returns -----------------------------------------------------------------------------------------
@@ -127,48 +106,29 @@ RETURN_COLUMNS = ["order_id_raw", "order_id", "date", "issue_type", "courier", "
 
 
 def stream_returns(spark: SparkSession, folder: str, work: str, lateness_days: int = 1) -> DataFrame:
-    """Classify delivery issues as rows land; drop rows older than the accepted high-water mark less the lateness."""
-    store = os.path.join(work, "returns")
-    rejects = os.path.join(work, "rejected")
-    late_log = os.path.join(work, "late")
-    ckpt = os.path.join(work, "_checkpoint")
+    """Classify delivery issues as rows land; drop rows older than the accepted high-water mark less the lateness.
+
+    Below ``work``, ``returns`` holds what was accepted, ``rejected`` the rows
+    that could not be read and ``late`` those that came too late.
+    """
+    def returns() -> DataFrame:
+        return read_batches(spark, f"{work}/returns", T.StructType([T.StructField(c, types[c]) for c in [*RETURN_COLUMNS, "year"]]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if VT.batch_committed(spark, store, batch_id):
-            return
-        typed = typed_returns(batch).cache()
-        ok = typed.where(F.col("reject_reason").isNull())
-        current = VT.read_years(spark, store, before=batch_id)
-        if current is not None:
-            hwm = current.agg(F.max("date")).first()[0]
-            if hwm is not None:
-                cutoff = hwm - dt.timedelta(days=lateness_days)
-                late = ok.where(F.col("date") < F.lit(cutoff).cast("timestamp_ntz"))
-                spark.createDataFrame([(batch_id, late.count())], "batch_id bigint, late_rows bigint").write.mode(
-                    "overwrite").parquet(os.path.join(late_log, f"batch={batch_id}"))
-                ok = ok.where(~(F.col("date") < F.lit(cutoff).cast("timestamp_ntz")))
-        typed.where(F.col("reject_reason").isNotNull()).drop("_sheet_pos").write.mode("overwrite").parquet(
-            os.path.join(rejects, f"batch={batch_id}"))
-        fresh = latest_per_return(ok, RETURN_COLUMNS).withColumn("year", F.year("date")).cache()
-        # A return's key holds its date, so its year never changes: only the years of fresh rows get new versions.
-        years = sorted(str(r[0]) for r in fresh.select("year").distinct().collect())
-        rows = {}
-        for y in years:
-            mine = fresh.where(F.col("year") == int(y))
-            if current is not None:
-                kept = current.where(F.col("year") == int(y)).join(mine.select("order_id_raw", "date"), ["order_id_raw", "date"], "left_anti")
-                mine = kept.unionByName(mine.select(*kept.columns))
-            rows[y] = mine
-        VT.publish_years(spark, rows, store, batch_id)
-        fresh.unpersist()
+        typed = typed_returns(batch).persist()
+        read = typed.where(F.col("reject_reason").isNull())
+        newest = returns().where(F.col("batch") < batch_id).agg(F.max("date")).first()[0] if batch_id else None
+        late = F.lit(False) if newest is None else F.col("date") < F.lit(newest - dt.timedelta(days=lateness_days)).cast("timestamp_ntz")
+        write_batch(typed.where(F.col("reject_reason").isNotNull()).drop("_sheet_pos"), f"{work}/rejected", batch_id)
+        write_batch(read.where(late).select(*RETURN_COLUMNS), f"{work}/late", batch_id)
+        write_batch(latest_per_return(read.where(~late), RETURN_COLUMNS).withColumn("year", F.year("date")), f"{work}/returns", batch_id, "year")
         typed.unpersist()
 
-    stream = return_sheet_stream(spark, folder).select("*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_r"))
-    stream = stream.withColumn("_sheet_pos", F.struct(F.col("_f").alias("f"), F.col("_r").alias("r"))).drop("_f", "_r")
-    for _ in range(2):
-        q = stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-        run_available(q)
-    return VT.read_years(spark, store).select(*RETURN_COLUMNS)
+    place = F.struct(F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+    stream = return_sheet_stream(spark, folder).withColumn("_sheet_pos", place)
+    types = {f.name: f.dataType for f in typed_returns(stream).withColumn("year", F.year("date")).schema}
+    run_available(stream, sink, work)
+    return latest_batch(returns(), "order_id_raw", "date").select(*RETURN_COLUMNS)
 
 
 # ---- business cycles ----------------------------------------------------------------------------------
@@ -178,122 +138,119 @@ def _cycle_rows(lines: DataFrame, cutoff=(17, 0), closed_dow: int = 6) -> DataFr
     return cycle_events(orders).withColumn("cycle_end", _cycle_end(F.col("event_at"), cutoff[0], cutoff[1], closed_dow))
 
 
+CYCLE_SCHEMA = "cycle_end timestamp_ntz, cycle_start timestamp_ntz, kind string, orders long, units long, revenue decimal(18,2)"
+
+
 def stream_cycle_kpis(spark: SparkSession, folder: str, work: str) -> DataFrame:
     """Orders, units and revenue per business cycle, kept current as documents land."""
-    store = os.path.join(work, "lines")
-    result = os.path.join(work, "cycles")
-    ckpt = os.path.join(work, "_checkpoint")
+    feed = OrderFeed(spark, work, lambda lines: _cycle_rows(lines).select("order_id", "cycle_end", "kind", "units", "order_total"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if VT.is_committed(spark, result, batch_id):
-            return
-        before = VT.read_years(spark, store, before=batch_id)
-        changed = upsert_lines(spark, batch, batch_id, store)
-        after = VT.read_years(spark, store, before=batch_id + 1)
-        touched = _cycle_rows(after.join(changed, "order_id", "left_semi")).select("cycle_end")
-        if before is not None:
-            touched = touched.unionByName(_cycle_rows(before.join(changed, "order_id", "left_semi")).select("cycle_end"))
-        touched = touched.distinct()
-        fresh = (
-            _cycle_rows(after).join(touched, "cycle_end", "left_semi").groupBy("cycle_end", "kind").agg(
-                F.count(F.lit(1)).alias("orders"), F.sum("units").cast("bigint").alias("units"),
-                F.coalesce(F.sum("order_total"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
-            ).select("cycle_end", _cycle_start(F.col("cycle_end"), 6).alias("cycle_start"), "kind", "orders", "units", "revenue")
+        feed.land(batch, batch_id)
+        landed = feed.versions.where(F.col("batch") == batch_id)
+        touched = feed.rows.join(landed, "order_id", "left_semi").select("cycle_end").distinct()
+        fresh = feed.current(feed.rows.join(touched, "cycle_end", "left_semi")).groupBy("cycle_end", "kind").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("units").cast("bigint").alias("units"),
+            F.coalesce(F.sum("order_total"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
         )
-        current = VT.latest(spark, result)
-        merged = fresh if current is None else current.join(touched, "cycle_end", "left_anti").unionByName(fresh)
-        VT.publish(spark, merged, result, batch_id)
-        changed.unpersist()
+        # A cycle that lost its last order is written without a kind.
+        cycles = touched.join(fresh, "cycle_end", "left").withColumn("cycle_start", _cycle_start(F.col("cycle_end"), 6))
+        write_batch(cycles.select(*T.StructType.fromDDL(CYCLE_SCHEMA).names), f"{work}/cycles", batch_id)
 
-    for _ in range(2):
-        q = order_doc_stream(spark, folder).writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-        run_available(q)
-    return VT.latest(spark, result)
+    run_available(order_doc_stream(spark, folder), sink, work)
+    cycles = latest_batch(read_batches(spark, f"{work}/cycles", CYCLE_SCHEMA), "cycle_end")
+    return cycles.where(F.col("kind").isNotNull()).select(*T.StructType.fromDDL(CYCLE_SCHEMA).names)
 
 
 # ---- sliding SKU windows ------------------------------------------------------------------------------
 
-def _window_units(lines: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """Units per (7-day window start, sku); each line belongs to the 7 windows starting on its day and the 6 before."""
-    sl = scoped(lines, "active").where(F.col("sku").isNotNull() & F.col("order_date").isNotNull())
-    day = F.to_date("order_date")
-    ex = sl.select(
-        F.explode(F.sequence(F.date_sub(day, 6), day)).alias("ws"), F.lower(F.trim("sku")).alias("sku"), "qty"
-    )
-    if starts is not None:
-        ex = ex.join(starts, "ws", "left_semi")
-    return ex.groupBy("ws", "sku").agg(F.sum("qty").cast("bigint").alias("units"))
+WINDOW_DAYS = 7
+ALERT_SCHEMA = "window_start timestamp_ntz, sku string, units long, mean_units double"
 
 
-def _flag_windows(units: DataFrame) -> DataFrame:
-    means = units.groupBy("ws").agg(F.avg("units").alias("mean_units"))
-    return units.join(means, "ws").where(F.col("units") > 3 * F.col("mean_units")).select(
-        F.col("ws").cast("timestamp_ntz").alias("window_start"), "sku", "units", "mean_units"
+def sku_days(lines: DataFrame) -> DataFrame:
+    """Units per order, day and SKU of active orders."""
+    sold = scoped(lines, "active").where(F.col("sku").isNotNull() & F.col("order_date").isNotNull())
+    key = [F.col("order_id"), F.to_date("order_date").alias("day"), F.lower(F.trim("sku")).alias("sku")]
+    return sold.groupBy(*key).agg(F.sum("qty").cast("bigint").alias("units"))
+
+
+def velocity_alerts(days: DataFrame, after: dt.date | None = None, until: dt.date | None = None) -> DataFrame:
+    """SKUs that sold over three times the mean SKU of a seven-day window, for windows that end after one day and until another."""
+    day = days.groupBy("day", "sku").agg(F.sum("units").alias("units"))
+    last_end = F.date_add("day", WINDOW_DAYS)
+    ends = F.sequence(F.date_add("day", 1), last_end)
+    windows = day.where(F.lit(True) if after is None else last_end > F.lit(after)).select(F.explode(ends).alias("end"), "sku", "units")
+    inside = windows.where((F.lit(True) if after is None else F.col("end") > F.lit(after)) & (F.lit(True) if until is None else F.col("end") <= F.lit(until)))
+    units = inside.groupBy("end", "sku").agg(F.sum("units").cast("bigint").alias("units"))
+    means = units.groupBy("end").agg(F.avg("units").alias("mean_units"))
+    return units.join(means, "end").where(F.col("units") > 3 * F.col("mean_units")).select(
+        F.date_sub("end", WINDOW_DAYS).cast("timestamp_ntz").alias("window_start"), "sku", "units", "mean_units"
     )
 
 
-def stream_velocity_alerts(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Seven-day SKU units in windows sliding by a day, flagged when above three times the window's mean SKU."""
-    store = os.path.join(work, "lines")
-    result = os.path.join(work, "alerts")
-    ckpt = os.path.join(work, "_checkpoint")
+def stream_velocity_alerts(spark: SparkSession, folder: str, work: str, lateness_days: int = 30, feed_ended: bool = True) -> DataFrame:
+    """Seven-day SKU sales in windows sliding by a day, flagged when above three times the window's mean SKU.
+
+    The watermark is the latest sale landed so far, less ``lateness_days`` for
+    orders that are still revised. A batch publishes the windows that the
+    watermark has passed since the batch before, and none is published twice.
+    With ``feed_ended`` no more data is to come, so the result also has the
+    windows that were still open.
+    """
+    feed = OrderFeed(spark, work, sku_days)
+
+    def watermark(rows: DataFrame) -> dt.date | None:
+        newest = rows.agg(F.max("day")).first()[0]
+        return newest and newest - dt.timedelta(days=lateness_days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if VT.is_committed(spark, result, batch_id):
-            return
-        before = VT.read_years(spark, store, before=batch_id)
-        changed = upsert_lines(spark, batch, batch_id, store)
-        after = VT.read_years(spark, store, before=batch_id + 1)
-
-        def starts(lines: DataFrame) -> DataFrame:
-            d = F.to_date("order_date")
-            return lines.join(changed, "order_id", "left_semi").where(d.isNotNull()).select(
-                F.explode(F.sequence(F.date_sub(d, 6), d)).alias("ws"))
-
-        touched = starts(after)
-        if before is not None:
-            touched = touched.unionByName(starts(before))
-        touched = touched.distinct()
-        fresh = _flag_windows(_window_units(after, touched))
-        current = VT.latest(spark, result)
-        tw = touched.select(F.col("ws").cast("timestamp_ntz").alias("window_start"))
-        merged = fresh if current is None else current.join(tw, "window_start", "left_anti").unionByName(fresh)
-        VT.publish(spark, merged, result, batch_id)
-        changed.unpersist()
+        feed.land(batch, batch_id)
+        before, now = watermark(feed.rows.where(F.col("batch") < batch_id)), watermark(feed.rows)
+        closed = velocity_alerts(feed.current(), before, now)
+        write_batch(closed if now else closed.limit(0), f"{work}/alerts", batch_id)
 
-    for _ in range(2):
-        q = order_doc_stream(spark, folder).writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-        run_available(q)
-    return VT.latest(spark, result)
+    run_available(order_doc_stream(spark, folder), sink, work)
+    published = read_batches(spark, f"{work}/alerts", ALERT_SCHEMA).drop("batch")
+    return published.unionByName(velocity_alerts(feed.current(), watermark(feed.rows))) if feed_ended else published
 
 
 # ---- customer ledger ----------------------------------------------------------------------------------
 
+BUYER_SCHEMA = VERSION_SCHEMA + ", customer_key string, order_date timestamp_ntz"
+LEDGER_SCHEMA = "customer_key string, first_order timestamp_ntz, last_order timestamp_ntz, orders long"
+
+
 def stream_customer_ledger(spark: SparkSession, folder: str, work: str) -> DataFrame:
-    """Running first order, last order and distinct order count per customer key (stateful, update mode)."""
-    result = os.path.join(work, "ledger")
-    ckpt = os.path.join(work, "_checkpoint")
-    docs = order_doc_stream(spark, folder)
-    b = F.col("billing")
-    oid = F.col("id").cast("string")
-    keyed = docs.select(
-        oid.alias("order_id"),
-        customer_key_expr(F.col("customer_id"), b["email"], b["phone"], oid).alias("customer_key"),
-        parse_iso_ntz(F.col("date_created")).alias("order_date"),
-    ).where(F.col("order_date").isNotNull())
-    agg = keyed.dropDuplicates(["order_id"]).groupBy("customer_key").agg(
-        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("orders")
-    )
+    """Running first order, last order and order count per customer key.
+
+    Keyed state holds the latest dated version of every order. When that names
+    another buyer, both the old and the new buyer are counted anew, and a batch
+    writes only the customers whose orders it touched.
+    """
+    billing, order_id = F.col("billing"), F.col("id").cast("string")
+    dated = order_doc_stream(spark, folder).select(
+        order_id.alias("order_id"),
+        F.struct(
+            parse_iso_ntz(F.col("date_modified")).alias("modified_at"), "date_modified",
+            customer_key_expr(F.col("customer_id"), billing["email"], billing["phone"], order_id).alias("customer_key"),
+            parse_iso_ntz(F.col("date_created")).alias("order_date"),
+        ).alias("version"),
+    ).where(F.col("version.order_date").isNotNull())
+    latest = dated.groupBy("order_id").agg(F.max("version").alias("version")).select("order_id", "version.*")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if VT.is_committed(spark, result, batch_id):
-            return
-        current = VT.latest(spark, result)
-        merged = batch if current is None else current.join(batch.select("customer_key"), "customer_key", "left_anti").unionByName(batch)
-        VT.publish(spark, merged, result, batch_id)
+        write_batch(batch, f"{work}/buyers", batch_id)
+        buyers = read_batches(spark, f"{work}/buyers", BUYER_SCHEMA)
+        landed = buyers.where(F.col("batch") == batch_id)
+        touched = buyers.join(landed, "order_id", "left_semi").select("customer_key").distinct()
+        orders = current_orders(buyers.join(touched, "customer_key", "left_semi"), buyers)
+        counted = orders.groupBy("customer_key").agg(
+            F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("orders")
+        )
+        # A customer who lost the last order is written without a count.
+        write_batch(touched.join(counted, "customer_key", "left"), f"{work}/ledger", batch_id)
 
-    for _ in range(2):
-        q = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-        run_available(q)
-    out = VT.latest(spark, result)
-    return out.select("customer_key", "first_order", "last_order", F.col("orders").cast("bigint").alias("orders"))
+    run_available(latest, sink, work, "update")
+    ledger = latest_batch(read_batches(spark, f"{work}/ledger", LEDGER_SCHEMA), "customer_key")
+    return ledger.where(F.col("orders").isNotNull()).select(*T.StructType.fromDDL(LEDGER_SCHEMA).names)

@@ -1,143 +1,43 @@
-"""Result tables that streaming sinks publish idempotently, one version per micro-batch.
+"""Rows that streams have landed, one folder per micro-batch.
 
-A micro-batch writes its full new version of a (small) result table to
-``<path>/v=<batch_id>`` and then a ``_COMMITTED`` marker. Readers take the
-highest committed version, so a reader never sees a half-written table, and a
-replayed batch id finds its version already committed and does nothing.
-Versions are written only by the sink that owns the path.
+A sink only ever writes the folder of its own batch, so its work grows with the
+batch and not with what has landed before, and a batch that runs again after a
+failure replaces its own rows. Readers keep, per key, the rows of the version
+that counts.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+VERSION = ["modified_at", "date_modified"]
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jvm = _fs(spark, path)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
-
-
-def _mark(spark: SparkSession, path: str) -> None:
-    fs, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(path), True).close()
-
-
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    if not exists(spark, path):
-        return []
-    fs, jvm = _fs(spark, path)
-    out = []
-    for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
-        name = st.getPath().getName()
-        if name.startswith("v=") and exists(spark, os.path.join(path, name, "_COMMITTED")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    versions = committed_versions(spark, path)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(path, f"v={versions[-1]}"))
-
-
-def is_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return exists(spark, os.path.join(path, f"v={batch_id}", "_COMMITTED"))
 
+def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/batch={batch_id}")
 
-def publish(spark: SparkSession, df: DataFrame, path: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write a full new version of the table for this batch id, then commit it (no-op if already committed)."""
-    if is_committed(spark, path, batch_id):
-        return
-    target = os.path.join(path, f"v={batch_id}")
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(target)
-    _mark(spark, os.path.join(target, "_COMMITTED"))
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """All landed rows with the ``batch`` that brought them."""
+    fields = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    return spark.read.schema(T.StructType([*fields, T.StructField("batch", T.LongType())])).parquet(path)
 
-# ---- year-partitioned versions ------------------------------------------------------------------------
-#
-# Layout: <path>/year=<y>/v=<batch_id>/ holds one version of one year's rows, and <path>/_commits/<batch_id>
-# marks a batch whose versions are all written. A reader takes, for every year, the highest version whose
-# batch is committed, so a batch that touched several years becomes visible all at once, and a batch
-# rewrites only the years it touched.
 
-NULL_YEAR = "__null__"
+def latest_batch(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows that the last batch to write a key gave it."""
+    last = rows.groupBy(*key).agg(F.max("batch").alias("batch"))
+    return rows.join(last, [*key, "batch"]).drop("batch")
 
 
-def _commit_path(path: str, batch_id: int) -> str:
-    return os.path.join(path, "_commits", str(batch_id))
+def current_orders(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rows of every order's latest version.
 
-
-def batch_committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return exists(spark, _commit_path(path, batch_id))
-
-
-def _committed_batches(spark: SparkSession, path: str) -> set[int]:
-    root = os.path.join(path, "_commits")
-    if not exists(spark, root):
-        return set()
-    fs, jvm = _fs(spark, root)
-    return {int(st.getPath().getName()) for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(root))}
-
-
-def year_versions(spark: SparkSession, path: str, before: int | None = None) -> dict[str, str]:
-    """For every year folder, the folder of its latest committed version (of a batch id < ``before``, if given)."""
-    if not exists(spark, path):
-        return {}
-    done = {b for b in _committed_batches(spark, path) if before is None or b < before}
-    fs, jvm = _fs(spark, path)
-    out = {}
-    for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(path)):
-        name = st.getPath().getName()
-        if not name.startswith("year="):
-            continue
-        versions = [
-            int(v.getPath().getName()[2:])
-            for v in fs.listStatus(st.getPath())
-            if v.getPath().getName().startswith("v=") and int(v.getPath().getName()[2:]) in done
-        ]
-        if versions:
-            out[name[5:]] = os.path.join(path, name, f"v={max(versions)}")
-    return out
-
-
-def read_years(spark: SparkSession, path: str, years: list[str] | None = None, before: int | None = None) -> DataFrame | None:
-    """The latest committed rows of the given years (all years when None), with their ``year`` column.
-
-    ``before`` limits the view to batches with a smaller id, so a replayed batch sees the state it first saw.
+    ``versions`` says for each order and batch how new the order's document was.
+    It also knows orders whose latest version gives no rows, whose older rows
+    therefore go. Only the versions of orders in ``rows`` are compared.
     """
-    from pyspark.sql import functions as F
-
-    chosen = year_versions(spark, path, before)
-    if years is not None:
-        chosen = {y: p for y, p in chosen.items() if y in years}
-    if not chosen:
-        return None
-    frames = []
-    for y, p in sorted(chosen.items()):
-        df = spark.read.parquet(p)
-        frames.append(df.withColumn("year", F.lit(None if y == NULL_YEAR else int(y)).cast("int")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def publish_years(spark: SparkSession, rows_by_year: dict[str, DataFrame], path: str, batch_id: int) -> None:
-    """Write a new version of each touched year for this batch, then commit the batch (no-op if committed)."""
-    if batch_committed(spark, path, batch_id):
-        return
-    for y, df in rows_by_year.items():
-        df.drop("year").write.mode("overwrite").parquet(os.path.join(path, f"year={y}", f"v={batch_id}"))
-    _mark(spark, _commit_path(path, batch_id))
+    wanted = versions.join(rows.select("order_id").distinct(), "order_id", "left_semi")
+    latest = wanted.groupBy("order_id").agg(F.max(F.struct(*VERSION, "batch"))["batch"].alias("batch"))
+    return rows.join(latest, ["order_id", "batch"])

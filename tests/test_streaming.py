@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import sales as S
 from storelens.plans.shop import Shop
+from storelens.sources.orders import ORDER_DOC_SCHEMA, latest_order_docs, order_lines_from_docs, read_order_docs
 from storelens.streaming import jobs
 
 
@@ -50,7 +51,7 @@ def test_customer_ledger_equals_batch(spark, sf_small):
 
 def test_velocity_alerts_equal_batch(spark, sf_small):
     got = jobs.stream_velocity_alerts(spark, sf_small, _work())
-    want = jobs._flag_windows(jobs._window_units(Shop(spark, sf_small).lines))
+    want = jobs.velocity_alerts(jobs.sku_days(Shop(spark, sf_small).lines))
     assert _rows(got, want.columns) == _rows(want)
 
 
@@ -82,8 +83,8 @@ def test_multi_batch_upsert_and_cycles_equal_batch(spark, sf_small):
 def test_multi_batch_windows_and_ledger_equal_batch(spark, sf_small):
     landed = _land_in_batches(spark, sf_small)
     lines = Shop(spark, sf_small).lines
-    alerts = jobs.stream_velocity_alerts(spark, landed, _work())
-    want = jobs._flag_windows(jobs._window_units(lines))
+    alerts = jobs.stream_velocity_alerts(spark, landed, _work(), lateness_days=1000)
+    want = jobs.velocity_alerts(jobs.sku_days(lines))
     assert _rows(alerts, want.columns) == _rows(want)
     ledger = jobs.stream_customer_ledger(spark, landed, _work())
     dated = lines.where(F.col("order_date").isNotNull())
@@ -126,3 +127,56 @@ def test_returns_stream_drops_late_rows(spark, sf_small):
     # Without the lateness cutoff the edited copies would win: the check above is sensitive to them.
     everything = classify_returns(spark.read.parquet(landed)).select(*jobs.RETURN_COLUMNS)
     assert _rows(everything) != _rows(want)
+
+
+def _land_orders(spark, *batches):
+    """Land order documents made up for the test, one file per batch, in order."""
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for k, docs in enumerate(batches):
+        rows = []
+        for number, buyer, created, modified, skus in docs:
+            items = [{"name": sku, "sku": sku, "quantity": n, "price": 5.0, "total": "5"} for sku, n in skus]
+            rows.append({"id": number, "customer_id": buyer, "status": "completed", "date_created": created, "date_modified": modified,
+                         "total": "5", "line_items": items, "billing": {}, "coupon_lines": [], "meta_data": []})
+        spark.createDataFrame(rows, ORDER_DOC_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"order_docs_{k}.parquet"))
+    return folder
+
+
+REVISED = [
+    [(1, 5, "2025-01-01T10:00:00", "2025-01-01T10:00:00", [("a", 1), ("b", 2)]), (2, 5, "2025-01-02T10:00:00", "2025-01-02T10:00:00", [("a", 3)]),
+     (3, 7, "2025-01-03T10:00:00", "2025-01-05T10:00:00", [("c", 1)]), (4, 8, "2025-01-03T10:00:00", "2025-01-03T10:00:00", [("a", 1)])],
+    [(1, 5, "2025-01-01T10:00:00", "2025-01-06T10:00:00", []),  # loses its lines
+     (2, 6, "2025-01-02T10:00:00", "2025-01-06T10:00:00", [("a", 3)]),  # changes buyer
+     (3, 9, "2025-01-03T10:00:00", "2025-01-04T10:00:00", [("c", 9)]),  # an older version, landed late
+     (4, 5, "2025-01-03T10:00:00", "2025-01-07T10:00:00", [("a", 1)])],  # the only order of its buyer moves
+]
+
+
+def test_later_versions_take_back_what_older_ones_said(spark):
+    landed = _land_orders(spark, *REVISED)
+    lines = order_lines_from_docs(latest_order_docs(read_order_docs(spark, os.path.join(landed, "*.parquet"))))
+    got = _rows(jobs.stream_sales_upsert(spark, landed, _work()))
+    assert got == _rows(lines.select(*jobs.LINE_COLUMNS)) and [r[0] for r in got] == ["2", "3", "4"]
+    want = S.business_cycle_metrics(lines)
+    assert _rows(jobs.stream_cycle_kpis(spark, landed, _work()), want.columns) == _rows(want)
+    ledger = {r.customer_key: r.orders for r in jobs.stream_customer_ledger(spark, landed, _work()).collect()}
+    assert ledger == {"reg_5": 2, "reg_6": 1, "reg_7": 1}
+
+
+def test_a_batch_writes_only_changed_customers(spark):
+    work = _work()
+    jobs.stream_customer_ledger(spark, _land_orders(spark, REVISED[0], [(2, 6, "2025-01-02T10:00:00", "2025-01-06T10:00:00", [("a", 3)])]), work)
+    assert {r.customer_key for r in spark.read.parquet(f"{work}/ledger/batch=1").collect()} == {"reg_5", "reg_6"}
+
+
+def test_a_window_appears_once_after_its_end(spark):
+    day = lambda d, n: [(100 * d + k, 1, f"2025-03-{d:02}T10:00:00", f"2025-03-{d:02}T10:00:00", [(sku, q)]) for k, (sku, q) in enumerate(
+        [("hot", n), *((f"s{i}", 1) for i in range(9))])]
+    landed, work = _land_orders(spark, day(1, 50), day(9, 60), day(12, 70)), _work()
+    got = jobs.stream_velocity_alerts(spark, landed, work, lateness_days=0, feed_ended=False)
+    ends = lambda rows: sorted((r.window_start + dt.timedelta(days=7)).day for r in rows)
+    batches = [ends(spark.read.parquet(f"{work}/alerts/batch={k}").collect()) for k in range(3)]
+    assert batches == [[], [2, 3, 4, 5, 6, 7, 8], [10, 11, 12]] and ends(got.collect()) == sum(batches, [])
+    everything = jobs.stream_velocity_alerts(spark, landed, _work(), lateness_days=0)
+    lines = order_lines_from_docs(latest_order_docs(read_order_docs(spark, os.path.join(landed, "*.parquet"))))
+    assert _rows(everything) == _rows(jobs.velocity_alerts(jobs.sku_days(lines)))
