@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import checkpoint_root
+
 INACTIVE_STATUSES = ("cancelled", "failed", "trash")
 STRICT_STATUSES = ("completed", "shipped")
 
@@ -87,3 +89,21 @@ def pct_change(cur: Column, prev: Column) -> Column:
 
 def money_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("decimal(18,2)")
+
+
+def with_rank(df: DataFrame, *order: Column, name: str = "rank") -> DataFrame:
+    """Number all rows from 1 in a total order, each range of the order in a task of its own.
+
+    The rows are dealt into consecutive ranges and written once, so that every
+    later step sees the same ranges; a range then starts where the ones before
+    it end.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    starts, before = [], 0
+    for part, rows in sorted(ranged.groupBy("_range").count().collect()):
+        starts.append((part, before))
+        before += rows
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    offsets = F.broadcast(df.sparkSession.createDataFrame(starts, "_range int, _before long"))
+    return ranged.join(offsets, "_range").withColumn(name, (inside + F.col("_before")).cast("int")).drop("_range", "_before")

@@ -427,19 +427,18 @@ def account_mix_trend(lines: DataFrame, span: int = 14) -> DataFrame:
 
 
 def estimate_guest_base(lines: DataFrame, accounts: DataFrame, span: int = 30) -> DataFrame:
-    """Estimated number of distinct guest shoppers beside the registered accounts."""
+    """Estimated number of distinct guest shoppers beside the registered accounts: one row, also without any dated order."""
     daily = daily_buyer_mix(lines)
     totals = lines.agg(
         F.countDistinct(F.when(F.col("customer_key").startswith("reg_"), F.col("customer_key"))).alias("_reg"),
         F.countDistinct(F.when(~F.col("customer_key").startswith("reg_"), F.col("customer_key"))).alias("_gst"),
     )
     ratio_daily = daily.select("day", (F.col("guests") / F.greatest(F.col("registered"), F.lit(1))).alias("ratio"))
-    last = with_ema(ratio_daily, ["ratio"], span).orderBy(F.col("day").desc()).limit(1).select("ratio_ema")
+    last = with_ema(ratio_daily, ["ratio"], span).agg(F.max_by("ratio_ema", "day").alias("ratio_ema"))
     acc = accounts.agg(F.count(F.lit(1)).alias("accounts"))
     j = with_scalars(with_scalars(acc, totals), last)
-    base = F.when((F.col("_reg") > 0) & (F.col("_gst") > 0), F.col("ratio_ema")).otherwise(
-        F.col("_gst") / F.greatest(F.col("_reg"), F.lit(1))
-    )
+    overall = F.col("_gst") / F.greatest(F.col("_reg"), F.lit(1))
+    base = F.coalesce(F.when((F.col("_reg") > 0) & (F.col("_gst") > 0), F.col("ratio_ema")), overall)
     m = F.when(F.col("accounts") > 1000, F.log10("accounts") / 5).otherwise(F.lit(1.0))
     adj = F.col("base_ratio") * F.greatest(F.lit(0.7), 1.1 - 0.15 * m)
     out = j.select(F.col("accounts").cast("bigint"), base.cast("double").alias("base_ratio"), m.alias("_m"))

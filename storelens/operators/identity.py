@@ -270,11 +270,13 @@ def assign_customer_ids(contacts: DataFrame, ledger: DataFrame) -> DataFrame:
     ni = node_identities(ledger)
     by_phone = ni.select(F.col("node").alias("_pn"), F.col("identity_id").alias("_by_phone"))
     by_email = ni.select(F.col("node").alias("_en"), F.col("identity_id").alias("_by_email"))
+    # An order without a contact looks for a key of its own that no identity has; a shared null key would send all of them to one task.
+    none = F.concat(F.lit("none:"), F.coalesce("order_id", F.lit("")))
     c = contacts.select(
         "order_id",
         "fallback_id",
-        F.concat(F.lit("p:"), usable_phone(F.col("phone_crm"))).alias("_pk"),
-        F.concat(F.lit("e:"), F.col("email")).alias("_ek"),
+        F.coalesce(F.concat(F.lit("p:"), usable_phone(F.col("phone_crm"))), none).alias("_pk"),
+        F.coalesce(F.concat(F.lit("e:"), F.col("email")), none).alias("_ek"),
     )
     j = c.join(by_phone, c["_pk"] == by_phone["_pn"], "left").join(by_email, c["_ek"] == by_email["_en"], "left")
     return j.select(

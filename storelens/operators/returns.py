@@ -17,6 +17,7 @@ from storelens.functions.arrays import at
 from storelens.functions.catalog import Rule, add_categories, add_master, add_variants
 from storelens.functions.parsing import MONEY, parse_month_first_ntz
 from storelens.operators.common import money_sum, period_label, scoped, with_scalars
+from storelens.session import checkpoint_root
 from storelens.sources.returns import RETURN_TYPES
 
 OVERLAP_THRESHOLD = 0.6
@@ -78,22 +79,37 @@ def overlap_candidates(left: DataFrame, right: DataFrame, lkey: str, rkey: str,
     return scored.where(F.col("score") > threshold)
 
 
+def match_by_words(items: DataFrame, stock: DataFrame) -> DataFrame:
+    """The catalogue row whose name shares most words with each item's, if enough: _ik, score, product_id.
+
+    Names are compared once per distinct set of words, however many items or
+    variations share it.
+    """
+    words = lambda name: F.array_sort(_words(F.col(name)))
+    named = items.select("_ik", words("item_name").alias("_words")).where(F.size("_words") > 0).withColumn("_name", F.array_join("_words", " "))
+    sold = stock.select("product_id", words("_sname").alias("_words")).where(F.size("_words") > 0).groupBy("_words").agg(F.min("product_id").alias("product_id"))
+    pairs = overlap_candidates(named.select("_name", "_words").distinct(), sold, "_name", "product_id", OVERLAP_THRESHOLD)
+    best = pairs.groupBy("_name").agg(F.min(F.struct((-F.col("score")).alias("neg"), "product_id")).alias("b"))
+    return named.join(best, "_name").select("_ik", (-F.col("b.neg")).alias("score"), F.col("b.product_id").alias("product_id"))
+
+
 def match_items_to_catalog(items: DataFrame, stock: DataFrame, rules: list[Rule]) -> DataFrame:
     """One catalogue row per returned item by SKU, SKU prefix, master name, then word overlap."""
     key = ["order_id_raw", "date", "item_no"]
+    checkpoint_root(items.sparkSession)  # both sides are read several times, and parsing names is most of the work
     it = add_master(items, "item_name", "_im").select(
         *key, "item_name", "sku",
         F.struct(*key).alias("_ik"),
         _lt(F.col("sku")).alias("_isku"),
         _lt(F.col("_im")).alias("_imaster"),
-    )
+    ).checkpoint()
     st = add_master(stock.where(F.col("sku").isNotNull() | F.col("name").isNotNull()), "name", "_sm").select(
         "product_id",
         F.col("name").alias("_sname"),
         F.col("sku").alias("_ssku_raw"),
         _lt(F.col("sku")).alias("_ssku"),
         _lt(F.col("_sm")).alias("_smaster"),
-    )
+    ).checkpoint()
     # Rules 1-3 as one equi-join on (rule, key): an item offers its SKU (rules 1 and 2) and master name
     # (rule 3); a catalogue row offers its SKU, every SKU prefix ending before a hyphen, and its master name.
     def keyed(df: DataFrame, keys: Column, ident: list[str]) -> DataFrame:
@@ -113,18 +129,13 @@ def match_items_to_catalog(items: DataFrame, stock: DataFrame, rules: list[Rule]
         ),
         ["product_id"],
     )
-    r123 = item_keys.join(stock_keys, ["rule", "key"]).select(
-        "_ik", "rule", F.lit(None).cast("double").alias("score"), "product_id"
-    )
-    lw = it.select("_ik", _words(F.col("item_name")).alias("_words")).where(F.size("_words") > 0)
-    rw = st.select("product_id", _words(F.col("_sname")).alias("_words")).where(F.size("_words") > 0)
-    r4 = overlap_candidates(lw, rw, "_ik", "product_id", OVERLAP_THRESHOLD).select(
-        "_ik", F.lit(4).alias("rule"), "score", "product_id"
-    )
-    cands = r123.unionByName(r4)
-    best = cands.groupBy("_ik").agg(
-        F.min(F.struct("rule", (-F.coalesce(F.col("score"), F.lit(0.0))).alias("neg"), "product_id")).alias("b")
+    # The lowest product id of each key is all that can win, so the join gives an item one row per rule at most.
+    index = stock_keys.groupBy("rule", "key").agg(F.min("product_id").alias("product_id"))
+    by_key = item_keys.join(index, ["rule", "key"]).groupBy("_ik").agg(
+        F.min(F.struct("rule", F.lit(0.0).alias("neg"), "product_id")).alias("b")
     )
+    by_words = match_by_words(it.join(by_key, "_ik", "left_anti"), st)
+    best = by_key.unionByName(by_words.select("_ik", F.struct(F.lit(4).alias("rule"), (-F.col("score")).alias("neg"), "product_id").alias("b")))
     j = it.join(best, "_ik", "left").join(
         st.select(F.col("product_id").alias("_pid"), "_sname", "_ssku_raw"), F.col("b.product_id") == F.col("_pid"), "left"
     )
@@ -199,6 +210,11 @@ def order_line_arrays(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_of_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Lines of orders that have a return: few of all orders, so the rest never reaches the grouping."""
+    return lines.join(returns.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def _return_item_arrays(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id_raw", "date").agg(
         F.array_sort(
@@ -246,7 +262,7 @@ def attribute_return_loss(returns: DataFrame, items: DataFrame, lines: DataFrame
     rkey = ["order_id_raw", "date"]
     r = returns.select(*rkey, "order_id", "issue_type", "partial_amount").join(_return_item_arrays(items), rkey, "left")
     r = r.withColumn("items", F.coalesce("items", F.array().cast(r.schema["items"].dataType)))
-    j = r.join(order_line_arrays(lines), "order_id", "left")
+    j = r.join(order_line_arrays(lines_of_returns(lines, returns)), "order_id", "left")
     st = _consume(F.col("items"), F.col("lines"), by_sku=True)
     j = j.withColumn("_st", F.when(F.col("lines").isNotNull(), st))
     total = F.aggregate(F.col("lines"), F.lit(0).cast(MONEY), lambda a, l: (a + l["rev"]).cast(MONEY))
@@ -282,7 +298,7 @@ def split_returned_delivered(returns: DataFrame, items: DataFrame, lines: DataFr
     rkey = ["order_id_raw", "date"]
     r = returns.select(*rkey, "order_id").join(_return_item_arrays(items), rkey, "left")
     r = r.withColumn("items", F.coalesce("items", F.array().cast(r.schema["items"].dataType)))
-    j = r.join(order_line_arrays(lines), "order_id", "inner")
+    j = r.join(order_line_arrays(lines_of_returns(lines, returns)), "order_id", "inner")
     j = j.withColumn("_used", _consume(F.col("items"), F.col("lines"), by_sku=False)["used"])
     ex = j.select(*rkey, "order_id", "_used", F.explode("lines").alias("l"))
     return ex.select(

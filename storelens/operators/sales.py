@@ -26,6 +26,7 @@ from storelens.operators.common import (
     date_range_filter,
     scoped,
     with_scalars,
+    with_rank,
 )
 
 ROLLUP_ATTRIBUTES = ["status", "customer_key", "customer_name", "phone", "email", "city", "state"]
@@ -451,9 +452,8 @@ def rising_products(lines: DataFrame, as_of, n: int = 30, scope: str = "active",
     kept = per.where((F.col("cur_units") >= min_units) & (F.col("cur_units") > 2 * F.col("prev_units")))
     gain = F.col("cur_units") - F.col("prev_units")
     kept = kept.withColumn("gain", gain.cast("bigint"))
-    w = Window.orderBy(F.col("gain").desc(), F.col("item_name").asc())
-    return kept.select(
-        F.row_number().over(w).cast("int").alias("rank"),
+    return with_rank(kept, F.col("gain").desc(), F.col("item_name").asc()).select(
+        "rank",
         "item_name",
         "cur_units",
         "prev_units",

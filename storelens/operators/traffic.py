@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.arrays import at
+from storelens.session import checkpoint_root
+
 
 FUNNEL_STAGES = ["view", "click", "purchase"]
 
@@ -83,22 +84,22 @@ def channel_conversion(events: DataFrame, gap_minutes: float = 30.0) -> DataFram
 
 
 def conversion_funnel(events: DataFrame, gap_minutes: float = 240.0, stages: list[str] | None = None) -> DataFrame:
-    """Sessions reaching each stage in order (a later event of the next stage), as a share of all sessions."""
+    """Sessions reaching each stage in order (a later event of the next stage), as a share of all sessions.
+
+    A session reaches a stage at the first event of that stage after it reached
+    the one before. Only that place is kept per session, so a session may have
+    any number of events.
+    """
     stages = stages or FUNNEL_STAGES
-    ev = sessionize(events, gap_minutes)
-    per = ev.groupBy("user_id", "session_no").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "event_id", "event_type"))).alias("evs")
-    )
-    # Fold the ordered events: the state is the number of stages reached so far.
-    reached = F.aggregate(
-        "evs",
-        F.lit(0),
-        lambda acc, e: F.when(
-            (acc < len(stages)) & (e["event_type"] == at(F.array(*[F.lit(s) for s in stages]), acc + 1)), acc + 1
-        ).otherwise(acc),
-    )
-    per = per.select(reached.alias("reached"))
-    agg = per.agg(F.count(F.lit(1)).alias("_all"), *[F.count_if(F.col("reached") >= i + 1).alias(f"s{i}") for i in range(len(stages))])
+    session = ["user_id", "session_no"]
+    checkpoint_root(events.sparkSession)
+    ev = sessionize(events, gap_minutes).select(*session, "event_type", F.struct("ts", "event_id").alias("place")).checkpoint()
+    first = F.min(F.when(F.col("event_type") == stages[0], F.col("place")))
+    reached = ev.groupBy(*session).agg(first.alias("s0"))
+    for i, stage in enumerate(stages[1:], 1):
+        later = ev.where(F.col("event_type") == stage).join(reached.select(*session, f"s{i - 1}"), session).where(F.col("place") > F.col(f"s{i - 1}"))
+        reached = reached.join(later.groupBy(*session).agg(F.min("place").alias(f"s{i}")), session, "left")
+    agg = reached.agg(F.count(F.lit(1)).alias("_all"), *[F.count(f"s{i}").alias(f"s{i}") for i in range(len(stages))])
     rows = F.array(*[
         F.struct(F.lit(i + 1).alias("stage_no"), F.lit(s).alias("stage"), F.col(f"s{i}").cast("bigint").alias("sessions"))
         for i, s in enumerate(stages)

@@ -172,3 +172,11 @@ def test_stacked_scores_match_single_key_scores(spark):
     want = {v: _brute_scores(cols[v], hib) for v, hib, _ in specs}
     for i, (cid, a, b, c) in enumerate(rows):
         assert got[cid] == (want["a"][a], want["b"][b], want["c"][c])
+
+
+def test_guest_base_has_one_row_without_dated_orders(spark):
+    lines = spark.createDataFrame([("1", None, "reg_1"), ("2", None, "guest_a"), ("3", None, "guest_b")], "order_id string, order_date timestamp_ntz, customer_key string")
+    accounts = spark.createDataFrame([(k,) for k in range(10)], "customer_id long")
+    for some, base in [(lines, 2.0), (lines.limit(0), 0.0)]:
+        row, = C.estimate_guest_base(some, accounts).collect()
+        assert (row.accounts, row.base_ratio, row.est_total) == (10, base, 10 + int(10 * base * 0.95))

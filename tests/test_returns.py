@@ -178,3 +178,15 @@ def test_courier_scorecard_counts(spark):
     assert (got["Swift"]["issues"], got["Swift"]["returns"], got["Swift"]["partials"]) == (2, 1, 1)
     assert got["Swift"]["on_time_pct"] == 50.0 and got["Swift"]["received_pct"] == 50.0
     assert got["Hop"]["exchanges"] == 1 and got["Hop"]["on_time_pct"] == 0.0
+
+
+def test_catalogue_match_takes_the_first_rule_and_the_lowest_product(spark):
+    stock = [(30, "Blue Polo - M", "blu-polo-m"), (20, "Blue Polo - L", "blu-polo-l"), (10, "Green Polo - L", "grn-polo-l"), (11, "Green Polo - L", "GRN-POLO-L "),
+             (40, "soft winter wool scarf red", None), (41, "soft winter wool scarf", None), (42, "soft winter wool scarf", None)]
+    items = ["grn-polo-l|whatever", "blu-polo|whatever", "|Blue Polo - XL", "|soft wool winter scarf !", "|nothing alike", "|soft wool winter scarf !"]
+    day = dt.datetime(2025, 1, 1)
+    item_rows = [("1", day, k, name, sku or None, 1) for k, (sku, name) in enumerate(i.split("|") for i in items)]
+    it = spark.createDataFrame(item_rows, "order_id_raw string, date timestamp_ntz, item_no int, item_name string, sku string, qty long")
+    st = spark.createDataFrame(stock, "product_id long, name string, sku string")
+    rows = {r.item_no: (r.rule, r.product_id, r.score) for r in R.match_items_to_catalog(it, st, []).collect()}
+    assert rows == {0: (1, 10, None), 1: (2, 20, None), 2: (3, 20, None), 3: (4, 41, 1.0), 4: (0, None, None), 5: (4, 41, 1.0)}

@@ -199,3 +199,12 @@ def test_period_report_compares_each_period_with_the_one_before(spark):
     assert (month.revenue, month.orders, month.customers, month.prev_revenue) == (180, 3, 2, 20)
     assert (year.start_date, year.revenue, year.prev_orders, year.revenue_pct) == (dt.date(2026, 1, 1), 200, 0, None)
     assert (custom.revenue, custom.prev_revenue, custom.revenue_pct) == (7, 14, -50.0)
+
+
+def test_ranks_over_ranges_equal_one_global_order(spark):
+    from storelens.operators.common import with_rank
+
+    df = spark.range(3000).select((F.col("id") % 7).alias("gain"), F.format_string("n%04d", F.col("id")).alias("name")).repartition(9)
+    rows = with_rank(df, F.desc("gain"), F.asc("name")).collect()
+    assert [r["rank"] for r in sorted(rows, key=lambda r: (-r.gain, r.name))] == list(range(1, 3001))
+    assert with_rank(df.limit(0), F.desc("gain"), F.asc("name")).collect() == []

@@ -30,6 +30,15 @@ def test_sessions_and_funnel(spark):
     assert (nr["new_sessions"], nr["returning_sessions"]) == (2, 1)
 
 
+def test_funnel_takes_the_first_later_event_of_each_stage(spark):
+    t0 = dt.datetime(2024, 1, 1, 10)
+    users = [["purchase", "click", "view"], ["view", "purchase", "click"], ["click", "view", "click", "view", "purchase"], ["view", "click", "purchase"]]
+    # The last user's events all fall on one instant and are ordered by their ids.
+    rows = [(10 * u + k, t0 + dt.timedelta(minutes=k * (u < 3)), u, kind, 0.0, None) for u, kinds in enumerate(users) for k, kind in enumerate(kinds)]
+    funnel = T.conversion_funnel(spark.createDataFrame(rows, EV)).collect()
+    assert sorted((r.stage_no, r.sessions, r.share_pct) for r in funnel) == [(1, 4, 100.0), (2, 3, 75.0), (3, 2, 50.0)]
+
+
 def test_croston_native_matches_numpy(spark):
     vals = [0, 0, 3, 0, 0, 2, 0, 5, 0, 0, 0, 1]
     start = dt.date(2024, 1, 1)
