@@ -6,7 +6,7 @@ zone list is the capital's areas, a short array attached to every row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.arrays import at
@@ -89,6 +89,26 @@ def district_sales(orders: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
+def region_hotspots(orders: DataFrame, districts: DataFrame, top: int = 20) -> DataFrame:
+    """The delivery areas with most revenue and those with most orders, ties by label: two boards of ``top`` rows at most.
+
+    Orders are added up per written place first, so labels are worked out once
+    per place and a busy area is no more than one row per task.
+    """
+    places = orders.groupBy(F.coalesce("city", F.lit("")).alias("city"), F.coalesce("state", F.lit("")).alias("state")).agg(
+        F.count(F.lit(1)).alias("orders"), money_sum(F.col("order_total")).alias("revenue")
+    )
+    labelled = places.join(resolve_regions(places, districts), ["city", "state"]).where(F.col("region_label") != "")
+    regions = labelled.groupBy("region_label").agg(money_sum(F.col("revenue")).alias("revenue"), F.sum("orders").alias("orders"))
+
+    def board(measure: str) -> DataFrame:
+        first = regions.orderBy(F.desc(measure), "region_label").limit(top).withColumn("board", F.lit(measure))
+        rank = F.row_number().over(Window.partitionBy("board").orderBy(F.desc(measure), "region_label"))
+        return first.select("board", rank.alias("rank"), "region_label", "revenue", "orders")
+
+    return board("revenue").unionByName(board("orders"))
+
+
 # Expected-result SQL (DuckDB dialect) over the raw ``order_docs`` and ``districts`` tables for ``district_sales``:
 # active orders of the latest documents, district code read from the state text, every district zero-filled.
 DISTRICT_SALES_SQL = r"""

@@ -702,6 +702,11 @@ def district_sales(spark, folder):
     return G.district_sales(shop.active_orders, shop.table("districts"))
 
 
+def region_hotspots(spark, folder):
+    shop = _shop(spark, folder)
+    return G.region_hotspots(shop.active_orders, shop.table("districts"))
+
+
 def channel_conversion(spark, folder):
     return T.channel_conversion(_shop(spark, folder).table("events"), 30)
 
