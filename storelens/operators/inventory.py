@@ -1,8 +1,8 @@
-"""Stock operators: valuation, health, days of cover, dead stock and stock on a past date."""
+"""Stock operators: valuation, health, days of cover, dead stock, and stock on past days."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.common import as_date, with_scalars
@@ -126,3 +126,25 @@ def stock_on_date(stock: DataFrame, lines: DataFrame, returned_items: DataFrame,
     out = j.select("sku", "stock_now", sa.alias("sold_after"), ra.alias("returned_after"),
                    (F.col("stock_now") + sa - ra).alias("balance"))
     return out.where(F.col("balance") > 0)
+
+
+def stock_timeline(stock: DataFrame, lines: DataFrame, restocked: DataFrame) -> DataFrame:
+    """Stock of every SKU before and after each day on which it sold or came back.
+
+    Starts from today's stock and goes back through sales and ``restocked``
+    items (sku, qty, date); both may show a negative stock where records are
+    missing. Movements are summed per day first, so a SKU's window holds one row
+    per calendar day at most.
+    """
+    now = sku_stock(stock).where("sku != ''").select("sku", F.col("stock").alias("stock_now"))
+
+    def moved(df: DataFrame, date: str, sold: Column, back: Column) -> DataFrame:
+        return df.where(F.col(date).isNotNull()).select(_sku(F.col("sku")).alias("sku"), F.to_date(date).alias("day"), sold.alias("sold"), back.alias("restocked"))
+
+    none = F.lit(0).cast("bigint")
+    moves = moved(lines, "order_date", F.col("qty"), none).unionByName(moved(restocked, "date", none, F.col("qty")))
+    days = moves.groupBy("sku", "day").agg(*[F.coalesce(F.sum(c), none).cast("bigint").alias(c) for c in ("sold", "restocked")])
+    later = Window.partitionBy("sku").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    closing = (F.col("stock_now") + F.coalesce(F.sum(F.col("sold") - F.col("restocked")).over(later), none)).cast("bigint")
+    return days.where("sold != 0 or restocked != 0").join(now, "sku").withColumn("closing", closing).select(
+        "sku", "day", (F.col("closing") + F.col("sold") - F.col("restocked")).alias("opening"), "sold", "restocked", "closing")

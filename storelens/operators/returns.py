@@ -425,6 +425,26 @@ def category_yield(lines: DataFrame, priced: DataFrame) -> DataFrame:
     )
 
 
+def with_return_loss(lines: DataFrame, priced: DataFrame) -> DataFrame:
+    """Sales lines with the loss of the returned items that match them; exchanges cost nothing."""
+    loss = priced.where((F.col("issue_type") != "Exchange") & F.col("line_no").isNotNull()).groupBy("order_id", "line_no").agg(
+        money_sum(F.col("impact")).alias("return_loss"))
+    return lines.join(loss, ["order_id", "line_no"], "left").withColumn("return_loss", F.coalesce("return_loss", F.lit(0)).cast(MONEY))
+
+
+def net_revenue(lines: DataFrame, section: str) -> DataFrame:
+    """Units, gross, return loss and net revenue per subcategory (``category``) or per product and SKU (``sku``)."""
+    product = ["item_name", "sku"]
+    groups = ["main_category", "sub_category", *(product if section == "sku" else [])]
+    sums = lines.groupBy(*groups).agg(
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"), money_sum(F.col("item_revenue")).alias("gross"),
+        money_sum(F.col("return_loss")).alias("return_loss"))
+    named = [F.col(c) if c in groups else F.lit(None).cast("string").alias(c) for c in product]
+    return sums.select(
+        F.lit(section).alias("section"), "main_category", "sub_category", *named, "units", "gross", "return_loss",
+        (F.col("gross") - F.col("return_loss")).cast(MONEY).alias("net"))
+
+
 def monthly_returns(returns: DataFrame) -> DataFrame:
     """Issues and distinct orders per month and type, plus an 'All' total over every month in the span."""
     r = returns.where(F.col("date").isNotNull()).withColumn("month", F.trunc(F.to_date("date"), "MM"))

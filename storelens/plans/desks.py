@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from storelens.functions.catalog import add_master, add_variants
 from storelens.functions.parsing import MONEY, whole_days_between
 from storelens.operators import baskets as B
+from storelens.operators import channels as CH
 from storelens.operators import forecast as FC
+from storelens.operators import inventory as INV
 from storelens.operators import returns as R
 from storelens.operators import sales as S
-from storelens.operators.common import in_scope, money_sum, period_label, scoped, with_scalars
+from storelens.operators.common import date_range_filter, in_scope, money_sum, period_label, period_windows, scoped, with_scalars
+from storelens.operators.lookup import find_texts
 from storelens.plans import reports
 from storelens.plans.shop import AS_OF, Shop
 from storelens.session import fresh_dir
 from storelens.sources.orders import ingest_order_headers
 from storelens.sources.returns import classify_return_reasons
+from storelens.sources.sheets import dedupe_sales
+from storelens.sources.store import export_report, year_filter
 
 FASHION = ("Polo", "Shirt", "T-Shirt", "Jeans", "Pants", "Winter")
 
@@ -193,3 +198,69 @@ def returns_ledger(spark: SparkSession, folder: str) -> DataFrame:
             "follow_up", "restocked", "days_to_reorder"),
         "returns-ledger",
     )
+
+
+def all_channel_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month's orders, revenue and customers per channel, over shop and sheet orders with one customer id.
+
+    The joined order history is stored as a table of its own. Cancelled, failed
+    and trashed orders and those without a date are left out.
+    """
+    shop = Shop(spark, folder)
+    web = S.order_rollup(shop.active_lines).drop("customer_id").join(shop.customer_ids.select("order_id", "customer_id"), "order_id")
+    sheet = scoped(CH.sheet_orders(dedupe_sales(shop.sheet)), "active")
+    sheet = sheet.join(CH.sheet_customer_ids(sheet, shop.ledger), "order_id")
+    both = web.withColumn("channel", F.lit("shop")).select(*CH.HISTORY_COLUMNS).unionByName(
+        sheet.withColumn("channel", F.lit("sheet")).select(*CH.HISTORY_COLUMNS))
+    return CH.channel_months(_written(both.where("order_date is not null"), "all-orders"))
+
+
+def look_up_records(spark: SparkSession, folder: str, texts=("polo", "RIYA", "01101", "10015-", "%")) -> DataFrame:
+    """Customers and returned items that contain any of the texts, one row per text and record.
+
+    Customers are searched by name, phone and email, returned items by name,
+    order and SKU. A returned item's id joins its order, date and number.
+    """
+    shop = Shop(spark, folder)
+    people = find_texts(shop.ledger, F.concat("names", "phones", "emails"), texts).select(
+        "text", F.lit("ledger").alias("source"), F.col("identity_id").alias("record_id"), F.col("primary_name").alias("label"))
+    key = ["order_id_raw", "date", "item_no"]
+    items = shop.return_items.drop("sku").join(reports.matched_items(shop).select(*key, "sku"), key)
+    number = F.concat_ws("|", "order_id_raw", F.date_format("date", "yyyy-MM-dd HH:mm:ss"), "item_no")
+    returned = find_texts(items, F.array("item_name", "order_id_raw", "sku"), texts).select(
+        "text", F.lit("return_item").alias("source"), number.alias("record_id"), F.col("item_name").alias("label"))
+    return people.unionByName(returned)
+
+
+def stock_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every SKU's stock before and after each day with sales or restocked returns, back from today's stock.
+
+    The restocking events are stored as a table of their own.
+    """
+    shop = Shop(spark, folder)
+    key = ["order_id_raw", "date"]
+    back = shop.returns_full.where("restocked and date is not null").select(*key, "order_id")
+    items = shop.return_items.drop("sku").join(back, key).join(
+        reports.matched_items(shop).select(*key, "item_no", "product_id", "sku"), [*key, "item_no"])
+    events = _written(items.select("date", "order_id_raw", "order_id", "item_no", "product_id", "item_name", "sku", "qty"), "restocking-events")
+    return INV.stock_timeline(shop.stock, shop.active_lines, events)
+
+
+def management_report(spark: SparkSession, folder: str, n: int = 90, as_of: str = AS_OF) -> DataFrame:
+    """Gross, return loss and net revenue per subcategory and per SKU over the last ``n`` days.
+
+    Stored beside it, each as a table: the sales lines, the key figures, the
+    briefing, the demand forecast and the sales anomalies.
+    """
+    shop = Shop(spark, folder)
+    start, end, _, _ = period_windows(as_of, n)
+    recent = shop.active_lines.where(year_filter(start, end)).where(date_range_filter(F.col("order_date"), start, end))
+    lines = _written(R.with_return_loss(shop.with_categories(recent), reports.priced_items(shop)), "report-lines")
+    sections = {name: R.net_revenue(lines, name) for name in ("category", "sku")}
+    path = fresh_dir(spark, "management-report")
+    export_report(spark, sections | {
+        "summary": reports.executive_kpis(spark, folder, n, as_of), "briefing": reports.executive_highlights(spark, folder, as_of=as_of),
+        "demand_forecast": reports.demand_forecast(spark, folder), "sales_anomalies": reports.sales_anomalies(spark, folder),
+    }, path)
+    category, sku = (spark.read.schema(df.schema).parquet(f"{path}/{name}") for name, df in sections.items())
+    return category.unionByName(sku)

@@ -322,11 +322,13 @@ def extract_return_items(spark, folder):
     return _shop(spark, folder).return_items
 
 
-def _matched(shop: Shop) -> DataFrame:
+def matched_items(shop: Shop) -> DataFrame:
+    """Every returned item with its catalogue row."""
     return R.match_items_to_catalog(shop.return_items, shop.stock, shop.rules)
 
 
-def _priced(shop: Shop) -> DataFrame:
+def priced_items(shop: Shop) -> DataFrame:
+    """Every returned item with the order line that it matches and its loss."""
     return R.price_return_items(shop.return_items, shop.returns_full, shop.lines)
 
 
@@ -335,11 +337,11 @@ def _attributed(shop: Shop) -> DataFrame:
 
 
 def match_items_to_catalog(spark, folder):
-    return _matched(_shop(spark, folder))
+    return matched_items(_shop(spark, folder))
 
 
 def price_return_items(spark, folder):
-    return _priced(_shop(spark, folder))
+    return priced_items(_shop(spark, folder))
 
 
 def attribute_return_loss(spark, folder):
@@ -358,7 +360,7 @@ def reorders_after_return(spark, folder):
 
 def sku_net_revenue(spark, folder):
     shop = _shop(spark, folder)
-    return R.sku_net_revenue(shop.active_lines, _priced(shop))
+    return R.sku_net_revenue(shop.active_lines, priced_items(shop))
 
 
 def net_sales_kpis(spark, folder):
@@ -373,7 +375,7 @@ def daily_net_sales(spark, folder):
 
 def category_yield(spark, folder):
     shop = _shop(spark, folder)
-    return R.category_yield(shop.with_categories(shop.active_lines), _priced(shop))
+    return R.category_yield(shop.with_categories(shop.active_lines), priced_items(shop))
 
 
 def monthly_returns(spark, folder):
@@ -383,22 +385,28 @@ def monthly_returns(spark, folder):
 def return_reason_breakdown(spark, folder):
     shop = _shop(spark, folder)
     reasons = RS.classify_return_reasons(shop.returns_full)
-    return R.return_reason_breakdown(shop.returns, reasons, shop.return_items, _matched(shop))
+    return R.return_reason_breakdown(shop.returns, reasons, shop.return_items, matched_items(shop))
 
 
 def return_heatmap(spark, folder):
     shop = _shop(spark, folder)
-    return R.return_heatmap(shop.returns, _matched(shop))
+    return R.return_heatmap(shop.returns, matched_items(shop))
+
+
+def _two_periods(lines: DataFrame, as_of, n: int) -> DataFrame:
+    """Lines of the last ``n`` days and the ``n`` before, reading only the stored years that they touch."""
+    _, end, start, _ = period_windows(as_of, n)
+    return lines.where(ST.year_filter(start, end)).where(date_range_filter(F.col("order_date"), start, end))
 
 
 def category_performance(spark, folder):
     shop = _shop(spark, folder)
-    return R.category_performance(shop.with_categories(shop.active_lines), _priced(shop), AS_OF, 30)
+    return R.category_performance(shop.with_categories(_two_periods(shop.active_lines, AS_OF, 30)), priced_items(shop), AS_OF, 30)
 
 
 def category_top_n(spark, folder):
     shop = _shop(spark, folder)
-    return R.category_top_n(shop.with_categories(shop.active_lines), shop.returns, AS_OF, 30, 5)
+    return R.category_top_n(shop.with_categories(_two_periods(shop.active_lines, AS_OF, 30)), shop.returns, AS_OF, 30, 5)
 
 
 def returns_net_sales_job(spark, folder):
@@ -612,7 +620,7 @@ def bundle_fulfillment(spark, folder):
 def stock_on_date(spark, folder, day="2026-01-31"):
     shop = _shop(spark, folder)
     rkey = ["order_id_raw", "date"]
-    m = _matched(shop).select(*rkey, "item_no", "sku")
+    m = matched_items(shop).select(*rkey, "item_no", "sku")
     items = shop.return_items.select(*rkey, "item_no", "qty").join(m, rkey + ["item_no"])
     kinds = shop.returns.where(F.col("issue_type").isin("Paid Return", "Non Paid Return")).select(*rkey)
     returned = items.join(kinds, rkey).select("sku", "qty", "date")
@@ -724,11 +732,11 @@ def new_returning_sessions(spark, folder):
 def executive_highlights(spark, folder, n: int = 30, as_of: str = AS_OF):
     shop = _shop(spark, folder)
     cs, ce, ps, pe = period_windows(as_of, n)
-    kpi = S.executive_kpis(shop.lines, as_of, n).where(F.col("metric") == "revenue").select(
+    kpi = S.executive_kpis(_two_periods(shop.lines, as_of, n), as_of, n).where(F.col("metric") == "revenue").select(
         (F.col("current") / n).alias("revenue_per_day"), F.col("pct_change").alias("growth_pct")
     )
     day = F.to_date("order_date")
-    cur_lines = shop.with_categories(shop.active_lines.where(day.between(F.lit(cs), F.lit(ce))))
+    cur_lines = shop.with_categories(_two_periods(shop.active_lines, as_of, n).where(day.between(F.lit(cs), F.lit(ce))))
     cats = cur_lines.groupBy("main_category").agg(F.sum("item_revenue").alias("r"))
     lead = cats.agg(
         F.min_by("main_category", F.struct((-F.col("r")).alias("k"), F.col("main_category"))).alias("leading_category"),
