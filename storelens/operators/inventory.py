@@ -68,9 +68,7 @@ def inventory_valuation(stock: DataFrame, products: DataFrame) -> DataFrame:
         (F.col("stock_quantity") * F.coalesce("regular_price", F.lit(0.0))).alias("rv"),
         (F.col("stock_quantity") * F.coalesce(sale_unit, F.lit(0.0))).alias("sv"),
     )
-    rows.createOrReplaceTempView("_valuation_rows")
-    spark = stock.sparkSession
-    return spark.sql(
+    return stock.sparkSession.sql(
         """
         SELECT CASE WHEN grouping(main_category) = 0 THEN 'main'
                     WHEN grouping(sub) = 0 THEN 'sub' ELSE 'master' END AS level,
@@ -79,9 +77,10 @@ def inventory_valuation(stock: DataFrame, products: DataFrame) -> DataFrame:
                sum(rv) AS regular_value,
                sum(sv) AS sale_value,
                count(DISTINCT sku) AS skus
-        FROM _valuation_rows
+        FROM {rows}
         GROUP BY GROUPING SETS ((main_category), (sub), (master_name))
-        """
+        """,
+        rows=rows,
     )
 
 

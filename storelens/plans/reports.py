@@ -43,9 +43,9 @@ def _shop(spark: SparkSession, folder: str) -> Shop:
 
 def ingest_order_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten the latest order documents to lines and store them partitioned by year; return the stored lines."""
-    target = fresh_dir(spark, "sales")
-    ST.refresh_sales(spark, _shop(spark, folder).path("order_docs"), target)
-    return ST.read_sales(spark, target)
+    target, shop = fresh_dir(spark, "sales"), _shop(spark, folder)
+    ST.refresh_sales(spark, shop.path("order_docs"), target)
+    return ST.read_sales(spark, target).select(*ingest_order_lines(shop.order_docs).columns)
 
 
 def ingest_order_headers_job(spark, folder):

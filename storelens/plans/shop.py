@@ -39,6 +39,9 @@ SALES_STORE = "spark.storelens.sales.store"
 # Where sessions without that setting keep their sales stores, by application.
 _SESSION_STORES: dict[str, str] = {}
 
+# What the folder of raw tables held when its sales store was last brought up to date, by store.
+_REFRESHED: dict[str, tuple] = {}
+
 # Derived tables checkpointed in this process, keyed by input signature and name.
 _SHARED: dict[tuple, DataFrame] = {}
 
@@ -80,7 +83,10 @@ class Shop:
                 _SESSION_STORES[application] = fresh_dir(self.spark, "sales-stores")
             root = _SESSION_STORES[application]
         path = f"{root}/{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
-        refresh_sales(self.spark, self.path("order_docs"), path)
+        landed = self._signature()
+        if _REFRESHED.get(path) != landed:
+            refresh_sales(self.spark, self.path("order_docs"), path)
+            _REFRESHED[path] = landed
         return path
 
     @cached_property
@@ -183,8 +189,11 @@ class Shop:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.folder)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        files = tuple(sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(root)))
-        return (self.spark.sparkContext.applicationId, self.folder, self.as_of, files)
+        found, files = fs.listFiles(root, True), []
+        while found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return (self.spark.sparkContext.applicationId, self.folder, self.as_of, tuple(sorted(files)))
 
     def materialise(self, name: str, build) -> DataFrame:
         """A derived table many reports reuse, checkpointed once per session and input.

@@ -1,80 +1,38 @@
 """Stored tables: the year-partitioned sales store, the returns store, star-schema and report exports.
 
 Writes go below a folder the caller names (on a cluster, a shared one). The
-sales store keeps every written batch in a folder of its own, with one
-sub-folder per year, and publishes it with one small version file that names
-the current folder of every year. A reader sees the last published version
-whole, whatever a running or failed write has left behind. The version file
-also lists the landed document files that the store covers, so a refresh reads
-no document unless something new has landed.
+sales store is a Parquet table partitioned by year. Spark replaces the years
+that a merge touches in one write, and a file stream's checkpoint knows which
+landed documents the store already holds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from storelens.operators.common import as_date, date_range_filter
 from storelens.session import checkpoint_root
 from storelens.functions.parsing import parse_iso_ntz
-from storelens.sources.orders import ingest_order_lines, read_order_docs
+from storelens.sources.orders import ORDER_DOC_SCHEMA, ingest_order_lines
 
 SALES_KEY = ["order_id", "line_no"]
-NULL_YEAR = "year=__HIVE_DEFAULT_PARTITION__"
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder, none if it does not exist."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+def _replace_years(lines: DataFrame, path: str, years: list[int | None]) -> None:
+    """Store ``lines`` in place of the years they fall in and of ``years``; other years stay.
 
-
-def _version(spark: SparkSession, path: str) -> tuple[int, dict]:
-    """Number and content of the last published version; 0 for a new store."""
-    numbers = [int(n) for n in _names(spark, f"{path}/_versions") if n.isdigit()]
-    if not numbers:
-        return 0, {"schema": None, "folders": {}}
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(f"{path}/_versions/{max(numbers)}")
-    source = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
-    try:
-        return max(numbers), json.loads(jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
-    finally:
-        source.close()
-
-
-def _publish(spark: SparkSession, path: str, number: int, content: dict) -> None:
-    """Make a version current by renaming its finished file into place."""
-    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    target, draft = new_path(f"{path}/_versions/{number}"), new_path(f"{path}/_versions/_draft-{uuid.uuid4().hex}")
-    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(draft)
-    out.write(bytearray(json.dumps(content), "utf-8"))
-    out.close()
-    if fs.exists(target) or not fs.rename(draft, target):
-        raise RuntimeError(f"another job has published version {number} of {path}")
-
-
-def _replace_years(lines: DataFrame, path: str, cleared: list[str], landed: dict[str, str] | None = None) -> None:
-    """Store ``lines`` in place of the years they fall in and of the ``cleared`` year folders; other years stay.
-
-    ``landed`` names the document files that the store covers from now on.
+    Spark replaces only years that get rows, so each of ``years`` gets a blank
+    row that readers leave out. So does year 0, which gives an empty store its
+    columns.
     """
-    spark = lines.sparkSession
-    number, version = _version(spark, path)
-    batch = f"batch=b{uuid.uuid4().hex[:12]}"
-    lines.write.partitionBy("year").parquet(f"{path}/{batch}")
-    folders = {year: folder for year, folder in version["folders"].items() if year not in cleared}
-    folders |= {year: f"{batch}/{year}" for year in _names(spark, f"{path}/{batch}") if year.startswith("year=")}
-    covered = version.get("landed", {}) if landed is None else landed
-    _publish(spark, path, number + 1, {"schema": lines.schema.json(), "folders": folders, "landed": covered})
+    blank = lines.sparkSession.createDataFrame([(year,) for year in [0, *years]], "year int")
+    lines.unionByName(blank, allowMissingColumns=True).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{path}/lines")
 
 
 def write_sales(lines: DataFrame, path: str) -> None:
@@ -83,15 +41,8 @@ def write_sales(lines: DataFrame, path: str) -> None:
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the last published version."""
-    _, version = _version(spark, path)
-    if version["schema"] is None:
-        raise FileNotFoundError(f"no sales store at {path}")
-    schema = T.StructType.fromJson(json.loads(version["schema"]))
-    if not version["folders"]:
-        return spark.createDataFrame([], schema)
-    folders = [f"{path}/{folder}" for folder in version["folders"].values()]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+    """The stored lines, with ``year`` as the last column."""
+    return spark.read.parquet(f"{path}/lines").where("order_id is not null")
 
 
 def year_filter(start: dt.date, end: dt.date) -> Column:
@@ -117,113 +68,104 @@ def merge_sales(existing: DataFrame, new: DataFrame, replaced: DataFrame | None
     return kept.unionByName(new.select(*existing.columns))
 
 
-def _landed_files(spark: SparkSession, table: str) -> dict[str, str]:
-    """Size and time of every data file of a landed table, stored as one file or as a folder."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
-    files = {}
-    while found.hasNext():
-        file = found.next()
-        if not file.getPath().getName().startswith(("_", ".")):
-            files[file.getPath().toString()] = f"{file.getLen()}@{file.getModificationTime()}"
-    return files
-
-
-def refresh_sales(spark: SparkSession, order_docs: str, path: str) -> None:
-    """Bring the store at ``path`` up to date with the landed table ``order_docs``.
+def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Upsert a batch of lines into the stored table, rewriting only the touched years.
 
-    Orders that occur in new files are taken anew, in all their versions, and
-    merged. Without new files nothing is read or written. When a covered file
-    has changed or gone, the whole store is built again.
+    ``replaced`` (order_id) names all orders of the batch, so that one whose new
+    version has no lines loses its old ones; without it, only orders with new
+    lines are replaced. Touched years are those of the new lines and of the
+    lines they replace: as many as calendar years, so they are collected.
     """
-    _, version = _version(spark, path)
-    covered, landed = version.get("landed", {}), _landed_files(spark, order_docs)
-    if landed == covered:
-        return
-    docs = read_order_docs(spark, order_docs)
-    if not covered or not covered.items() <= landed.items():
-        _replace_years(ingest_order_lines(docs), path, list(version["folders"]), landed)
+    stored = read_sales(spark, path)
+    ids = (new if replaced is None else replaced.select("order_id").unionByName(new.select("order_id"))).select("order_id").distinct()
+    old_years = stored.join(ids, "order_id", "left_semi").select("year")
+    years = [r["year"] for r in new.select("year").union(old_years).distinct().collect()]
+    if not years:  # nothing new and nothing replaced
         return
-    ids = read_order_docs(spark, *sorted(landed.keys() - covered.keys())).select("id").distinct()
-    checkpoint_root(spark)
-    lines = ingest_order_lines(docs.join(ids, "id", "left_semi")).checkpoint()
-    merge_sales_into_store(spark, path, lines, ids.select(F.col("id").cast("string").alias("order_id")), landed)
+    in_touched = F.col("year").isin(*[y for y in years if y is not None])
+    if None in years:
+        in_touched = F.col("year").isNull() | F.coalesce(in_touched, F.lit(False))
+    _replace_years(merge_sales(stored.where(in_touched), new.select(*stored.columns), replaced), path, years)
 
 
-#: One row per refresh: what landed, what the store held afterwards, and where the landed versions are listed.
+#: One row per refresh: what landed and what the store held afterwards.
 REFRESHES = (
     "refresh_no int, documents long, added long, replaced long, stored_orders long, stored_lines long, "
-    "range_start timestamp_ntz, range_end timestamp_ntz, refreshed_at timestamp_ntz, landed string"
+    "range_start timestamp_ntz, range_end timestamp_ntz, refreshed_at timestamp_ntz"
 )
-VERSIONS = "id long, version struct<modified: timestamp_ntz, text: string>"
+VERSIONS = "id long, version struct<modified: timestamp_ntz, text: string>, refresh_no int"
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, empty if nothing has been written to it yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _fold_in(docs: DataFrame, path: str, refresh_no: int) -> Row:
+    """Merge the orders that are new or newer than the store's; returns the numbers of documents, added and replaced orders.
+
+    The versions it takes in are stored last, under the refresh's number. A
+    refresh that runs again after a failure looks only at those before it, and
+    so repeats the whole merge.
+    """
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    known = _table(spark, f"{path}/versions", VERSIONS).where(F.col("refresh_no") < refresh_no).groupBy("id").agg(F.max("version").alias("known"))
+    version = F.struct(parse_iso_ntz(F.col("date_modified")).alias("modified"), F.col("date_modified").alias("text"))
+    batch = docs.groupBy("id").agg(F.max(version).alias("version"), F.count(F.lit(1)).alias("documents")).join(known, "id", "left").checkpoint()
+    later = F.col("known").isNotNull() & (F.col("version") > F.col("known"))
+    counts = batch.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"), F.count_if(F.col("known").isNull()).alias("added"),
+                       F.count_if(later).alias("replaced")).first()
+    taken = batch.where(F.col("known").isNull() | later).select("id", "version")
+    if refresh_no == 1:
+        write_sales(ingest_order_lines(docs), path)
+    elif counts.added or counts.replaced:
+        lines = ingest_order_lines(docs.join(taken.select("id"), "id", "left_semi")).checkpoint()
+        merge_sales_into_store(spark, path, lines, taken.select(F.col("id").cast("string").alias("order_id")))
+    taken.write.mode("overwrite").parquet(f"{path}/versions/refresh_no={refresh_no}")
+    return counts
+
+
+def refresh_sales(spark: SparkSession, order_docs: str, path: str) -> None:
+    """Fold the documents that have landed in the table ``order_docs`` since the last refresh into the store at ``path``.
+
+    Landed files are taken as final: a file that changes later is not read again.
+    """
+    # A stream takes a table of one file only as a pattern, here one that fits just this name.
+    landed = spark.readStream.schema(ORDER_DOC_SCHEMA).parquet(f"{order_docs[:-1]}[{order_docs[-1]}]")
+    stream = landed.writeStream.foreachBatch(lambda docs, batch: _fold_in(docs, path, batch + 1))
+    stream.option("checkpointLocation", f"{path}/progress").trigger(availableNow=True).start().awaitTermination()
 
 
 def refreshes(spark: SparkSession, path: str) -> DataFrame:
     """The record of all finished refreshes of a store that is fed batch by batch."""
-    folders = [f"{path}/refreshes/{name}" for name in _names(spark, f"{path}/refreshes")]
-    return spark.read.schema(REFRESHES).parquet(*folders) if folders else spark.createDataFrame([], REFRESHES)
+    return _table(spark, f"{path}/refreshes", REFRESHES)
 
 
 def fold_in_documents(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Fold a batch of order documents into the store at ``path``; returns the record of all refreshes.
 
     A later version of an order replaces all its lines, even if it has none; an
-    equal or older one changes nothing. A refresh that fails leaves the last
-    complete store readable and is not on record, so it can simply run again.
+    equal or older one changes nothing. A refresh that fails is not on record,
+    and running it again completes it.
     """
-    done = refreshes(spark, path).select("refresh_no", "landed").collect()
-    number, landed = 1 + max((r.refresh_no for r in done), default=0), f"{path}/landed-orders/{uuid.uuid4().hex}"
-    known = spark.read.schema(VERSIONS).parquet(*[r.landed for r in done]) if done else spark.createDataFrame([], VERSIONS)
-    known = known.groupBy("id").agg(F.max("version").alias("known"))
-    version = F.struct(parse_iso_ntz(F.col("date_modified")).alias("modified"), F.col("date_modified").alias("text"))
-    batch = docs.groupBy("id").agg(F.max(version).alias("version"), F.count(F.lit(1)).alias("documents")).join(known, "id", "left")
-    batch.select("id", "version", "known", "documents").write.parquet(landed)
-    batch = spark.read.schema(f"{VERSIONS}, known struct<modified: timestamp_ntz, text: string>, documents long").parquet(landed)
-    later = F.col("known").isNotNull() & (F.col("version") > F.col("known"))
-    counts = batch.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("documents"), F.count_if(F.col("known").isNull()).alias("added"),
-                       F.count_if(later).alias("replaced")).first()
-    if counts.added or counts.replaced or number == 1:
-        ids = batch.where(F.col("known").isNull() | later).select("id")
-        checkpoint_root(spark)
-        lines = ingest_order_lines(docs.join(ids, "id", "left_semi")).checkpoint()
-        merge_sales_into_store(spark, path, lines, ids.select(F.col("id").cast("string").alias("order_id")))
+    number = 1 + (refreshes(spark, path).agg(F.max("refresh_no")).first()[0] or 0)
+    counts = _fold_in(docs, path, number)
     state = read_sales(spark, path).agg(
         F.count_distinct("order_id").alias("stored_orders"), F.count(F.lit(1)).alias("stored_lines"),
         F.min("order_date").alias("range_start"), F.max("order_date").alias("range_end"))
-    values = {"refresh_no": number, **counts.asDict(), "landed": landed}
+    values = {"refresh_no": number, **counts.asDict()}
     row = state.withColumns({name: F.lit(value) for name, value in values.items()}).withColumn("refreshed_at", F.localtimestamp())
-    row.selectExpr(*[f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[0]}" for c in REFRESHES.split(", ")]).write.parquet(
-        f"{path}/refreshes/{uuid.uuid4().hex}")
+    row.selectExpr(*[f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[0]}" for c in REFRESHES.split(", ")]).write.mode("append").parquet(
+        f"{path}/refreshes")
     return refreshes(spark, path)
 
 
-def merge_sales_into_store(spark: SparkSession, path: str, new: DataFrame, replaced: DataFrame | None = None,
-                           landed: dict[str, str] | None = None) -> None:
-    """Upsert a batch of lines into the stored table, rewriting only the touched years.
-
-    ``replaced`` (order_id) names all orders of the batch, so that one whose new
-    version has no lines loses its old ones; without it, only orders with new
-    lines are replaced. Touched years are those of the new lines and of the
-    lines they replace: as many as calendar years, so they are collected. A year
-    that the batch leaves empty is cleared. ``landed`` is recorded with the
-    version, as in ``refresh_sales``.
-    """
-    if not _version(spark, path)[0]:
-        write_sales(new, path)
-        return
-    stored = read_sales(spark, path)
-    ids = (new if replaced is None else replaced.select("order_id").unionByName(new.select("order_id"))).select("order_id").distinct()
-    old_years = stored.join(ids, "order_id", "left_semi").select("year")
-    years = [r["year"] for r in new.select("year").union(old_years).distinct().collect()]
-    if not years and landed is None:  # nothing new and nothing replaced
-        return
-    in_touched = F.col("year").isin(*[y for y in years if y is not None])
-    if None in years:
-        in_touched = F.col("year").isNull() | F.coalesce(in_touched, F.lit(False))
-    merged = merge_sales(stored.where(in_touched), new.select(*stored.columns), replaced)
-    _replace_years(merged, path, [NULL_YEAR if y is None else f"year={y}" for y in years], landed)
-
-
 def merge_returns(existing: DataFrame, fresh: DataFrame, lateness_days: int = 1) -> DataFrame:
     """Existing returns plus fresh rows past the high-water mark less the lateness; fresh wins per key."""
     hwm = existing.agg(F.max("date").alias("_hwm"))

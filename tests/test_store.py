@@ -87,17 +87,20 @@ def test_merge_drops_the_lines_of_an_order_that_has_none_any_more(spark, tmp_pat
         assert _rows(ST.read_sales(spark, path)) == left
 
 
-def test_a_write_that_fails_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+def test_a_merge_that_fails_changes_nothing(spark, tmp_path):
     path = f"{tmp_path}/sales"
     ST.write_sales(spark.createDataFrame([("1", 1, 2024)], LINE), path)
+    broken = spark.createDataFrame([("1", 1, 2025)], LINE).withColumn("line_no", F.expr("cast(raise_error('made-up failure') as int)"))
+    with pytest.raises(Exception, match="made-up failure"):
+        ST.merge_sales_into_store(spark, path, broken)
+    assert _rows(ST.read_sales(spark, path)) == [("1", "1", "2024")]
 
-    def fail(*_):
-        raise OSError("made-up failure")
 
-    with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(ST, "_publish", fail)
-        ST.merge_sales_into_store(spark, path, spark.createDataFrame([("1", 1, 2025)], LINE))
-    assert _rows(ST.read_sales(spark, path)) == [("1", "1", "2024")]
+def test_an_empty_store_has_columns(spark, tmp_path):
+    lines = spark.createDataFrame([("1", 1, 2024)], LINE)
+    ST.write_sales(lines.limit(0), f"{tmp_path}/sales")
+    stored = ST.read_sales(spark, f"{tmp_path}/sales")
+    assert stored.isEmpty() and stored.dtypes == lines.dtypes
 
 
 def test_line_filters(spark, sf_small):
@@ -119,7 +122,7 @@ def test_refresh_reads_only_what_has_landed_since(spark, sf_small, tmp_path):
         for _ in range(2):
             ST.refresh_sales(spark, landing, path)
         assert _rows(ST.read_sales(spark, path).select(columns)) == _rows(ingest_order_lines(spark.read.parquet(landing)).select(columns))
-    assert len([n for n in os.listdir(f"{path}/_versions") if n.isdigit()]) == 2
+    assert spark.read.parquet(f"{path}/versions").select("refresh_no").distinct().count() == 2
 
 
 def test_period_comparison_reads_the_touched_years_of_the_store(spark, sf_small):
