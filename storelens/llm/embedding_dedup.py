@@ -43,6 +43,8 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 15) -> np.ndarray:
 
 def _unit(vectors: pd.Series) -> np.ndarray:
     found = np.array(vectors.tolist(), float)
+    # Scaled by a power of two, which changes no digit, so that squares of huge or tiny components stay finite and above 0.
+    found = np.ldexp(found, -np.frexp(np.abs(found).max(axis=1, keepdims=True))[1])
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
