@@ -2,12 +2,15 @@
 
 Centres are fitted on a bounded sample; every vector then goes to the cell of
 its nearest centre. A vector near a border may have partners across it, so it
-also visits each cell that can hold one: with unit vectors, a partner within
-the angle limit can lie beyond the plane between two centres only if the vector
-is closer to that plane than the sine of the angle. No pair is missed.
+is also compared with each cell that can hold one: with unit vectors, a partner
+within the angle limit can lie beyond the plane between two centres only if the
+vector is closer to that plane than the sine of the angle. No pair is missed.
 
 Equal vectors are compared as one. Cells are cut into blocks, and every pair of
-blocks is one matrix product in a task of its own, so no task holds a cell.
+blocks is compared once, by matrix products in a task of its own, so no task
+holds a cell. A vector is sent once for each block that it is compared with.
+Where the data has no clear clusters these are all blocks, so blocks are as
+large as a task can hold with ease.
 """
 
 from __future__ import annotations
@@ -18,15 +21,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storelens.llm.common import group_roots, stored
 from storelens.sources.tables import load_table
 
 SIMILARITY = 0.9
 SAMPLE = 10_000
-CELL_ROWS = 20_000
+CELL_ROWS = 28_000
 MAX_CELLS = 1024
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 32_768
+BLOCK_NUMBERS = 1 << 21  # vector components in a block: long vectors make shorter blocks
+TILE = (512, 4096)
 
 
 def fit_centres(sample: np.ndarray, cells: int, rounds: int = 15) -> np.ndarray:
@@ -48,8 +54,8 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _visits(vectors: DataFrame, centres: np.ndarray, similarity: float) -> DataFrame:
-    """(cell, home, node, copies, embedding) for the home cell of each vector and those it must visit."""
+def _in_cells(vectors: DataFrame, centres: np.ndarray, similarity: float) -> DataFrame:
+    """``vectors`` with the home ``cell`` of each and all cells that can hold its partners (``near_cells``)."""
     reach = np.sqrt(1 - similarity**2) + 1e-9
     gaps = np.maximum(np.linalg.norm(centres[:, None] - centres[None], axis=2), 1e-12)
 
@@ -59,10 +65,10 @@ def _visits(vectors: DataFrame, centres: np.ndarray, similarity: float) -> DataF
                 cosine = _unit(batch["embedding"]) @ centres.T
                 home = np.argmax(cosine, 1)
                 apart = (cosine[np.arange(len(batch)), home][:, None] - cosine) / gaps[home]
-                row, cell = np.nonzero(apart <= reach)
-                yield batch.iloc[row].assign(cell=cell, home=cell == home[row])
+                yield batch.assign(cell=home, near_cells=[np.flatnonzero(row) for row in apart <= reach])
 
-    return vectors.mapInPandas(assign, "node long, copies long, embedding array<double>, cell int, home boolean")
+    schema = T.StructType([*vectors.schema, T.StructField("cell", T.LongType()), T.StructField("near_cells", T.ArrayType(T.LongType()))])
+    return vectors.mapInPandas(assign, schema)
 
 
 def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -73,7 +79,9 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     link with each other. ``component_id`` is the smallest ``vec_id`` reachable.
     """
     spark = vectors.sparkSession
-    exact = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    # Single-precision vectors are stored and sent as they come; every product that decides is in double precision.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    exact = vectors.select("vec_id", F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     sound = "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x != 0)"
     rows = stored(exact.withColumn("sound", F.coalesce(F.expr(sound), F.lit(False))), "vectors")
     distinct = stored(
@@ -84,12 +92,13 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
         same = distinct.where(F.size("embedding") == width)
         sample = _unit(same.orderBy(F.xxhash64("node")).limit(SAMPLE).toPandas()["embedding"])
         cells = int(min(MAX_CELLS, len(sample), 1 + same.count() // CELL_ROWS))
-        found = stored(_compare(_visits(same, fit_centres(sample, cells), similarity), similarity), "compared")
+        block_rows = max(1, min(BLOCK_ROWS, BLOCK_NUMBERS // width))
+        found = stored(_compare(_in_cells(same, fit_centres(sample, cells), similarity), similarity, block_rows), "compared")
         links = found if links is None else links.unionByName(found)
     if links is None:
         links = spark.createDataFrame([], "a long, b long, others long")
     counts = links.groupBy("a").agg(F.sum("others").alias("others")).withColumnRenamed("a", "node")
-    roots = group_roots(links.where("b is not null").select("a", "b"))
+    roots = group_roots(links.select("a", "b"))
     groups = stored(
         distinct.drop("embedding").join(counts, "node", "left").join(roots, "node", "left").select(
             "node", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id")),
@@ -100,40 +109,62 @@ def near_duplicates(vectors: DataFrame, similarity: float = SIMILARITY) -> DataF
     return named.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _compare(visits: DataFrame, similarity: float) -> DataFrame:
-    """Per vector and pair of blocks: how many others it links with, and one link per group found in the block pair."""
-    cells = stored(visits.withColumn("salt", F.xxhash64("node")), "cells")
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    rows = cells.join(sizes, "cell").withColumn("block", F.pmod("salt", "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = rows.where("home").select("cell", F.col("block").alias("i"), every.alias("j"), "node", "copies", "embedding")
-    right = rows.select(
-        F.col("cell").alias("cell"), every.alias("i"), F.col("block").alias("j"), *[F.col(c).alias(c) for c in ("node", "copies", "embedding")])
-
-    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if not len(a) or not len(b):
-            return pd.DataFrame({"a": [], "b": [], "others": []})
-        x, y, out = _unit(a["embedding"]), _unit(b["embedding"]).T, []
-        ids, others, copies = a["node"].to_numpy(), b["node"].to_numpy(), b["copies"].to_numpy()
-        for low in range(0, len(a), 512):
-            near = (x[low: low + 512] @ y >= similarity) & (ids[low: low + 512, None] != others)
-            linked = near.any(1)
-            if not linked.any():
-                continue
-            near, own = near[linked], ids[low: low + 512][linked]
-            # A chain through each column and one link per row join the same groups as all pairs do.
-            first = np.argmax(near, 1)
-            out.append((own, others[first], near @ copies))
-            columns = np.flatnonzero(near.any(0))
-            out.append((own[np.argmax(near[:, columns], 0)], others[columns], np.zeros(len(columns), np.int64)))
-            r, c = np.nonzero(near)
-            spare = _unjoined(r, c, first, np.argmax(near, 0), len(own))
-            out.append((own[r[spare]], others[c[spare]], np.zeros(len(spare), np.int64)))
-        if not out:
-            return pd.DataFrame({"a": [], "b": [], "others": []})
-        return pd.DataFrame({k: np.concatenate(v) for k, v in zip(("a", "b", "others"), zip(*out, strict=True), strict=True)})
-
-    return left.groupBy("cell", "i", "j").cogroup(right.groupBy("cell", "i", "j")).applyInPandas(compare, "a long, b long, others long")
+def _compare(vectors: DataFrame, similarity: float, block_rows: int) -> DataFrame:
+    """(a, b, others): how many others a vector links with in a pair of blocks (``b`` is itself), and links that join the groups found there."""
+    cells = stored(vectors, "cells")
+    sizes = F.broadcast(cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks")))  # a row per cell
+    block = lambda part: F.shiftleft("cell", 32) + part
+    own = cells.join(sizes, "cell").withColumn("own", block(F.pmod(F.xxhash64("node"), "blocks"))).drop("cell", "blocks")
+    met = own.withColumn("cell", F.explode("near_cells")).drop("near_cells").join(sizes, "cell")
+    other = met.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn("other", block(F.col("part")))
+    pairs = other.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "copies", "embedding")
+
+    def compare(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = key
+        sides = [rows[rows["own"] == low], rows[rows["own"] == high]]
+        out = [(np.zeros(0, np.int64),) * 3]
+        if len(sides[0]) and len(sides[1]):
+            (x, y), (a, b) = [_unit(side["embedding"]) for side in sides], [side["node"].to_numpy() for side in sides]
+            copies = [side["copies"].to_numpy() for side in sides]
+            others = [np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)]
+            for r, c, near in _near_tiles(x, y, similarity):
+                near &= a[r, None] != b[c]
+                others[0][r] += near @ copies[1][c]
+                if low != high:
+                    others[1][c] += copies[0][r] @ near
+                i, j = _joining(near)
+                out.append((a[r[i]], b[c[j]], np.zeros(len(i), np.int64)))
+            for ids, count in zip((a, b), others, strict=True):
+                out.append((ids[count > 0], ids[count > 0], count[count > 0]))
+        return pd.DataFrame({name: np.concatenate(column) for name, column in zip(("a", "b", "others"), zip(*out, strict=True), strict=True)})
+
+    return pairs.groupBy("low", "high").applyInPandas(compare, "a long, b long, others long")
+
+
+def _near_tiles(x: np.ndarray, y: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, columns, which of them are near) wherever rows of ``x`` are near rows of ``y``.
+
+    Single precision finds where to look, with room for its rounding; double precision decides.
+    """
+    short_x, short_y = x.astype("f4"), np.ascontiguousarray(y.T, "f4")
+    for i in range(0, len(x), TILE[0]):
+        for j in range(0, len(y), TILE[1]):
+            likely = short_x[i: i + TILE[0]] @ short_y[:, j: j + TILE[1]] >= similarity - 1e-4
+            r = np.flatnonzero(likely.any(1))
+            if len(r):
+                c = np.flatnonzero(likely[r].any(0))
+                yield i + r, j + c, x[i + r] @ y[j + c].T >= similarity
+
+
+def _joining(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of links that join the same groups as all links of ``near`` do, about one for each row and column."""
+    r, c = np.nonzero(near)
+    if len(r) <= sum(near.shape):
+        return r, c
+    first_column, first_row = np.argmax(near, 1), np.argmax(near, 0)
+    rows, columns = np.unique(r), np.unique(c)
+    spare = _unjoined(r, c, first_column, first_row, len(near))
+    return np.concatenate([rows, first_row[columns], r[spare]]), np.concatenate([first_column[rows], columns, c[spare]])
 
 
 def _unjoined(rows: np.ndarray, columns: np.ndarray, first_column: np.ndarray, first_row: np.ndarray, n: int) -> np.ndarray:
@@ -146,7 +177,7 @@ def _unjoined(rows: np.ndarray, columns: np.ndarray, first_column: np.ndarray, f
             k = root[k]
         return k
 
-    for r in range(n):
+    for r in np.unique(rows).tolist():
         root[find(r)] = find(n + int(first_column[r]))
     for c in np.unique(columns).tolist():
         root[find(n + c)] = find(int(first_row[c]))

@@ -54,3 +54,21 @@ def test_empty_table(spark):
 def test_huge_and_tiny_vectors_link_by_direction(spark):
     df = spark.createDataFrame([(1, [1e200, 2e200]), (2, [1e-200, 2e-200]), (3, [1.0, 2.0]), (4, [-1e200, 2e200])], "vec_id long, embedding array<double>")
     assert {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(df).collect()} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4)}
+
+
+def test_rows_sent_grow_with_the_blocks_and_not_with_their_square(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 100)
+    sent = spark.sparkContext.accumulator(0)
+    unit = embedding_dedup._unit
+
+    def counted(vectors):
+        sent.add(len(vectors))
+        return unit(vectors)
+
+    monkeypatch.setattr(embedding_dedup, "_unit", counted)
+    rng = np.random.default_rng(5)
+    vectors = {k: v.tolist() for k, v in enumerate(rng.normal(size=(400, 64)))}  # no clusters: every cell may hold partners
+    found = near_duplicates(spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == plain(vectors)
+    assert sent.value < 400 * 20
