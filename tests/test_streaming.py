@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.operators import sales as S
+from storelens.plans import reports
 from storelens.plans.shop import Shop
 from storelens.sources.orders import ORDER_DOC_SCHEMA, latest_order_docs, order_lines_from_docs, read_order_docs
 from storelens.streaming import jobs
@@ -180,3 +182,13 @@ def test_a_window_appears_once_after_its_end(spark):
     everything = jobs.stream_velocity_alerts(spark, landed, _work(), lateness_days=0)
     lines = order_lines_from_docs(latest_order_docs(read_order_docs(spark, os.path.join(landed, "*.parquet"))))
     assert _rows(everything) == _rows(jobs.velocity_alerts(jobs.sku_days(lines)))
+
+
+@pytest.mark.parametrize("query, rows", [
+    ("stream_customer_ledger", "ledger")])
+def test_a_report_takes_a_backlog_of_files_as_one_batch(spark, monkeypatch, query, rows):
+    work, landed = _work(), _land_orders(spark, *REVISED)
+    monkeypatch.setattr(reports, "fresh_dir", lambda spark, label: work)
+    whole = _rows(getattr(reports, query)(spark, landed))
+    assert [name for name in os.listdir(f"{work}/{rows}") if name.startswith("batch=")] == ["batch=0"]
+    assert whole == _rows(getattr(jobs, query)(spark, landed, _work()))
