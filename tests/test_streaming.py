@@ -185,7 +185,7 @@ def test_a_window_appears_once_after_its_end(spark):
 
 
 @pytest.mark.parametrize("query, rows", [
-    ("stream_customer_ledger", "ledger"), ("stream_cycle_kpis", "cycles"), ("stream_sales_upsert", "rows")])
+    ("stream_customer_ledger", "ledger"), ("stream_cycle_kpis", "cycles"), ("stream_sales_upsert", "rows"), ("stream_velocity_alerts", "alerts")])
 def test_a_report_takes_a_backlog_of_files_as_one_batch(spark, monkeypatch, query, rows):
     work, landed = _work(), _land_orders(spark, *REVISED)
     monkeypatch.setattr(reports, "fresh_dir", lambda spark, label: work)
