@@ -11,6 +11,7 @@ from storelens.operators import sales as S
 from storelens.plans import reports
 from storelens.plans.shop import Shop
 from storelens.sources.orders import ORDER_DOC_SCHEMA, latest_order_docs, order_lines_from_docs, read_order_docs
+from storelens.sources.returns import RETURN_SHEET_COLUMNS
 from storelens.streaming import jobs
 
 
@@ -192,3 +193,13 @@ def test_a_report_takes_a_backlog_of_files_as_one_batch(spark, monkeypatch, quer
     whole = _rows(getattr(reports, query)(spark, landed))
     assert [name for name in os.listdir(f"{work}/{rows}") if name.startswith("batch=")] == ["batch=0"]
     assert whole == _rows(getattr(jobs, query)(spark, landed, _work()))
+
+
+def test_a_report_on_returns_in_several_files_drops_none_as_late(spark):
+    landed = tempfile.mkdtemp(prefix="landed-")
+    for k, day in enumerate(["2025-03-20", "2025-03-01"]):  # made up for the test: the older row lands last
+        row = {c: None for c in RETURN_SHEET_COLUMNS} | {"order_id": f"100000000{k}", "entry_date": day, "delivery_issue": "Paid Return", "issue_or_product_details": "Polo"}
+        spark.createDataFrame([row], ", ".join(f"{c} string" for c in RETURN_SHEET_COLUMNS)).coalesce(1).write.parquet(f"{landed}/return_sheet_{k}.parquet")
+        for name in os.listdir(f"{landed}/return_sheet_{k}.parquet"):
+            os.utime(f"{landed}/return_sheet_{k}.parquet/{name}", (1_700_000_000 + k, 1_700_000_000 + k))
+    assert {r.order_id for r in reports.stream_returns(spark, landed).collect()} == {"1000000000", "1000000001"}
