@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from storelens.llm.subwords import combine, decode_parts, encode_texts, subwords
+from storelens.llm.subwords import WordIds, combine, decode_parts, encode_texts, subwords
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -33,3 +33,14 @@ def test_combining_is_associative():
 
 def test_empty_table(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), MODEL).collect() == []
+
+
+def test_remembered_words_stay_bounded():
+    class Model:
+        def encode(self, word):
+            return [len(word)]
+
+    words = WordIds(Model())
+    for k in range(600):  # made-up words, none of them twice
+        words.encode("".join(f" w{k}x{i}" for i in range(1000)))
+    assert len(words) <= 401_000
