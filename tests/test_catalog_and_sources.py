@@ -87,3 +87,20 @@ def test_order_rows_from_docs_equal_line_rollup(spark, sf_small, odd_dir):
         want = order_rollup(lines, extra={"customer_id": F.max("customer_id"), "shipped_date": F.max("shipped_date")})
         got = order_rows_from_docs(latest_order_docs(docs)).select(*want.columns)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_latest_order_rows_equal_rows_of_latest_documents(spark, sf_small, odd_dir):
+    from storelens.sources.orders import latest_order_docs, latest_order_rows, order_rows_from_docs
+
+    for folder in (sf_small, odd_dir):
+        docs = Shop(spark, folder).order_docs
+        got, want = latest_order_rows(docs), order_rows_from_docs(latest_order_docs(docs))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_orders_are_cut_to_rows_before_they_are_shuffled(spark, sf_small, monkeypatch):
+    shop, built = Shop(spark, sf_small), []
+    monkeypatch.setattr(shop, "materialise", lambda name, build: built.append(build()) or built[0])
+    assert shop.orders.count() > 0
+    shuffled = built[0]._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[0]
+    assert "line_items" not in shuffled
