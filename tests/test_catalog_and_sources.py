@@ -104,3 +104,15 @@ def test_orders_are_cut_to_rows_before_they_are_shuffled(spark, sf_small, monkey
     assert shop.orders.count() > 0
     shuffled = built[0]._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[0]
     assert "line_items" not in shuffled
+
+
+def test_latest_documents_are_cut_down_and_sorted_only_after_the_shuffle(spark, sf_small):
+    from storelens.sources.orders import ingest_order_headers, ingest_order_lines, read_order_docs
+
+    docs = read_order_docs(spark, os.path.join(sf_small, "order_docs.parquet"))
+    for table in (ingest_order_lines(docs), ingest_order_headers(docs)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1
+        before_shuffle = plan.split("Exchange")[1]
+        assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+        assert "address_1" not in plan and "subtotal" not in plan
