@@ -180,3 +180,23 @@ def test_guest_base_has_one_row_without_dated_orders(spark):
     for some, base in [(lines, 2.0), (lines.limit(0), 0.0)]:
         row, = C.estimate_guest_base(some, accounts).collect()
         assert (row.accounts, row.base_ratio, row.est_total) == (10, base, 10 + int(10 * base * 0.95))
+
+
+def test_customer_ids_keep_order_columns_and_read_each_order_once(spark):
+    """Phone wins over email; the placeholder phone and unknown contacts never match; all contacts are made up."""
+    contacts = spark.createDataFrame(
+        [("1", "01101000001", "a@post.invalid", "f1", 10), ("2", None, "b@post.invalid", "f2", 20), ("3", "01700000000", "b@post.invalid", "f3", 30),
+         ("4", "01101000001", None, "f4", 40), ("5", None, None, "f5", 50), ("6", None, None, "f6", 60), ("7", "01101000009", "a@post.invalid", "f7", 70)],
+        "order_id string, phone_crm string, email string, fallback_id string, total int")
+    ledger = spark.createDataFrame([("p", ["p:01101000001"]), ("q", ["e:b@post.invalid"]), ("r", ["e:a@post.invalid"])], "identity_id string, nodes array<string>")
+    got = I.assign_customer_ids(contacts, ledger, "total")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("1", "p", "phone", 10), ("2", "q", "email", 20), ("3", "q", "email", 30), ("4", "p", "phone", 40), ("5", "f5", "fallback", 50),
+        ("6", "f6", "fallback", 60), ("7", "r", "email", 70)]
+
+
+def test_components_of_texts_start_at_the_smallest_text(spark):
+    edges = spark.createDataFrame([("p:2", "e:b"), ("p:2", "e:c"), ("p:10", "e:c"), ("p:9", "e:é")], "a string, b string")
+    nodes = spark.createDataFrame([(n,) for n in ("p:2", "e:b", "e:c", "p:10", "p:9", "e:é", "anon_1")], "node string")
+    got = {r["node"]: r["root"] for r in I.text_components(edges, nodes).collect()}
+    assert got == {"p:2": "e:b", "e:b": "e:b", "e:c": "e:b", "p:10": "e:b", "p:9": "e:é", "e:é": "e:é", "anon_1": "anon_1"}
