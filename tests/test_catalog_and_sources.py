@@ -98,6 +98,14 @@ def test_latest_order_rows_equal_rows_of_latest_documents(spark, sf_small, odd_d
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_order_rows_shuffle_no_column_that_follows_from_others(spark, sf_small):
+    from storelens.sources.orders import latest_order_rows
+
+    plan = latest_order_rows(Shop(spark, sf_small).order_docs)._jdf.queryExecution().optimizedPlan().toString()
+    shuffled = plan.split("RepartitionByExpression")[1]
+    assert "order_date" in shuffled and "customer_key" not in shuffled and "shipped_date" not in shuffled
+
+
 def test_orders_are_cut_to_rows_before_they_are_shuffled(spark, sf_small, monkeypatch):
     shop, built = Shop(spark, sf_small), []
     monkeypatch.setattr(shop, "materialise", lambda name, build: built.append(build()) or built[0])
