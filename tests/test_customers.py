@@ -200,3 +200,15 @@ def test_components_of_texts_start_at_the_smallest_text(spark):
     nodes = spark.createDataFrame([(n,) for n in ("p:2", "e:b", "e:c", "p:10", "p:9", "e:é", "anon_1")], "node string")
     got = {r["node"]: r["root"] for r in I.text_components(edges, nodes).collect()}
     assert got == {"p:2": "e:b", "e:b": "e:b", "e:c": "e:b", "p:10": "e:b", "p:9": "e:é", "e:é": "e:é", "anon_1": "anon_1"}
+
+
+def test_identities_and_their_orders_come_from_one_stored_table(spark):
+    """The second order links the phone of the first with the email of the third; all contacts are made up."""
+    contacts = spark.createDataFrame(
+        [("1", "01101000001", None, "Ana"), ("2", "01101000001", "a@post.invalid", "Ana"), ("3", None, "a@post.invalid", "Bo"), ("4", None, None, None)],
+        "order_id string, phone_crm string, email string, name string").withColumn("order_date", F.lit("2026-01-01").cast("timestamp_ntz"))
+    identities, orders = I.resolve_identity_tables(I.shop_records(contacts))
+    assert "Join" not in identities._jdf.queryExecution().optimizedPlan().toString()
+    names = {r["identity_id"]: (r["nodes"], r["names"], r["orders"]) for r in identities.collect()}
+    assert sorted(names.values()) == [(["anon_4"], [], 1), (["e:a@post.invalid", "p:01101000001"], ["Ana", "Bo"], 3)]
+    assert sorted((r["order_id"], names[r["identity_id"]][2]) for r in orders.collect()) == [("1", 3), ("2", 3), ("3", 3), ("4", 1)]
