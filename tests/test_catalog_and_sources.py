@@ -124,3 +124,17 @@ def test_latest_documents_are_cut_down_and_sorted_only_after_the_shuffle(spark,
         before_shuffle = plan.split("Exchange")[1]
         assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
         assert "address_1" not in plan and "subtotal" not in plan
+
+
+def test_only_orders_with_several_documents_are_shuffled(spark):
+    from storelens.sources.orders import _orders_with_versions, latest_landed_docs, latest_order_docs
+
+    rows = [(i, "2026-01-01T10:00:00", f"{i}") for i in range(200)] + [
+        (7, "2026-02-01T10:00:00", "newer"), (8, "2025-01-01T10:00:00", "older"), (9, "2026-01-01T10:00:00", "9"),
+        (None, "2026-01-01T10:00:00", "x"), (None, "2026-03-01T10:00:00", "y")]
+    docs = spark.createDataFrame(rows, "id long, date_modified string, total string")
+    got = latest_landed_docs(docs)
+    assert sorted(got.collect(), key=str) == sorted(latest_order_docs(docs).collect(), key=str)
+    assert {r.total for r in got.where("id in (7, 8, 9) or id is null").collect()} == {"newer", "8", "9", "y"}
+    repeated, matches = _orders_with_versions(docs)
+    assert {r.id for r in docs.join(repeated, matches, "left_semi").collect()} == {7, 8, 9, None}
