@@ -22,7 +22,7 @@ from storelens.operators.lookup import find_texts
 from storelens.plans import reports
 from storelens.plans.shop import AS_OF, Shop
 from storelens.session import fresh_dir
-from storelens.sources.orders import ingest_order_headers
+from storelens.sources.orders import ingest_order_headers, latest_landed_docs
 from storelens.sources.returns import classify_return_reasons
 from storelens.sources.sheets import dedupe_sales
 from storelens.sources.store import export_report, year_filter
@@ -61,7 +61,8 @@ def customer_order_history(spark: SparkSession, folder: str) -> DataFrame:
     Orders without a date come last; cancelled, failed and trashed ones add nothing to the spend.
     """
     shop = Shop(spark, folder)
-    headers = ingest_order_headers(shop.order_docs).select("order_id", "item_count", "discount_total", "shipping_total", "payment_method")
+    headers = ingest_order_headers(shop.order_docs, latest_landed_docs).select(
+        "order_id", "item_count", "discount_total", "shipping_total", "payment_method")
     orders = (
         S.order_rollup(shop.lines).select("order_id", "order_date", "status", F.col("order_total").alias("total"))
         .join(headers, "order_id", "left").join(shop.customer_ids.select("order_id", "customer_id"), "order_id", "left")
