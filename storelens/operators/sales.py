@@ -28,6 +28,7 @@ from storelens.operators.common import (
     with_scalars,
     with_rank,
 )
+from storelens.session import fresh_dir
 
 ROLLUP_ATTRIBUTES = ["status", "customer_key", "customer_name", "phone", "email", "city", "state"]
 
@@ -145,22 +146,30 @@ def sales_timeseries(lines: DataFrame, grain: str = "week", scope: str = "active
 
 
 def sales_mix(lines: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Revenue, units and orders by status, account type, size, colour and main category in one pass."""
-    lines = add_categories(add_variants(lines, "item_name"), "item_name", rules, sub=None)
-    size, colour, main = F.col("size"), F.col("colour"), F.col("main_category")
+    """Revenue, units and orders by status, account type, size, colour and main category.
+
+    Each product name is parsed once, however many lines carry it, and the
+    names are stored so that Spark knows their size when it joins them. Lines are
+    dealt out by order before they are repeated for each breakdown, so that orders
+    are counted where their lines are.
+    """
+    path = fresh_dir(lines.sparkSession, "item-names")
+    names = add_categories(add_variants(lines.select("item_name").distinct(), "item_name"), "item_name", rules, sub=None)
+    names.write.parquet(path)
+    parsed = lines.sparkSession.read.schema(names.schema).parquet(path).withColumnRenamed("item_name", "_name")
     account = F.when(F.col("customer_id") > 0, "registered").otherwise("guest")
-    dims = F.array(
-        F.struct(F.lit("status").alias("dimension"), F.col("status").alias("value")),
-        F.struct(F.lit("account_type").alias("dimension"), account.alias("value")),
-        F.struct(F.lit("size").alias("dimension"), size.alias("value")),
-        F.struct(F.lit("colour").alias("dimension"), colour.alias("value")),
-        F.struct(F.lit("main_category").alias("dimension"), main.alias("value")),
-    )
-    exploded = lines.select("order_id", "qty", "item_revenue", F.inline(dims))
-    return exploded.groupBy("dimension", "value").agg(
-        money_sum(F.col("item_revenue")).alias("revenue"),
-        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
+    by_order = lines.join(parsed, F.col("item_name").eqNullSafe(F.col("_name"))).select(
+        "order_id", "qty", "item_revenue", "status", account.alias("account_type"), "size", "colour", "main_category").repartition("order_id")
+    dims = F.array(*[
+        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value"))
+        for name in ("status", "account_type", "size", "colour", "main_category")
+    ])
+    per_order = by_order.select("order_id", "qty", "item_revenue", F.inline(dims)).groupBy("dimension", "value", "order_id").agg(
+        F.sum("item_revenue").alias("revenue"), F.sum("qty").alias("units"))
+    return per_order.groupBy("dimension", "value").agg(
+        money_sum(F.col("revenue")).alias("revenue"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+        F.count("order_id").alias("orders"),
     )
 
 

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from storelens.functions.catalog import Rule
 from storelens.operators import sales as S
 from storelens.sources.sheets import line_revenue
 
@@ -208,3 +209,18 @@ def test_ranks_over_ranges_equal_one_global_order(spark):
     rows = with_rank(df, F.desc("gain"), F.asc("name")).collect()
     assert [r["rank"] for r in sorted(rows, key=lambda r: (-r.gain, r.name))] == list(range(1, 3001))
     assert with_rank(df.limit(0), F.desc("gain"), F.asc("name")).collect() == []
+
+
+def test_sales_mix_counts_each_order_once_per_value(spark):
+    rows = [("1", "completed", 5, "Polo - Navy - M", 2, Decimal("10.00")), ("1", "completed", 5, "Polo - Navy - L", None, Decimal("5.00")),
+            ("2", None, 0, "Polo - Navy - M", 1, Decimal("7.50")), ("3", None, None, None, 1, None)]
+    lines = spark.createDataFrame(rows, "order_id string, status string, customer_id long, item_name string, qty long, item_revenue decimal(18,2)")
+    mix = S.sales_mix(lines, [Rule(1, "Polo", "Polo Shirt", (("polo",),), ())])
+    got = {(r.dimension, r.value): (r.revenue, r.units, r.orders) for r in mix.collect()}
+    assert got["status", "completed"] == (Decimal("15.00"), 2, 1) and got["status", None] == (Decimal("7.50"), 2, 2)
+    assert got["account_type", "guest"] == (Decimal("7.50"), 2, 2)
+    assert got["size", "M"] == (Decimal("17.50"), 3, 2) and got["size", "L"] == (Decimal("5.00"), 0, 1)
+    assert got["colour", "Navy"] == got["main_category", "Polo"] == (Decimal("22.50"), 3, 2)
+    # Lines are repeated for the breakdowns only after they have been shuffled.
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Exchange hashpartitioning(order_id")
